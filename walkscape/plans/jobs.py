@@ -254,3 +254,105 @@ def split_random(spark, folder):
     b = _b(spark, folder)
     return splits.split_random(b, 0.2, 42).select(ID, "split")
 
+
+
+# --- stored tree models -----------------------------------------------------
+
+def _models(spark, folder, *names):
+    from walkscape.operators.stored_models import load_models
+    from walkscape.sources.tables import read_tree_nodes
+
+    return load_models(read_tree_nodes(spark, folder), list(names))
+
+
+def score_saved_model(spark, folder):
+    from walkscape.operators import stored_models
+
+    ens = _models(spark, folder, "random_forest")["random_forest"]
+    return stored_models.score_saved_model(_b(spark, folder), ens, _meta(spark, folder, "random_forest"))
+
+
+def class_probabilities(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.class_probabilities(_b(spark, folder), _models(spark, folder, "random_forest")["random_forest"])
+
+
+def decision_paths(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.decision_paths(_b(spark, folder), _models(spark, folder, "decision_tree")["decision_tree"])
+
+
+def tree_rules(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.tree_rules(_b(spark, folder), _models(spark, folder, "decision_tree")["decision_tree"])
+
+
+def feature_importance(spark, folder):
+    from walkscape.operators import stored_models
+    from walkscape.sources.tables import read_tree_nodes
+
+    return stored_models.feature_importance(read_tree_nodes(spark, folder))
+
+
+def surrogate_agreement(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.surrogate_agreement(_b(spark, folder), _models(spark, folder, "decision_tree", "random_forest"))
+
+
+def classification_metrics(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.classification_metrics(_b(spark, folder), _models(spark, folder, "decision_tree", "random_forest"))
+
+
+def perturbation_effects(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.perturbation_effects(_b(spark, folder), _models(spark, folder, "decision_tree")["decision_tree"])
+
+
+def predict_residuals(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.predict_residuals(_b(spark, folder), _models(spark, folder, "boosted_agents")["boosted_agents"])
+
+
+def normalise_predictions(spark, folder):
+    from walkscape.operators import stored_models
+
+    return stored_models.normalise_predictions(_b(spark, folder), _models(spark, folder, "boosted_agents")["boosted_agents"])
+
+
+def regression_metrics(spark, folder):
+    from walkscape.operators import stored_models
+
+    pairs = predict_residuals(spark, folder)
+    return stored_models.regression_metrics(pairs)
+
+
+def tree_shap(spark, folder):
+    from walkscape.operators import explain
+
+    return explain.tree_shap(_b(spark, folder), _models(spark, folder, "boosted_agents")["boosted_agents"])
+
+
+def shap_importance(spark, folder):
+    from walkscape.operators import explain
+
+    return explain.shap_importance(tree_shap(spark, folder))
+
+
+def shap_summary(spark, folder):
+    from walkscape.operators import explain
+
+    return explain.shap_summary(tree_shap(spark, folder))
+
+
+def lime_explanations(spark, folder):
+    from walkscape.operators import explain
+
+    return explain.lime_explanations(_b(spark, folder), _models(spark, folder, "decision_tree")["decision_tree"])
