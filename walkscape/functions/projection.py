@@ -98,3 +98,39 @@ def project_columns(lon: Column, lat: Column, tm: TransverseMercator = PT_TM06)
     x = F.lit(tm.false_easting) + F.lit(tm.k0 * big_a) * eta
     y = F.lit(tm.false_northing) + F.lit(tm.k0) * (F.lit(big_a) * xi - F.lit(tm.origin_northing()))
     return F.when(ok, x), F.when(ok, y)
+
+
+def add_projection(df, lon: str | Column, lat: str | Column, x: str = "x", y: str = "y",
+                   tm: TransverseMercator = PT_TM06):
+    """``df`` plus easting ``x`` and northing ``y`` columns (null for invalid coordinates).
+
+    The conformal coordinates are computed in a first projection and the
+    series in a second, which keeps each generated-code unit small; Catalyst
+    does not merge them because the intermediate terms are used many times.
+    """
+    lon_c = (F.col(lon) if isinstance(lon, str) else lon).cast("double")
+    lat_c = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
+    e = tm.e
+    phi = F.radians(lat_c)
+    lam = F.radians(lon_c - F.lit(tm.lon0))
+    sin_phi = F.sin(phi)
+    t = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
+    staged = df.withColumns({
+        "_tm_ok": valid_coordinates(lon_c, lat_c),
+        "_tm_t": t,
+        "_tm_cl": F.cos(lam),
+        "_tm_sl": F.sin(lam),
+    }).withColumns({
+        "_tm_xi": F.atan2(F.col("_tm_t"), F.col("_tm_cl")),
+        "_tm_eta": F.asinh(F.col("_tm_sl") / F.sqrt(F.col("_tm_t") ** 2 + F.col("_tm_cl") ** 2)),
+    })
+    xi = F.col("_tm_xi")
+    eta = F.col("_tm_eta")
+    for j, a in enumerate(tm.alpha, start=1):
+        xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * F.col("_tm_xi")) * F.cosh(F.lit(2.0 * j) * F.col("_tm_eta"))
+        eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * F.col("_tm_xi")) * F.sinh(F.lit(2.0 * j) * F.col("_tm_eta"))
+    big_a = tm.rectifying_radius
+    x_val = F.lit(tm.false_easting) + F.lit(tm.k0 * big_a) * eta
+    y_val = F.lit(tm.false_northing) + F.lit(tm.k0) * (F.lit(big_a) * xi - F.lit(tm.origin_northing()))
+    out = staged.withColumns({x: F.when(F.col("_tm_ok"), x_val), y: F.when(F.col("_tm_ok"), y_val)})
+    return out.drop("_tm_ok", "_tm_t", "_tm_cl", "_tm_sl", "_tm_xi", "_tm_eta")

@@ -356,3 +356,99 @@ def lime_explanations(spark, folder):
     from walkscape.operators import explain
 
     return explain.lime_explanations(_b(spark, folder), _models(spark, folder, "decision_tree")["decision_tree"])
+
+
+# --- ingest and the change feed ---------------------------------------------
+
+def building_ingest(spark, folder):
+    """Clean building table: one record per id, conflicting ids and bad coordinates quarantined."""
+    from walkscape.sources.ingest import ingested_buildings
+
+    return ingested_buildings(spark, folder)
+
+
+def building_edits_merge(spark, folder):
+    """Current building table after applying the change feed as an upsert."""
+    from walkscape.sources.ingest import merged_buildings
+
+    return merged_buildings(spark, folder)
+
+
+def _stream_state(spark, folder, name):
+    from walkscape.sources.ingest import folder_key
+    from walkscape.streaming.edits import stream_root
+
+    return f"{stream_root(spark)}/walkscape-streams/{name}-{folder_key(folder)}"
+
+
+def building_edits_stream(spark, folder):
+    """Current building table maintained by the streaming edit consumer (resumes across runs)."""
+    from walkscape.sources.tables import table_path
+    from walkscape.streaming.edits import run_edit_stream
+
+    state = _stream_state(spark, folder, "building_edits")
+    return run_edit_stream(spark, _b(spark, folder), table_path(folder, "building_edits"), state)
+
+
+def service_gaps_live(spark, folder):
+    """Service gap table over the streamed current building table."""
+    from walkscape.sources.tables import table_path
+    from walkscape.streaming.edits import run_edit_stream
+
+    state = _stream_state(spark, folder, "service_gaps_live")
+    current = run_edit_stream(spark, _b(spark, folder), table_path(folder, "building_edits"), state)
+    return coverage.service_gaps(current)
+
+
+# --- spatial ----------------------------------------------------------------
+
+def project_coordinates(spark, folder):
+    from walkscape.operators import spatial
+
+    return spatial.project_coordinates(_b(spark, folder))
+
+
+def validate_coordinates(spark, folder):
+    from walkscape.operators import spatial
+
+    return spatial.validate_coordinates(_b(spark, folder))
+
+
+def map_centre(spark, folder):
+    from walkscape.operators import spatial
+
+    return spatial.map_centre(_b(spark, folder))
+
+
+def _graph(spark, folder):
+    """Ingested records and their 45-nearest-neighbour graph."""
+    from walkscape.operators import spatial
+    from walkscape.sources.ingest import ingested_buildings
+
+    clean = ingested_buildings(spark, folder)
+    return clean, spatial.knn_weights(clean)
+
+
+def knn_weights(spark, folder):
+    return _graph(spark, folder)[1]
+
+
+def spatial_lag(spark, folder):
+    from walkscape.operators import spatial
+
+    clean, edges = _graph(spark, folder)
+    return spatial.spatial_lag(clean, edges, "numero_servicos_proximos")
+
+
+def moran_i(spark, folder):
+    from walkscape.operators import spatial
+
+    clean, edges = _graph(spark, folder)
+    return spatial.moran_i(clean, edges, "numero_servicos_proximos")
+
+
+def moran_quadrants(spark, folder):
+    from walkscape.operators import spatial
+
+    clean, edges = _graph(spark, folder)
+    return spatial.moran_quadrants(clean, edges, "numero_servicos_proximos")
