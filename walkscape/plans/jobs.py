@@ -452,3 +452,57 @@ def moran_quadrants(spark, folder):
 
     clean, edges = _graph(spark, folder)
     return spatial.moran_quadrants(clean, edges, "numero_servicos_proximos")
+
+
+def moran_permutation(spark, folder):
+    from walkscape.operators.permutation import moran_permutation_test
+
+    clean, edges = _graph(spark, folder)
+    r = moran_permutation_test(clean, edges, ["numero_servicos_proximos"])[0]
+    return spark.createDataFrame([(r["variable"], r["moran_i"], r["p"])], "variable string, moran_i double, p double")
+
+
+def moran_many(spark, folder):
+    """Moran's I and permutation p of several variables sharing one neighbour graph."""
+    from walkscape.operators import indices
+    from walkscape.operators.permutation import moran_permutation_test
+
+    clean, edges = _graph(spark, folder)
+    scored = clean.withColumn("index_weighted", indices.weighted_index_column(clean))
+    names = ["numero_servicos_proximos", "distancia_media_servicos", "pop_64_mais", "index_weighted"]
+    res = moran_permutation_test(scored, edges, names)
+    return spark.createDataFrame([(r["variable"], r["moran_i"], r["p"]) for r in res], "variable string, moran_i double, p double")
+
+
+# --- footprints and maps ----------------------------------------------------
+
+def clean_footprints(spark, folder):
+    from walkscape.operators import footprints
+
+    return footprints.clean_footprints(_b(spark, folder))
+
+
+def footprint_geojson_export(spark, folder):
+    """Write accepted footprints as GeoJSON lines; return (osm_id, feature) read back."""
+    from walkscape.operators import footprints
+    from walkscape.session import output_root
+    from walkscape.sources.ingest import folder_key
+
+    out = f"{output_root(spark)}/footprints_geojson/{folder_key(folder)}"
+    features = footprints.footprint_features(_b(spark, folder))
+    features.write.mode("overwrite").parquet(out + "/table")
+    written = spark.read.parquet(out + "/table")
+    footprints.write_geojson_lines(written, out + "/lines")
+    return written
+
+
+def choropleth_continuous(spark, folder):
+    from walkscape.operators import footprints
+
+    return footprints.choropleth_continuous(_b(spark, folder))
+
+
+def choropleth_categorical(spark, folder):
+    from walkscape.operators import footprints
+
+    return footprints.choropleth_categorical(_b(spark, folder))
