@@ -506,3 +506,140 @@ def choropleth_categorical(spark, folder):
     from walkscape.operators import footprints
 
     return footprints.choropleth_categorical(_b(spark, folder))
+
+
+# --- training ---------------------------------------------------------------
+
+def _model_path(spark, folder, name):
+    from walkscape.session import output_root
+    from walkscape.sources.ingest import folder_key
+
+    return f"{output_root(spark)}/models/{name}-{folder_key(folder)}"
+
+
+def filter_trainable(spark, folder):
+    from walkscape.operators import training
+
+    return training.filter_trainable(_b(spark, folder), _meta(spark, folder)).select(ID, "label")
+
+
+def split_stratified(spark, folder):
+    from walkscape.operators import training
+
+    b = _b(spark, folder)
+    rows = training.filter_trainable(b, _meta(spark, folder))
+    key = list(b.columns) + ["label"]
+    return splits.split_stratified(rows, "label", 0.25, 42, key_columns=key).select(ID, "label", "split")
+
+
+def _fit_classifier(spark, folder, kind, name):
+    from walkscape.operators import training
+    from walkscape.sources.tables import read_model_meta
+
+    # Classifier features and target come from the decision tree's metadata document.
+    meta = meta_src.load_model_meta(read_model_meta(spark, folder), "decision_tree")
+    trained, scored = training.fit_classifier(_b(spark, folder), meta, kind)
+    training.save_model(trained.model, _model_path(spark, folder, name))
+    return trained, scored
+
+
+def fit_tree(spark, folder):
+    return _fit_classifier(spark, folder, "tree", "fit_tree")[1]
+
+
+def fit_forest(spark, folder):
+    return _fit_classifier(spark, folder, "forest", "fit_forest")[1]
+
+
+def score_classifier(spark, folder):
+    """Every building row scored by the trained forest, with readable profile names."""
+    from walkscape.operators.selection import readable_name
+
+    from pyspark.ml import PipelineModel
+
+    from walkscape.operators import training
+
+    path = _model_path(spark, folder, "fit_forest")
+    try:
+        model = PipelineModel.load(path)
+        features = training.resolve_features(_b(spark, folder), _meta(spark, folder))
+        trained = training.TrainedClassifier(model, features, _b(spark, folder))
+    except Exception:  # no saved forest yet: train it
+        trained, _ = _fit_classifier(spark, folder, "forest", "fit_forest")
+    b = _b(spark, folder)
+    scored = trained.score(b)
+    meta = _meta(spark, folder, "decision_tree")
+    return scored.select(
+        ID, F.col("_predicted_label").alias("prediction"),
+        readable_name(F.col("_predicted_label"), meta).alias("class_name"), "confidence",
+    )
+
+
+def fit_boosted(spark, folder):
+    from walkscape.operators import training
+
+    model, scored = training.fit_boosted(_b(spark, folder))
+    model.write().overwrite().save(_model_path(spark, folder, "fit_boosted"))
+    return scored.select(ID, "split", "agents", "prediction")
+
+
+# --- exports and workflows --------------------------------------------------
+
+def _export_path(spark, folder, name):
+    from walkscape.plans.exports import out_path
+    from walkscape.sources.ingest import folder_key
+
+    return out_path(spark, name, folder_key(folder))
+
+
+def cluster_export(spark, folder):
+    from walkscape.plans import exports
+
+    return exports.write_csv(exports.cluster_records(_b(spark, folder)), _export_path(spark, folder, "cluster_export"))
+
+
+def index_export(spark, folder):
+    from walkscape.plans import exports
+
+    return exports.write_csv(exports.index_records(_b(spark, folder)), _export_path(spark, folder, "index_export"))
+
+
+def coverage_export(spark, folder):
+    from walkscape.plans import exports
+
+    return exports.write_csv(exports.coverage_records(_b(spark, folder)), _export_path(spark, folder, "coverage_export"))
+
+
+def classifier_export(spark, folder):
+    from walkscape.plans import exports
+
+    ens = _models(spark, folder, "decision_tree")["decision_tree"]
+    records = exports.classifier_records(_b(spark, folder), ens, _meta(spark, folder, "decision_tree"))
+    return exports.write_csv(records, _export_path(spark, folder, "classifier_export"))
+
+
+def regression_export(spark, folder):
+    from walkscape.plans import exports
+
+    records, _, model = exports.regression_records(_b(spark, folder))
+    path = _export_path(spark, folder, "regression_export")
+    model.write().overwrite().save(path + "/model")
+    return exports.write_csv(records, path + "/records")
+
+
+def diagnostics_export(spark, folder):
+    """Run the spatial diagnostics on the ingested records; write the table and the summary."""
+    from walkscape.plans import exports
+    from walkscape.plans.diagnostics import run_diagnostics
+    from walkscape.sources.ingest import ingested_buildings
+
+    result = run_diagnostics(ingested_buildings(spark, folder))
+    path = _export_path(spark, folder, "diagnostics_export")
+    exports.write_csv(result.summary, path + "/summary")
+    return exports.write_csv(result.table, path + "/records")
+
+
+def zone_dashboard(spark, folder):
+    from walkscape.plans import exports
+
+    return exports.zone_dashboard(_b(spark, folder))
