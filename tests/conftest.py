@@ -20,10 +20,16 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("walkscape.output.dir", os.path.join(scratch, "out"))
+        .config("spark.walkscape.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Python workers import the package from a shipped archive, as with --py-files.
+    import shutil
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(scratch, "walkscape"), "zip", root, "walkscape")
+    session.sparkContext.addPyFile(archive)
     yield session
 
 

@@ -33,8 +33,8 @@ def work_path(spark: SparkSession, kind: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for exports: ``walkscape.output.dir`` if set, else under the checkpoint root."""
-    configured = spark.conf.get("walkscape.output.dir", None)
+    """Folder for exports: ``spark.walkscape.output.dir`` if set, else under the checkpoint root."""
+    configured = spark.conf.get("spark.walkscape.output.dir", None)
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/walkscape-exports"
