@@ -162,7 +162,13 @@ def priority_threshold(buildings: DataFrame, approximate: bool = False, accuracy
     """
     dist = zero_filled(DISTANCE)
     if approximate:
-        return approx_quantiles(buildings, [dist], [0.75], accuracy)[0][0]
+        # Aim percentile_approx at the order statistic nearest 0.75·(n − 1):
+        # it returns the value of 0-based rank ceil(p·n) − 1 (± n / accuracy).
+        n = buildings.count()
+        if n == 0:
+            return None
+        target = round(0.75 * (n - 1))
+        return approx_quantiles(buildings, [dist], [min(1.0, (target + 0.5) / n)], accuracy)[0][0]
     return exact_quantile(buildings, dist, 0.75)
 
 
