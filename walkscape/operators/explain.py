@@ -139,6 +139,7 @@ def lime_explanations(buildings: DataFrame, ens: Ensemble, num_samples: int = 50
     stats = src.agg(*aggs).first()
     freq = np.array([[stats[f"n{j}_{b}"] for b in range(4)] for j in range(p)], dtype=float)
     freq = freq / np.maximum(freq.sum(axis=1, keepdims=True), 1)
+    cdf = np.cumsum(freq, axis=1)
     mean = np.array([[stats[f"m{j}_{b}"] or 0.0 for b in range(4)] for j in range(p)])
     sd = np.array([[stats[f"s{j}_{b}"] or 0.0 for b in range(4)] for j in range(p)])
     lo = np.array([[stats[f"lo{j}_{b}"] if stats[f"lo{j}_{b}"] is not None else 0.0 for b in range(4)] for j in range(p)])
@@ -169,7 +170,7 @@ def lime_explanations(buildings: DataFrame, ens: Ensemble, num_samples: int = 50
         row_bins = np.array([int(c) for c in pattern])
         digest = hashlib.sha256(f"{seed}|{pattern}|{cls}".encode()).digest()
         rng = np.random.default_rng(int.from_bytes(digest[:8], "little"))
-        bins = np.stack([rng.choice(4, size=num_samples, p=freq[j]) for j in range(p)], axis=1)
+        bins = (rng.random((num_samples, p))[:, :, None] >= cdf[None, :, :3]).sum(axis=2)
         vals = rng.normal(mean[np.arange(p), bins], sd[np.arange(p), bins])
         vals = np.clip(vals, lo[np.arange(p), bins], hi[np.arange(p), bins])
         bins[0] = row_bins

@@ -17,10 +17,11 @@ so the graph is built with grid-cell equi-joins:
   areas large ones; the candidates of a query are the points of the 3 × 3
   block of cells around it (an equi-join on cell keys).
 * Every point outside the block is farther than one cell side, so a query
-  whose k-th candidate lies within one side is final.  Others retry one level
-  up — or directly at the level whose side covers their current k-th
-  distance — and each round is checkpointed.  When the side exceeds the
-  data's extent every point is in the block, so the loop ends.
+  whose k-th candidate lies within one side is final; candidates beyond one
+  side are dropped before the shuffle.  Others retry at a level estimated
+  from how many candidates they found (the jump doubles on repeated misses),
+  and each round is checkpointed.  When the side exceeds the data's extent
+  every point is in the block, so the loop ends.
 
 Ranking uses (squared distance, id), so ties go to the smaller id, and the
 query itself is excluded by id.
@@ -134,16 +135,16 @@ def knn_edges(pts: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     candidates = cut_lineage(candidates)
 
     done = None
-    active = cut_lineage(queries)
+    active = cut_lineage(queries.withColumn("fails", F.lit(0)))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     while True:
         levels = [r["level"] for r in active.select("level").distinct().collect()]
         if not levels:
             break
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
         q = (
             active.withColumn("o", F.explode(offsets))
             .select(
-                F.col("id").alias("src"), F.col("x").alias("qx"), F.col("y").alias("qy"), "level",
+                F.col("id").alias("src"), F.col("x").alias("qx"), F.col("y").alias("qy"), "level", "fails",
                 (_cell("x", F.col("level")) + F.col("o.dx")).alias("cx"),
                 (_cell("y", F.col("level")) + F.col("o.dy")).alias("cy"),
             )
@@ -155,39 +156,44 @@ def knn_edges(pts: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
                 _cell("x", F.col("level")).alias("cx"), _cell("y", F.col("level")).alias("cy"),
             )
         )
+        # A query can only finish in this round if its k-th neighbour lies
+        # within one cell side, so candidates farther away are dropped before
+        # the shuffle; a query with fewer than k left retries larger.
+        d2 = (F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2
         pairs = (
             q.join(cand, ["level", "cx", "cy"])
-            .where(F.col("src") != F.col("dst"))
-            .select(
-                "src", "dst", "level",
-                ((F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2).alias("d2"),
-            )
+            .where((F.col("src") != F.col("dst")) & (d2 <= F.pow(F.lit(4.0), F.col("level"))))
+            .select("src", "level", "fails", F.struct(d2.alias("d2"), F.col("dst")).alias("c"))
         )
-        ranked = cut_lineage(
-            pairs.withColumn("r", F.row_number().over(Window.partitionBy("src").orderBy("d2", "dst")))
-            .where(F.col("r") <= k)
+        # Grouped top-k: a block holds a bounded number of candidates, so each
+        # source's list is small; sorting structs orders by (d2, dst).
+        top = pairs.groupBy("src", "level", "fails").agg(
+            F.slice(F.array_sort(F.collect_list("c")), 1, k).alias("top")
         )
-        summary = ranked.groupBy("src", "level").agg(F.count(F.lit(1)).alias("got"), F.max("d2").alias("kth"))
-        final_cond = (F.col("got") == k) & (F.col("kth") <= F.pow(F.lit(4.0), F.col("level")))
-        summary = cut_lineage(summary.withColumn("final", final_cond))
-        finished = ranked.join(summary.where("final").select("src"), "src", "left_semi").select(
+        top = top.withColumn("got", F.size("top")).withColumn("kth", F.col("top")[F.col("got") - 1]["d2"])
+        top = cut_lineage(top.withColumn("final", (F.col("got") == k) & (F.col("kth") <= F.pow(F.lit(4.0), F.col("level")))))
+        finished = top.where("final").select("src", F.inline("top")).select(
             "src", "dst", F.sqrt("d2").alias("distance")
         )
         done = finished if done is None else done.unionByName(finished)
+        # Enough candidates: jump to the level whose side covers the k-th distance.
+        # Too few: grow the block by about k / got, doubling the jump on every miss.
+        grow = F.greatest(F.lit(1), F.ceil(F.log2(F.lit(float(k)) / F.greatest(F.col("got"), F.lit(1))) / 2)).cast("int")
         next_level = F.when(
             F.col("got") == k,
             F.greatest(F.col("level") + 1, F.ceil(F.log2(F.sqrt(F.col("kth")))).cast("int")),
-        ).otherwise(
-            # Too few candidates: grow the block area by about k / got (at least one level).
-            F.col("level") + F.greatest(F.lit(1), F.ceil(F.log2(F.lit(float(k)) / F.greatest(F.col("got"), F.lit(1))) / 2)).cast("int")
+        ).otherwise(F.col("level") + grow * F.pow(F.lit(2), F.col("fails")).cast("int"))
+        next_fails = F.when(F.col("got") == k, F.lit(0)).otherwise(F.col("fails") + 1)
+        retry = top.where(~F.col("final")).select(
+            F.col("src").alias("id"), F.least(F.lit(top_level), next_level).alias("level"), next_fails.alias("fails")
         )
-        retry = summary.where(~F.col("final")).select(F.col("src").alias("id"), next_level.alias("level"))
-        # Queries with no candidate at all did not appear in the join: they retry one level up.
-        missing = active.join(summary.select(F.col("src").alias("id")), "id", "left_anti").select(
-            "id", (F.col("level") + 3).alias("level")
+        # Queries with no candidate at all did not appear in the join.
+        missing = active.join(top.select(F.col("src").alias("id")), "id", "left_anti").select(
+            "id", F.least(F.lit(top_level), F.col("level") + F.pow(F.lit(2), F.col("fails") + 1).cast("int")).alias("level"),
+            (F.col("fails") + 1).alias("fails"),
         )
         active = cut_lineage(
-            pts.join(retry.unionByName(missing), "id").select("id", "x", "y", "level")
+            pts.join(retry.unionByName(missing), "id").select("id", "x", "y", "level", "fails")
         )
     return cut_lineage(done.select("src", "dst", "distance", F.lit(1.0 / k).alias("weight")))
 
