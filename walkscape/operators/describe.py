@@ -185,33 +185,36 @@ def box_summary(buildings: DataFrame, columns: list[str] = BOX_COLUMNS) -> DataF
 def correlation_matrix(buildings: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, each over the rows where both are present.
 
-    One pass of co-moment aggregates for the unordered pairs; null when fewer
-    than two rows qualify or a side is constant over them.
+    Each row is expanded into its unordered column pairs and four co-moment
+    aggregates run grouped by pair (partial aggregation keeps one row per pair
+    and task before the shuffle).  r is null when fewer than two rows qualify
+    or a side is constant over them.
     """
     xs = [as_number(c) for c in columns]
-    aggs = []
     p = len(columns)
-    for i in range(p):
-        for j in range(i, p):
-            aggs += [
-                F.regr_count(xs[j], xs[i]).alias(f"n{i}_{j}"),
-                F.regr_sxx(xs[j], xs[i]).alias(f"sxx{i}_{j}"),
-                F.regr_syy(xs[j], xs[i]).alias(f"syy{i}_{j}"),
-                F.regr_sxy(xs[j], xs[i]).alias(f"sxy{i}_{j}"),
-            ]
-    wide = buildings.agg(*aggs)
-    structs = []
-    for a in range(p):
-        for b in range(p):
-            i, j = min(a, b), max(a, b)
-            n, sxx, syy, sxy = (F.col(f"{k}{i}_{j}") for k in ("n", "sxx", "syy", "sxy"))
-            valid = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-            structs.append(
-                F.struct(F.lit(columns[a]).alias("col_a"), F.lit(columns[b]).alias("col_b"),
-                         F.when(valid, r).alias("r"))
-            )
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), xs[i].alias("x"), xs[j].alias("y"))
+        for i in range(p) for j in range(i, p)
+    ]
+    moments = (
+        buildings.select(F.inline(F.array(*pairs)))
+        .groupBy("i", "j")
+        .agg(
+            F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
+        )
+    )
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    )
+    unordered = moments.select("i", "j", F.when(valid, r).alias("r"))
+    both = unordered.unionByName(
+        unordered.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    return both.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"), "r")
 
 
 # Reference SQL (DuckDB dialect) for the descriptive queries over ``buildings``.

@@ -15,6 +15,7 @@ from walkscape.columns import CLUSTER_PALETTE, DISTANCE, FALLBACK_RGB, ID, MAP_A
 from walkscape.functions.exprs import as_number
 from walkscape.functions.quantiles import exact_quantiles
 from walkscape.functions.wkt import clean
+from walkscape.session import spread
 
 POLYGONS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
@@ -22,7 +23,7 @@ POLYGONS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 def clean_footprints(buildings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per building row: status ('ok', 'repaired', 'rejected'), reason and polygon arrays."""
     keep = keep or [ID]
-    src = buildings.select(*keep, F.col(WKT).alias("_wkt"))
+    src = spread(buildings.select(*keep, F.col(WKT).alias("_wkt")))
     schema = T.StructType(
         [f for f in src.schema.fields if f.name in keep]
         + [T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),

@@ -42,8 +42,10 @@ def read_buildings(spark: SparkSession, folder: str) -> DataFrame:
     A missing optional column (service categories) is added as NULL so that
     every downstream operator sees one schema.
     """
+    from walkscape.session import spread
+
     df = scan_validated(spark, table_path(folder, "buildings"), REQUIRED_BUILDING_COLUMNS, "buildings")
-    return conform_buildings(df)
+    return spread(conform_buildings(df))
 
 
 def conform_buildings(df: DataFrame) -> DataFrame:
