@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,11 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_path(spark: SparkSession, kind: str) -> str:
-    """A fresh folder under the shared checkpoint root for one written table."""
-    return f"{checkpoint_root(spark).rstrip('/')}/walkscape-{kind}-{uuid.uuid4().hex}"
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder for exports: ``spark.walkscape.output.dir`` if set, else under the checkpoint root."""
     configured = spark.conf.get("spark.walkscape.output.dir", None)
@@ -50,13 +43,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+def spread(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Give per-row work at least one partition per core.
 
-    A small table read from one file arrives as one partition; large tables
-    already have more partitions than cores and pass through unchanged.
+    A small table read from one file arrives in one or two partitions; it is
+    spread over the cores, and with ``keep`` held in memory (spilling to
+    disk) so that the several fitting passes of a job — and later jobs on the
+    same table, whose plans match — reuse it.  Large tables already have more
+    partitions than cores and pass through unchanged.
     """
+    from pyspark import StorageLevel
+
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        out = df.repartition(cores)
+        return out.persist(StorageLevel.MEMORY_AND_DISK) if keep else out
     return df

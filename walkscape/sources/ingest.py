@@ -44,18 +44,29 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``clean`` and ``quarantine`` Parquet tables under ``out_dir``; return the clean table.
+    """Write the clean and quarantine tables in one pass; return the clean table.
 
-    Rerunning on the same input overwrites both tables with the same rows.
+    Both are partitions of one dataset under ``out_dir``:
+    ``outcome=clean`` (the 23 record columns) and ``outcome=quarantine``
+    (records plus ``reason``).  Rerunning on the same input overwrites them
+    with the same rows.
     """
     clean, quarantine = ingest(raw)
-    flagged = clean.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantine)
-    staged = f"{out_dir}/staged"
-    flagged.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
-    written.where(F.col("reason").isNull()).select(*BUILDING_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    written.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/clean")
+    flagged = (
+        clean.withColumn("reason", F.lit(None).cast("string"))
+        .unionByName(quarantine)
+        .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    )
+    flagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    try:
+        return spark.read.parquet(f"{out_dir}/outcome=clean").select(*BUILDING_COLUMNS)
+    except Exception:  # every record was quarantined: the clean partition is absent
+        return spark.createDataFrame([], clean.schema)
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected records with their reason, as written by ``run_ingest``."""
+    return spark.read.parquet(f"{out_dir}/outcome=quarantine")
 
 
 def folder_key(*paths: str) -> str:

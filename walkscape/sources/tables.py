@@ -45,7 +45,7 @@ def read_buildings(spark: SparkSession, folder: str) -> DataFrame:
     from walkscape.session import spread
 
     df = scan_validated(spark, table_path(folder, "buildings"), REQUIRED_BUILDING_COLUMNS, "buildings")
-    return spread(conform_buildings(df))
+    return spread(conform_buildings(df), keep=True)
 
 
 def conform_buildings(df: DataFrame) -> DataFrame:
