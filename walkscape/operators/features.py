@@ -135,14 +135,15 @@ class IndexInputs:
 
 
 def fit_index_inputs(df: DataFrame, impute: str = "zero", columns: list[str] = INDEX_INPUTS,
-                     with_cov: bool = False) -> IndexInputs:
+                     with_cov: bool = False, fill: dict[str, float] | None = None) -> IndexInputs:
     """Fit fill values, 1st/99th percentile clips and moments of the index inputs.
 
-    ``impute`` is 'zero' or 'median'.  With ``with_cov`` the same moment pass
-    also returns the population covariance matrix of Z (for the PCA index).
+    ``impute`` is 'zero' or 'median' (``fill`` may carry medians already
+    fitted on ``df``).  With ``with_cov`` the same moment pass also returns the
+    population covariance matrix of Z (for the PCA index).
     """
     if impute == "median":
-        fill = medians(df, columns)
+        fill = {c: fill[c] for c in columns} if fill and all(c in fill for c in columns) else medians(df, columns)
     else:
         fill = {c: 0.0 for c in columns}
     raw = [F.coalesce(as_number(c), F.lit(fill[c])) for c in columns]

@@ -54,9 +54,10 @@ def _weighted_sum(zs: list[Column], weights: list[float]) -> Column:
     return s
 
 
-def fit_indices(df: DataFrame, impute: str = "zero", which: tuple[str, ...] = ("pca", "equal", "weighted")) -> FittedIndices:
+def fit_indices(df: DataFrame, impute: str = "zero", which: tuple[str, ...] = ("pca", "equal", "weighted"),
+                fill: dict[str, float] | None = None) -> FittedIndices:
     """Fit the requested indices on ``df`` (all of its rows)."""
-    inputs = fit_index_inputs(df, impute=impute, with_cov="pca" in which)
+    inputs = fit_index_inputs(df, impute=impute, with_cov="pca" in which, fill=fill)
     zs = inputs.z()
     raw: dict[str, Column] = {}
     loadings = explained = None
@@ -83,9 +84,9 @@ def fit_indices(df: DataFrame, impute: str = "zero", which: tuple[str, ...] = ("
     return FittedIndices(inputs, raw, ranges, loadings, explained)
 
 
-def weighted_index_column(df: DataFrame, impute: str = "zero") -> Column:
+def weighted_index_column(df: DataFrame, impute: str = "zero", fill: dict[str, float] | None = None) -> Column:
     """The fixed-weight index of ``df`` as a column expression (fitted on ``df``)."""
-    return fit_indices(df, impute, ("weighted",)).scaled("weighted")
+    return fit_indices(df, impute, ("weighted",), fill).scaled("weighted")
 
 
 def index_pca(buildings: DataFrame) -> DataFrame:

@@ -166,9 +166,12 @@ def _regression_rows(buildings: DataFrame, keep: list[str] = ()) -> DataFrame:
     from walkscape.operators.features import median_filled, medians
     from walkscape.operators.indices import weighted_index_column
 
+    from walkscape.columns import INDEX_INPUTS
+
     base = ["centro_saude", "farmacias", "hospitais", "supermercados", "ctt", "parques_e_jardins"]
-    m = medians(buildings, base + [DISTANCE, POP65, LON, LAT])
-    a = weighted_index_column(buildings, impute="median")
+    needed = list(dict.fromkeys(base + [DISTANCE, POP65, LON, LAT] + INDEX_INPUTS))
+    m = medians(buildings, needed)
+    a = weighted_index_column(buildings, impute="median", fill=m)
     df = buildings.select(
         ID, *keep,
         *[median_filled(c, m[c]).alias(c) for c in base],
