@@ -187,3 +187,12 @@ def test_model_meta_parsing():
     d = parse_document('{"target": "t", "features": ["a", 1], "class_labels": {" 0.0 ": "A ", "1": "B"}}')
     assert d["features"] == ["a", "1"] and d["label_keys"] == ["0.0", "1"] and d["label_names"] == ["A ", "B"]
     assert ModelMeta(labels={"1": "B"}).name_of("2") == "Profile 2"
+
+
+def test_project_labelled(spark):
+    from walkscape.operators.selection import column_label, project_labelled
+
+    df = spark.createDataFrame([(1, "Z", 2.0, "x")], "osm_id long, designacao_simplificada string, pop_64_mais double, extra_col string")
+    out = project_labelled(df, None, ["osm_id", "designacao_simplificada", "pop_64_mais", "extra_col"])
+    assert out.columns == ["OSM ID", "Parish", "Population aged 65+", "Extra Col"]
+    assert column_label("numero_servicos_proximos") == "Nearby services"

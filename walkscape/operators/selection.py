@@ -170,3 +170,18 @@ SELECT * FROM buildings WHERE geometry_wkt IS NOT NULL AND distancia_media_servi
 LOOKUP_BUILDINGS_SQL = """
 SELECT * FROM buildings WHERE CAST(osm_id AS VARCHAR) IN (SELECT trim(' ' || CAST(osm_id AS VARCHAR) || ' ') FROM building_edits)
 """
+
+
+def column_label(column: str) -> str:
+    """Display label of a column; unknown names are title-cased with '_' read as a space."""
+    from walkscape.columns import COLUMN_LABELS
+
+    return COLUMN_LABELS.get(column, column.replace("_", " ").title())
+
+
+def project_labelled(buildings: DataFrame, zones: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """The record view of the selected zones under display labels (values unchanged)."""
+    from walkscape.columns import RECORD_VIEW
+
+    cols = columns or RECORD_VIEW
+    return filter_zones(buildings, zones).select(*[F.col(c).alias(column_label(c)) for c in cols])

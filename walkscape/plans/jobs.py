@@ -100,6 +100,11 @@ def lookup_buildings(spark, folder):
     return selection.lookup_buildings(_b(spark, folder), ids)
 
 
+def project_labelled(spark, folder):
+    """Record view of every zoned building under display labels."""
+    return selection.project_labelled(_b(spark, folder))
+
+
 def drop_incomplete(spark, folder):
     return selection.drop_incomplete(_b(spark, folder))
 
