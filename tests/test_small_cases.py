@@ -196,3 +196,14 @@ def test_project_labelled(spark):
     out = project_labelled(df, None, ["osm_id", "designacao_simplificada", "pop_64_mais", "extra_col"])
     assert out.columns == ["OSM ID", "Parish", "Population aged 65+", "Extra Col"]
     assert column_label("numero_servicos_proximos") == "Nearby services"
+
+
+def test_scan_fails_listing_missing_columns(spark, tmp_path):
+    from walkscape.sources.tables import MissingColumnsError, read_buildings
+
+    df = spark.createDataFrame([(1, "x")], "osm_id long, type string")
+    df.write.parquet(str(tmp_path / "buildings.parquet"))
+    with pytest.raises(MissingColumnsError) as err:
+        read_buildings(spark, str(tmp_path))
+    assert err.value.missing == sorted(err.value.missing) and "area" in err.value.missing
+    assert "numero_categorias_proximas" not in err.value.missing

@@ -493,11 +493,15 @@ def footprint_geojson_export(spark, folder):
     from walkscape.session import output_root
     from walkscape.sources.ingest import folder_key
 
+    from walkscape.plans.exports import write_csv
+
     out = f"{output_root(spark)}/footprints_geojson/{folder_key(folder)}"
-    features = footprints.footprint_features(_b(spark, folder))
+    b = _b(spark, folder)
+    features = footprints.footprint_features(b)
     features.write.mode("overwrite").parquet(out + "/table")
     written = spark.read.parquet(out + "/table")
     footprints.write_geojson_lines(written, out + "/lines")
+    write_csv(footprints.reject_counts(b), out + "/rejects")
     return written
 
 
