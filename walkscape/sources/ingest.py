@@ -4,8 +4,8 @@
 collapse (``distinct`` groups NaN with NaN and null with null), an id that
 still carries two different records is quarantined whole, and a record with
 missing or out-of-range coordinates is quarantined with its reason.  Work is
-one shuffle by row content and one by id; a building has a handful of
-records, so no id group is ever large.
+one shuffle by id (records collapse into a set per id, partly before the
+shuffle); a building has a handful of records, so no id group is large.
 
 ``merge_edits`` applies the change feed as an upsert keyed by osm_id: per id
 the highest version decides (``max_by`` with partial aggregation), ``delete``
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkscape.columns import BUILDING_COLUMNS, ID, LAT, LON, REQUIRED_BUILDING_COLUMNS
@@ -30,14 +30,19 @@ from walkscape.sources.tables import conform_buildings, require_columns, table_p
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one record per kept id; rejected rows with a ``reason``."""
     require_columns(raw, REQUIRED_BUILDING_COLUMNS, "buildings")
-    records = conform_buildings(raw).distinct()
-    per_id = records.withColumn("_records", F.count(F.lit(1)).over(Window.partitionBy(ID)))
+    rest = [c for c in BUILDING_COLUMNS if c != ID]
+    # One shuffle by id: the set of an id's records collapses exact repeats
+    # (partially, before the shuffle); an id with two or more records conflicts.
+    per_id = conform_buildings(raw).groupBy(ID).agg(F.collect_set(F.struct(*rest)).alias("_records"))
+    records = per_id.select(ID, F.size("_records").alias("_n"), F.explode("_records").alias("_r")).select(
+        ID, "_n", *[F.col(f"_r.{c}").alias(c) for c in rest]
+    )
     lat, lon = F.col(LAT), F.col(LON)
     reason = (
-        F.when(F.col("_records") > 1, F.lit("conflicting_id"))
+        F.when(F.col("_n") > 1, F.lit("conflicting_id"))
         .when(~F.coalesce(valid_coordinates(lon, lat), F.lit(False)), F.lit("bad_coordinates"))
     )
-    flagged = per_id.withColumn("reason", reason).drop("_records")
+    flagged = records.withColumn("reason", reason).drop("_n")
     clean = flagged.where(F.col("reason").isNull()).select(*BUILDING_COLUMNS)
     quarantine = flagged.where(F.col("reason").isNotNull()).select(*BUILDING_COLUMNS, "reason")
     return clean, quarantine
