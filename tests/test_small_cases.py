@@ -207,3 +207,30 @@ def test_scan_fails_listing_missing_columns(spark, tmp_path):
         read_buildings(spark, str(tmp_path))
     assert err.value.missing == sorted(err.value.missing) and "area" in err.value.missing
     assert "numero_categorias_proximas" not in err.value.missing
+
+
+def _rank_window(sorted_vals, v):
+    """0-based ranks the value v occupies in the sorted values."""
+    lo = int(np.searchsorted(sorted_vals, v, side="left"))
+    hi = int(np.searchsorted(sorted_vals, v, side="right")) - 1
+    return lo, hi
+
+
+def test_approximate_quantiles_are_within_their_rank_bounds(spark, mid_dir):
+    from walkscape.columns import DISTANCE
+    from walkscape.operators.describe import describe_numeric_approx
+    from walkscape.sources.tables import read_buildings
+
+    b = read_buildings(spark, mid_dir)
+    dist = np.sort(np.array([r[0] for r in b.select(zero_filled(DISTANCE)).collect()]))
+    n = len(dist)
+    t = coverage.priority_flags_approx(b).first().threshold
+    lo, hi = _rank_window(dist, t)
+    target = 0.75 * (n - 1)
+    assert lo <= hi and min(abs(r - target) for r in range(lo, hi + 1)) <= 0.001 * n
+    rows = {r.column: r for r in describe_numeric_approx(b).collect()}
+    vals = np.sort(np.array([r[0] for r in b.select(as_number("area")).collect() if r[0] is not None]))
+    m = len(vals)
+    for q, name in [(0.25, "q25"), (0.5, "median"), (0.75, "q75")]:
+        lo, hi = _rank_window(vals, getattr(rows["area"], name))
+        assert min(abs(r - q * (m - 1)) for r in range(lo, hi + 1)) <= 0.01 * m
