@@ -100,6 +100,11 @@ def lookup_buildings(spark, folder):
     return selection.lookup_buildings(_b(spark, folder), ids)
 
 
+def scan_validated(spark, folder):
+    """The building table with its required columns checked (fails listing the missing ones)."""
+    return _b(spark, folder)
+
+
 def project_labelled(spark, folder):
     """Record view of every zoned building under display labels."""
     return selection.project_labelled(_b(spark, folder))
