@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from walkscape.functions.projection import PT_TM06
 from walkscape.operators import spatial
