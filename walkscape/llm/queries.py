@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkscape.llm import class_model, leaks, packing, simhash, toxicity, url_rules, warc
+from walkscape.llm import class_model, leaks, packing, passages, simhash, toxicity, url_rules, warc, wrappers
 from walkscape.session import checkpoint_root
 
 SITE_RULES = (
@@ -67,3 +67,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.fit(docs, labels.where(_fold(4) != 2))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), toxicity.score(docs, classifier).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_text(_table(spark, folder, "pages"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

@@ -86,8 +86,9 @@ def label_model(votes: np.ndarray, stated: np.ndarray, rounds: int = 25) -> np.n
     ``votes`` has a row per text and a 0/1 column per voter; ``stated`` is the
     label given to the text, one more voter that may err.  Expectation
     maximisation estimates how often each voter speaks up on toxic and on clean
-    texts.  Voters that go together beyond what the class explains share their
-    say: each counts by one over the sum of its correlations within the classes.
+    texts.  A silent voter abstains; only the stated label always counts.  Voters
+    that go together beyond what the class explains share their say: each counts
+    by one over the sum of its larger correlations within the classes.
     """
     everyone = np.column_stack([votes, stated]).astype(np.float32)
     belief = np.where(stated > 0, 0.95, 0.05)
@@ -98,9 +99,11 @@ def label_model(votes: np.ndarray, stated: np.ndarray, rounds: int = 25) -> np.n
         rest = everyone - np.outer(belief, rates[0]) - np.outer(1 - belief, rates[1])
         joint = (rest.T @ rest) / len(rest)
         scale = np.sqrt(np.diag(joint)) + 1e-6
-        say = 1 / np.clip(joint / np.outer(scale, scale), 0, 1).sum(axis=1).clip(1)
-        present, absent = np.log(rates[0] / rates[1]) * say, np.log((1 - rates[0]) / (1 - rates[1])) * say
-        odds = np.log(share / (1 - share)) + everyone @ (present - absent) + absent.sum()
+        linked = joint / np.outer(scale, scale)
+        say = 1 / np.where(linked > 0.2, linked, 0).sum(axis=1).clip(1)
+        say[-1] = 1
+        present, absent = np.log(rates[0] / rates[1]) * say, np.log((1 - rates[0]) / (1 - rates[1]))[-1]
+        odds = np.log(share / (1 - share)) + everyone @ present + (1 - stated) * absent
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
