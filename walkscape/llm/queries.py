@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkscape.llm import class_model, leaks, packing, passages, simhash, toxicity, url_rules, warc, wrappers
+from walkscape.llm import class_model, leaks, packing, passages, retrieval, simhash, toxicity, url_rules, warc, wrappers
 from walkscape.session import checkpoint_root
 
+#: Documents with at least this probability count as toxic.
+TOXIC_FROM = 0.3
 SITE_RULES = (
     url_rules.SiteRule("net", "/", "block"),
     url_rules.SiteRule("example.net", "/en/", "allow"),
@@ -61,12 +63,17 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return class_model.score_texts(_table(spark, folder, "documents"), _fold(7) == 2)
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learnt from; a quarter is held out to measure with."""
+    return _table(spark, folder, "labels").where(_fold(4) != 2)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from three quarters of the labels."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    classifier = toxicity.fit(docs, labels.where(_fold(4) != 2))
+    docs = _table(spark, folder, "documents")
+    classifier = toxicity.fit(docs, training_labels(spark, folder))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), toxicity.score(docs, classifier).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +84,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share with earlier ones."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for every hundredth document."""
+    docs = _table(spark, folder, "documents")
+    asked = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return retrieval.search(docs, asked)
