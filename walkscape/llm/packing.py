@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from sys import byteorder
 
 import numpy as np
 import pandas as pd
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 
 from walkscape.llm.common import settle
 
-#: Words that one task remembers with their ids.
-MEMORY = 400_000
+#: Words that a worker process remembers with their ids.
+MEMORY = 700_000
 #: Ranks of equal-length pieces that share one key when pieces meet their slots.
 BLOCK = 4096
 
@@ -24,8 +27,8 @@ class WordIds(dict):
     """Token ids of white-space separated chunks of text, as little-endian bytes.
 
     The vocabulary's tokenizer never joins characters across white space, so a
-    text's ids are its chunks' ids one after another, and each distinct chunk is
-    tokenized once.  The memory is emptied when it is full.
+    text's ids are its chunks' ids one after another.  The first chunks met, and so
+    all common ones, are remembered for as long as the process lives.
     """
 
     def __init__(self, path: str):
@@ -35,18 +38,22 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= 64:
-            if len(self) >= MEMORY:
-                self.clear()
-            self[chunk] = ids
-        return ids
+        ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if byteorder == "big":
+            ids.byteswap()
+        packed = ids.tobytes()
+        if len(chunk) <= 64 and len(self) < MEMORY:
+            self[chunk] = packed
+        return packed
 
     def of(self, text: str) -> bytes:
         chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         return b"".join(map(self.__getitem__, chunks))
 
 
+_word_ids = lru_cache(1)(WordIds)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int) -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and cut what is longer than ``limit`` ids.
 
@@ -56,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int) -> Da
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = WordIds(tokenizer)
+        ids_of = _word_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
