@@ -51,7 +51,9 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
-_word_ids = lru_cache(1)(WordIds)
+@lru_cache(1)
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int) -> DataFrame:
