@@ -302,7 +302,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             if len(found) > 20_000:
                 yield frame()
                 found.clear()
-        yield frame()
+        if found:
+            yield frame()
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         first, *rest = sorted(group["wrapper"])
