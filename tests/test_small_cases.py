@@ -190,12 +190,11 @@ def test_model_meta_parsing():
 
 
 def test_project_labelled(spark):
-    from walkscape.operators.selection import column_label, project_labelled
+    from walkscape.operators.selection import project_labelled
 
     df = spark.createDataFrame([(1, "Z", 2.0, "x")], "osm_id long, designacao_simplificada string, pop_64_mais double, extra_col string")
-    out = project_labelled(df, None, ["osm_id", "designacao_simplificada", "pop_64_mais", "extra_col"])
-    assert out.columns == ["OSM ID", "Parish", "Population aged 65+", "Extra Col"]
-    assert column_label("numero_servicos_proximos") == "Nearby services"
+    out = project_labelled(df, None, {"osm_id": "OSM ID", "extra_col": "Extra"})
+    assert out.columns == ["OSM ID", "Extra"] and [tuple(r) for r in out.collect()] == [(1, "x")]
 
 
 def test_scan_fails_listing_missing_columns(spark, tmp_path):

@@ -184,6 +184,29 @@ def index_comparison(buildings: DataFrame) -> DataFrame:
     )
 
 
+def index_report(buildings: DataFrame, zones: list[str] | None = None) -> DataFrame:
+    """Mean and maximum of each index in the selected zones, and its correlation with every index.
+
+    The indices are fitted on all buildings first.  Correlations are null where an index is constant.
+    """
+    from walkscape.operators.selection import filter_zones
+
+    names = ["pca", "weighted", "equal"]
+    values = filter_zones(with_indices(buildings), zones)
+    one = values.agg(F.count("*").alias("n"), *[
+        c for a in names for c in (F.avg(f"index_{a}").alias(f"mean_{a}"), F.max(f"index_{a}").alias(f"max_{a}"),
+                                   F.min(f"index_{a}").alias(f"min_{a}"))],
+        *[F.corr(f"index_{a}", f"index_{b}").alias(f"{a}_{b}") for a in names for b in names])
+
+    def varies(a: str):
+        return F.col(f"max_{a}") > F.col(f"min_{a}")
+
+    return one.select(F.inline(F.array(*[F.struct(
+        F.lit(a).alias("index"), F.col("n").alias("buildings"), F.col(f"mean_{a}").alias("mean_index"),
+        F.col(f"max_{a}").alias("max_index"),
+        *[F.when(varies(a) & varies(b), F.col(f"{a}_{b}")).alias(f"corr_{b}") for b in names]) for a in names])))
+
+
 def index_correlations(buildings: DataFrame) -> DataFrame:
     """3 × 3 Pearson matrix of the three indices (null where an index is constant)."""
     from walkscape.operators.describe import correlation_matrix

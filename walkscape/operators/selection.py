@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from walkscape.columns import (
     CANONICAL_NAMES, ID, LAT, LON, PARK_ALIASES, TARGET_ALIASES, WKT,
-    X_ALIASES, Y_ALIASES, ZONE,
+    RECORD_VIEW, X_ALIASES, Y_ALIASES, ZONE,
 )
 from walkscape.functions.exprs import integer_text, present
 from walkscape.sources.model_meta import ModelMeta
@@ -143,7 +143,8 @@ def conform_schema(buildings: DataFrame, meta: ModelMeta | None = None) -> DataF
         target = meta.target
     if target is None:
         target = _first_existing(buildings, TARGET_ALIASES)
-    exprs.append((integer_text(target) if target else F.lit(None).cast("string")).alias("target"))
+    text = F.col if dict(buildings.dtypes).get(target) == "string" else integer_text
+    exprs.append((text(target) if target else F.lit(None).cast("string")).alias("target"))
     return buildings.select(*exprs)
 
 
@@ -172,16 +173,8 @@ SELECT * FROM buildings WHERE CAST(osm_id AS VARCHAR) IN (SELECT trim(' ' || CAS
 """
 
 
-def column_label(column: str) -> str:
-    """Display label of a column; unknown names are title-cased with '_' read as a space."""
-    from walkscape.columns import COLUMN_LABELS
-
-    return COLUMN_LABELS.get(column, column.replace("_", " ").title())
-
-
-def project_labelled(buildings: DataFrame, zones: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """The record view of the selected zones under display labels (values unchanged)."""
-    from walkscape.columns import RECORD_VIEW
-
-    cols = columns or RECORD_VIEW
-    return filter_zones(buildings, zones).select(*[F.col(c).alias(column_label(c)) for c in cols])
+def project_labelled(buildings: DataFrame, zones: list[str] | None = None,
+                     headings: dict[str, str] | None = None) -> DataFrame:
+    """Records of the selected zones as a reader sees them: chosen columns under headings, values unchanged."""
+    shown = headings or RECORD_VIEW
+    return filter_zones(buildings, zones).select(*shown).toDF(*shown.values())

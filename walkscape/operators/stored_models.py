@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from walkscape.columns import AGENT_THRESHOLD, AGENTS_TOTAL, DISTANCE, ID, LAT, LON, POP65
 from walkscape.functions.exprs import zero_filled
 from walkscape.functions.trees import Ensemble, load_ensemble, tree_paths
-from walkscape.session import spread
+from walkscape.session import balance
 from walkscape.sources.model_meta import ModelMeta
 
 BOOSTED_FEATURES = [
@@ -42,8 +42,8 @@ def feature_expr(name: str) -> Column:
 
 
 def with_features(buildings: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
-    """Keep columns plus the model features as ``_f0 .. _fk`` (doubles), spread over all cores."""
-    return spread(buildings.select(*keep, *[feature_expr(n).alias(f"_f{i}") for i, n in enumerate(names)]))
+    """Keep columns plus the model features as ``_f0 .. _fk`` (doubles), dealt out evenly."""
+    return balance(buildings.select(*keep, *[feature_expr(n).alias(f"_f{i}") for i, n in enumerate(names)]))
 
 
 def _matrix(pdf: pd.DataFrame, k: int) -> np.ndarray:

@@ -146,8 +146,8 @@ def fit_boosted(buildings: DataFrame, seed: int = SEED, test_fraction: float = 0
     """
     from walkscape.operators.splits import split_random
 
-    data = _regression_rows(buildings, keep)
-    split = split_random(data, test_fraction, seed)
+    rows = split_random(buildings, test_fraction, seed)  # by the raw records, so that no fitted value moves a row
+    split = _regression_rows(rows, [*keep, "split"])
     assembled = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="_features").transform(split)
     gbt = GBTRegressor(labelCol="agents", featuresCol="_features", maxIter=max_iter, maxDepth=max_depth,
                        stepSize=learning_rate / 2, seed=seed, maxBins=256)

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from walkscape.columns import ID
 from walkscape.operators import clusters, coverage, describe, features, indices, selection, splits
 from walkscape.sources import model_meta as meta_src
-from walkscape.sources.tables import read_building_edits, read_buildings, read_model_meta
+from walkscape.session import fresh_output
+from walkscape.sources.tables import (
+    REQUIRED_BUILDING_COLUMNS, read_building_edits, read_buildings, read_model_meta, table_path,
+)
+from walkscape.sources.tables import scan_validated as scan_table
 
 HOT_ZONE = "Baixa Central e Sé Nova"
 
@@ -123,7 +127,8 @@ def normalise_labels(spark, folder):
 
 
 def conform_schema(spark, folder):
-    return selection.conform_schema(_b(spark, folder), _meta(spark, folder))
+    raw = scan_table(spark, table_path(folder, "buildings"), REQUIRED_BUILDING_COLUMNS, "buildings")
+    return selection.conform_schema(raw, _meta(spark, folder))
 
 
 def model_meta_parse(spark, folder):
@@ -247,7 +252,14 @@ def index_zone_ranking(spark, folder):
 
 
 def index_comparison(spark, folder):
-    return indices.index_comparison(_b(spark, folder))
+    """Differences of the indices per building; their correlation matrix is written beside them."""
+    b = _b(spark, folder)
+    indices.index_correlations(b).write.parquet(fresh_output(spark, "index_correlations"))
+    return indices.index_comparison(b)
+
+
+def index_report(spark, folder):
+    return indices.index_report(_b(spark, folder))
 
 
 def allocate_threshold(spark, folder):
@@ -386,14 +398,14 @@ def building_edits_merge(spark, folder):
 
 def _stream_state(spark, folder, name):
     from walkscape.sources.ingest import folder_key
-    from walkscape.streaming.edits import stream_root
+    from walkscape.streaming.edits import feed_version, stream_root
 
-    return f"{stream_root(spark)}/walkscape-streams/{name}-{folder_key(folder)}"
+    feed = table_path(folder, "building_edits")
+    return f"{stream_root(spark)}/walkscape-streams/{name}-{folder_key(folder, feed_version(spark, feed))}"
 
 
 def building_edits_stream(spark, folder):
     """Current building table maintained by the streaming edit consumer (resumes across runs)."""
-    from walkscape.sources.tables import table_path
     from walkscape.streaming.edits import run_edit_stream
 
     state = _stream_state(spark, folder, "building_edits")
@@ -402,7 +414,6 @@ def building_edits_stream(spark, folder):
 
 def service_gaps_live(spark, folder):
     """Service gap table over the streamed current building table."""
-    from walkscape.sources.tables import table_path
     from walkscape.streaming.edits import run_edit_stream
 
     state = _stream_state(spark, folder, "service_gaps_live")
@@ -495,15 +506,12 @@ def clean_footprints(spark, folder):
 def footprint_geojson_export(spark, folder):
     """Write accepted footprints as GeoJSON lines; return (osm_id, feature) read back."""
     from walkscape.operators import footprints
-    from walkscape.session import output_root
-    from walkscape.sources.ingest import folder_key
-
     from walkscape.plans.exports import write_csv
 
-    out = f"{output_root(spark)}/footprints_geojson/{folder_key(folder)}"
+    out = fresh_output(spark, "footprints_geojson")
     b = _b(spark, folder)
     features = footprints.footprint_features(b)
-    features.write.mode("overwrite").parquet(out + "/table")
+    features.write.parquet(out + "/table")
     written = spark.read.parquet(out + "/table")
     footprints.write_geojson_lines(written, out + "/lines")
     write_csv(footprints.reject_counts(b), out + "/rejects")
@@ -524,11 +532,8 @@ def choropleth_categorical(spark, folder):
 
 # --- training ---------------------------------------------------------------
 
-def _model_path(spark, folder, name):
-    from walkscape.session import output_root
-    from walkscape.sources.ingest import folder_key
-
-    return f"{output_root(spark)}/models/{name}-{folder_key(folder)}"
+def _model_path(spark, name):
+    return fresh_output(spark, f"models/{name}")
 
 
 def filter_trainable(spark, folder):
@@ -553,7 +558,7 @@ def _fit_classifier(spark, folder, kind, name):
     # Classifier features and target come from the decision tree's metadata document.
     meta = meta_src.load_model_meta(read_model_meta(spark, folder), "decision_tree")
     trained, scored = training.fit_classifier(_b(spark, folder), meta, kind)
-    training.save_model(trained.model, _model_path(spark, folder, name))
+    training.save_model(trained.model, _model_path(spark, name))
     return trained, scored
 
 
@@ -569,17 +574,7 @@ def score_classifier(spark, folder):
     """Every building row scored by the trained forest, with readable profile names."""
     from walkscape.operators.selection import readable_name
 
-    from pyspark.ml import PipelineModel
-
-    from walkscape.operators import training
-
-    path = _model_path(spark, folder, "fit_forest")
-    try:
-        model = PipelineModel.load(path)
-        features = training.resolve_features(_b(spark, folder), _meta(spark, folder))
-        trained = training.TrainedClassifier(model, features, _b(spark, folder))
-    except Exception:  # no saved forest yet: train it
-        trained, _ = _fit_classifier(spark, folder, "forest", "fit_forest")
+    trained, _ = _fit_classifier(spark, folder, "forest", "fit_forest")
     b = _b(spark, folder)
     scored = trained.score(b)
     meta = _meta(spark, folder, "decision_tree")
@@ -593,35 +588,35 @@ def fit_boosted(spark, folder):
     from walkscape.operators import training
 
     model, scored = training.fit_boosted(_b(spark, folder))
-    model.write().overwrite().save(_model_path(spark, folder, "fit_boosted"))
+    model.write().overwrite().save(_model_path(spark, "fit_boosted"))
     return scored.select(ID, "split", "agents", "prediction")
 
 
 # --- exports and workflows --------------------------------------------------
 
-def _export_path(spark, folder, name):
-    from walkscape.plans.exports import out_path
-    from walkscape.sources.ingest import folder_key
+def record_export(spark, folder):
+    """Write the record view of all zoned buildings as CSV; returns it as read back."""
+    from walkscape.plans import exports
 
-    return out_path(spark, name, folder_key(folder))
+    return exports.write_csv(project_labelled(spark, folder), fresh_output(spark, "record_export"))
 
 
 def cluster_export(spark, folder):
     from walkscape.plans import exports
 
-    return exports.write_csv(exports.cluster_records(_b(spark, folder)), _export_path(spark, folder, "cluster_export"))
+    return exports.write_csv(exports.cluster_records(_b(spark, folder)), fresh_output(spark, "cluster_export"))
 
 
 def index_export(spark, folder):
     from walkscape.plans import exports
 
-    return exports.write_csv(exports.index_records(_b(spark, folder)), _export_path(spark, folder, "index_export"))
+    return exports.write_csv(exports.index_records(_b(spark, folder)), fresh_output(spark, "index_export"))
 
 
 def coverage_export(spark, folder):
     from walkscape.plans import exports
 
-    return exports.write_csv(exports.coverage_records(_b(spark, folder)), _export_path(spark, folder, "coverage_export"))
+    return exports.write_csv(exports.coverage_records(_b(spark, folder)), fresh_output(spark, "coverage_export"))
 
 
 def classifier_export(spark, folder):
@@ -629,14 +624,14 @@ def classifier_export(spark, folder):
 
     ens = _models(spark, folder, "decision_tree")["decision_tree"]
     records = exports.classifier_records(_b(spark, folder), ens, _meta(spark, folder, "decision_tree"))
-    return exports.write_csv(records, _export_path(spark, folder, "classifier_export"))
+    return exports.write_csv(records, fresh_output(spark, "classifier_export"))
 
 
 def regression_export(spark, folder):
     from walkscape.plans import exports
 
     records, _, model = exports.regression_records(_b(spark, folder))
-    path = _export_path(spark, folder, "regression_export")
+    path = fresh_output(spark, "regression_export")
     model.write().overwrite().save(path + "/model")
     return exports.write_csv(records, path + "/records")
 
@@ -648,7 +643,7 @@ def diagnostics_export(spark, folder):
     from walkscape.sources.ingest import ingested_buildings
 
     result = run_diagnostics(ingested_buildings(spark, folder))
-    path = _export_path(spark, folder, "diagnostics_export")
+    path = fresh_output(spark, "diagnostics_export")
     exports.write_csv(result.summary, path + "/summary")
     return exports.write_csv(result.table, path + "/records")
 

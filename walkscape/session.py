@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,19 +45,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, keep: bool = False) -> DataFrame:
-    """Give per-row work at least one partition per core.
+def balance(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly over ``spark.sql.shuffle.partitions`` tasks ahead of costly work on each row."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    A small table read from one file arrives in one or two partitions; it is
-    spread over the cores, and with ``keep`` held in memory (spilling to
-    disk) so that the several fitting passes of a job — and later jobs on the
-    same table, whose plans match — reuse it.  Large tables already have more
-    partitions than cores and pass through unchanged.
-    """
-    from pyspark import StorageLevel
 
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        out = df.repartition(cores)
-        return out.persist(StorageLevel.MEMORY_AND_DISK) if keep else out
-    return df
+def fresh_output(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's output, so that tables returned earlier stay readable."""
+    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"

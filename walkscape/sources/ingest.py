@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from walkscape.columns import BUILDING_COLUMNS, ID, LAT, LON, REQUIRED_BUILDING_COLUMNS
 from walkscape.functions.projection import valid_coordinates
-from walkscape.session import output_root
+from walkscape.session import fresh_output
 from walkscape.sources.tables import conform_buildings, require_columns, table_path
 
 
@@ -53,8 +53,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
 
     Both are partitions of one dataset under ``out_dir``:
     ``outcome=clean`` (the 23 record columns) and ``outcome=quarantine``
-    (records plus ``reason``).  Rerunning on the same input overwrites them
-    with the same rows.
+    (records plus ``reason``).
     """
     clean, quarantine = ingest(raw)
     flagged = (
@@ -62,11 +61,9 @@ def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
         .unionByName(quarantine)
         .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     )
-    flagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    try:
-        return spark.read.parquet(f"{out_dir}/outcome=clean").select(*BUILDING_COLUMNS)
-    except Exception:  # every record was quarantined: the clean partition is absent
-        return spark.createDataFrame([], clean.schema)
+    flagged.write.partitionBy("outcome").parquet(out_dir)
+    written = spark.read.schema(flagged.schema).parquet(out_dir)
+    return written.where(F.col("outcome") == "clean").select(*BUILDING_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -82,8 +79,7 @@ def folder_key(*paths: str) -> str:
 def ingested_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """The clean building table of ``folder``, ingested into the output root."""
     raw = spark.read.parquet(table_path(folder, "buildings"))
-    out_dir = f"{output_root(spark)}/building_ingest/{folder_key(folder)}"
-    return run_ingest(spark, raw, out_dir)
+    return run_ingest(spark, raw, fresh_output(spark, "building_ingest"))
 
 
 EDIT_META = ["version", "changed_at"]
@@ -114,9 +110,9 @@ def merge_edits(buildings: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def merged_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the current building table of ``folder`` (overwrite) and return it."""
+    """Write the current building table of ``folder`` and return it."""
     buildings = spark.read.parquet(table_path(folder, "buildings"))
     edits = spark.read.parquet(table_path(folder, "building_edits"))
-    out = f"{output_root(spark)}/current_buildings/{folder_key(folder)}"
-    merge_edits(buildings, edits).write.mode("overwrite").parquet(out)
+    out = fresh_output(spark, "current_buildings")
+    merge_edits(buildings, edits).write.parquet(out)
     return spark.read.parquet(out)

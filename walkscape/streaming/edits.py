@@ -29,18 +29,27 @@ def stream_root(spark: SparkSession) -> str:
     return root.rsplit("/", 1)[0]
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts.
+def _single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the feed is one Parquet file rather than a folder that new files land in."""
+    return [f.rstrip("/").rsplit("/", 1)[-1] for f in spark.read.parquet(path).inputFiles()] == [path.rsplit("/", 1)[-1]]
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a single file becomes a glob on its folder that fits it alone."""
+    return path[:-1] + "[" + path[-1] + "]" if _single_file(spark, path) else path
 
-    A feed is normally a folder that new files land in.  A single Parquet
-    file is turned into a one-file glob on its folder.
-    """
-    import os
 
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, name[:-1] + "[" + name[-1] + "]")
-    return path
+def feed_version(spark: SparkSession, path: str) -> str:
+    """Tells a rewritten single-file feed from the old one.
+
+    The stream source remembers files by name, so a file that was written anew
+    needs a new stream, which reads it from the start; versions make that safe.
+    A folder keeps its stream, as new edits come in new files.
+    """
+    if not _single_file(spark, path):
+        return ""
+    found = spark.read.parquet(path).select("_metadata.file_modification_time", "_metadata.file_size").first()
+    return str(found)
 
 
 def _apply_batch(applied_dir: str):
@@ -63,7 +72,7 @@ def start_edit_stream(spark: SparkSession, edits_path: str, state_dir: str, sche
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(edits_path))
+    stream = reader.parquet(stream_path(spark, edits_path))
     writer = (
         stream.writeStream.foreachBatch(_apply_batch(f"{state_dir}/applied"))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -75,15 +84,9 @@ def start_edit_stream(spark: SparkSession, edits_path: str, state_dir: str, sche
 
 def applied_edits(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """All edits applied so far (one latest row per id and batch)."""
-    import os
-
     path = f"{state_dir}/applied"
-    if path.startswith("/") and not os.path.exists(path):
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch committed yet
-        return spark.createDataFrame([], schema)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/epoch=-1")  # there is always a table
+    return spark.read.schema(schema).parquet(path)
 
 
 def current_table(spark: SparkSession, buildings: DataFrame, state_dir: str, edit_schema) -> DataFrame:
