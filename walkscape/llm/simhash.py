@@ -84,7 +84,8 @@ def links(prints: DataFrame, distance: int, parts: int = 3) -> DataFrame:
     probes = probes.select("entry.*", F.col("simhash").alias("a"))
     to_centre = (F.col("b") == F.col("centre")) & (F.col("a") != F.col("b"))
     apart = (F.col("a") < F.col("b")) & ~(within("a", "centre") & within("b", "centre"))
-    return probes.join(table, (probes["part"] == table["part"]) & (probes["value"] == table["value"])
+    # Without the hint, Spark takes the look-ups for as small as the table they are made from and broadcasts them.
+    return probes.join(table.hint("merge"), (probes["part"] == table["part"]) & (probes["value"] == table["value"])
                        & within("a", "b") & (to_centre | apart)).select("a", "b")
 
 
