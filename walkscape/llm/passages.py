@@ -182,7 +182,7 @@ def alike_stretches(equal: np.ndarray, least: int, similarity: float) -> list[tu
     at the wanted similarity; the best stretch is taken, then those beside it.
     """
     found, parts = [], [(0, len(equal))]
-    gains = np.where(equal, 1 - similarity, -similarity)
+    gains = np.where(equal, max(1 - similarity, 1e-7), -similarity)
     while parts:
         start, end = parts.pop()
         if end - start < least:
@@ -207,7 +207,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     ``source_id``, ``source_start``, ``source_stop`` and ``similarity``, the share
     of equal words in the alignment.  Words are compared in lower case without
     punctuation.  Of many documents with one passage, all but the first are
-    listed, each with the first.  Whole copies are passages too.  Null, empty and
+    listed, each with the first.  Whole copies are passages too.  A word added or
+    lost less than WINDOW + SEED_WORDS words from the end of a passage can end it there.  Null, empty and
     short texts have none; rows without ``doc_id`` are ignored.
     """
     read = read_words(docs)
