@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from walkscape.llm.common import settle
 
 #: Words that a worker process remembers with their ids.
-MEMORY = 700_000
+MEMORY = 400_000
 #: Ranks of equal-length pieces that share one key when pieces meet their slots.
 BLOCK = 4096
 

@@ -25,7 +25,9 @@ MARGIN = 64
 
 class _Hashes(dict):
     def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        if len(self) < 200_000:  # the common words are among the first
+            self[word] = value
         return value
 
 
@@ -54,8 +56,6 @@ def read_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                if len(known) > 500_000:
-                    known.clear()
                 tokens = WORD.findall((text or "").lower())
                 hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
                 at, seeds = pick_seeds(hashes)

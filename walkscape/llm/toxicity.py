@@ -36,7 +36,7 @@ class Classifier:
         memory = _Memory({v: k for k, v in enumerate(self.voters)})
         out = []
         for text in texts:
-            if len(memory) > 500_000:
+            if len(memory) > 200_000:
                 memory.clear()
             found = set(map(memory.__getitem__, set(WORD.findall((text or "").lower()))))
             out.append(sorted({k for group in found for k in group}))
