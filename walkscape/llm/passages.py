@@ -83,7 +83,8 @@ def shared_seeds(read: DataFrame) -> DataFrame:
     marked = settle(found.join(shared, "seed"))
     first = settle(marked.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at")))
     return (marked.where("doc_id > source_id").join(first, "seed").groupBy("doc_id", "source_id")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("hits")))
+            .agg(F.collect_list(F.struct("at", "source_at")).alias("hits"))
+            .select("doc_id", "source_id", "hits.at", "hits.source_at"))
 
 
 def chain(hits: np.ndarray) -> list[np.ndarray]:
@@ -216,9 +217,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, source_id, hits in zip(batch["doc_id"], batch["source_id"], batch["hits"], strict=True):
-                places = np.array([(h["at"], h["source_at"]) for h in hits], np.int64)
-                for blocks in chain(places):
+            for doc_id, source_id, at, source_at in batch.itertuples(index=False):
+                for blocks in chain(np.column_stack([at, source_at])):
                     rows.append((doc_id, source_id, *(blocks[[0, -1], [0, 2]]), *(blocks[[0, -1], [1, 3]]),
                                  blocks.ravel()))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a0", "a1", "b0", "b1", "blocks"])
