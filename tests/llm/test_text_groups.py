@@ -70,6 +70,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert len(kept[4].split()) <= 124
 
 
+def test_passages_with_letters_that_lower_to_two_and_with_repeated_ids(spark):
+    shared = prose(5, 100)
+    first = ["İzmir"] * 9 + shared + prose(6, 30)
+    second = ["İĞİ"] * 40 + shared
+    rows = [(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(prose(7, 80) + shared)), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in passages.without_passages(docs, passages.repeated_passages(docs)).collect()]
+    assert (1, rows[0][1]) in kept and (3, "another text") in kept and len(kept) == 4
+    assert next(text for doc_id, text in kept if doc_id == 2).split() == ["İĞİ"] * 40
+
+
 def test_leaks_tolerate_replaced_words(spark):
     item, other = prose(3, 40), prose(4, 25)
     edited = list(item)

@@ -24,8 +24,10 @@ MARGIN = 64
 
 
 class _Hashes(dict):
+    """Hashes of words in lower case; only single words are lowered, as that can change a text's word count."""
+
     def __missing__(self, word: str) -> int:
-        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = xxhash.xxh64_intdigest(word.lower().encode("utf-8", "surrogatepass"))
         if len(self) < 200_000:  # the common words are among the first
             self[word] = value
         return value
@@ -56,7 +58,7 @@ def read_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = WORD.findall((text or "").lower())
+                tokens = WORD.findall(text or "")
                 hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
                 at, seeds = pick_seeds(hashes)
                 rows.append((doc_id, (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes(), seeds, at))
@@ -243,7 +245,10 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
             rows = []
             for r in batch.itertuples(index=False):
                 blocks = np.array(r.blocks).reshape(-1, 4) - [r.from_a, r.from_b, r.from_a, r.from_b]
-                at_a, at_b, equal = align(np.frombuffer(r.a, "<u2"), np.frombuffer(r.b, "<u2"), blocks)
+                a, b = np.frombuffer(r.a, "<u2"), np.frombuffer(r.b, "<u2")
+                if blocks[-1, 2] >= len(a) or blocks[-1, 3] >= len(b):
+                    continue  # the match belongs to another text with the same doc_id
+                at_a, at_b, equal = align(a, b, blocks)
                 for i, j in alike_stretches(equal, least, similarity):
                     rows.append((r.doc_id, at_a[i] + r.from_a, at_a[j - 1] + 1 + r.from_a, r.source_id,
                                  at_b[i] + r.from_b, at_b[j - 1] + 1 + r.from_b, equal[i:j].mean()))
@@ -265,12 +270,14 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         def one(text: str | None, found) -> str | None:
-            if text is None or found is None:
-                return text
-            edges = [(m.start(), m.end()) for m in WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)]
+            if text is None:
+                return None
+            edges = np.fromiter((edge for m in WORD.finditer(text) for edge in m.span()), np.int64).reshape(-1, 2)
             kept, at = [], 0
             for start, stop in sorted((s["start"], s["stop"]) for s in found):
-                begin, end = edges[start][0], edges[stop - 1][1]
+                if stop > len(edges):
+                    continue  # found in another text with the same doc_id
+                begin, end = edges[start, 0], edges[stop - 1, 1]
                 if begin > at:
                     kept.append(text[at:begin])
                 at = max(at, end)
@@ -280,7 +287,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return pd.Series([one(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
     joined = docs.join(spans, "doc_id", "left")
-    out = joined.withColumn("text", F.when(F.col("cut_spans").isNull(), F.col("text")).otherwise(cut("text", "cut_spans")))
+    whole = F.col("cut_spans").isNull()
+    # Texts that stay whole are not sent to Python.
+    out = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(cut(F.when(~whole, F.col("text")), "cut_spans")))
     out = out.where("cut_spans is null or text is not null")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("cut_spans").isNull(), F.col("n_chars"))
