@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ def settle(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_function(returns: str) -> Callable:
+    """Make a plain Python function usable on columns of whole texts.
+
+    Spark hands such functions 100 rows at a time.  An Arrow batch would hold
+    10,000 texts of any length, several times over, in every worker.
+    """
+    return F.udf(returnType=returns, useArrow=False)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, UPPER, LOWER)

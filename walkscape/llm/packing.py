@@ -6,16 +6,14 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
 from functools import lru_cache
 from sys import byteorder
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle
+from walkscape.llm.common import settle, text_function
 
 #: Words that a worker process remembers with their ids.
 MEMORY = 400_000
@@ -64,21 +62,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int) -> Da
     counts as empty and gives one piece with the end id alone.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = _word_ids(tokenizer)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = ids_of.of(text or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * limit)):
-                    piece = ids[at : at + 4 * limit]
-                    rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
-                {"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    end = np.array([end_id], "<u4").tobytes()
+
+    @text_function("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
+    def cut(text):
+        ids = _word_ids(tokenizer).of(text or "") + end
+        pieces = (ids[at : at + 4 * limit] for at in range(0, len(ids), 4 * limit))
+        return [(k, k * limit, len(piece) // 4, zlib.crc32(piece)) for k, piece in enumerate(pieces)]
+
+    return docs.select(F.col("doc_id").cast("long"), F.inline(cut("text")))
 
 
 def plan_slots(counts: dict[int, int], limit: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle
+from walkscape.llm.common import settle, text_function
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 5
@@ -53,22 +51,17 @@ def pick_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def read_words(docs: DataFrame) -> DataFrame:
     """``doc_id``, its words as 16-bit hashes in ``words``, and the seeds with their positions."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Hashes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = WORD.findall(text or "")
-                hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
-                at, seeds = pick_seeds(hashes)
-                rows.append((doc_id, (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes(), seeds, at))
-                if len(rows) >= 500:
-                    yield pd.DataFrame(rows, columns=["doc_id", "words", "seeds", "at"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "words", "seeds", "at"])
+    known = _Hashes()
 
-    return settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, words binary, seeds array<long>, at array<long>"))
+    @text_function("struct<words: binary, seeds: array<long>, at: array<long>>")
+    def read(text):
+        tokens = WORD.findall(text or "")
+        hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
+        at, seeds = pick_seeds(hashes)
+        return (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes(), seeds.tolist(), at.tolist()
+
+    return settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), read("text").alias("read"))
+                  .select("doc_id", "read.*"))
 
 
 def shared_seeds(read: DataFrame) -> DataFrame:
@@ -216,17 +209,12 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     """
     read = read_words(docs)
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, source_id, at, source_at in batch.itertuples(index=False):
-                for blocks in chain(np.column_stack([at, source_at])):
-                    rows.append((doc_id, source_id, *(blocks[[0, -1], [0, 2]]), *(blocks[[0, -1], [1, 3]]),
-                                 blocks.ravel()))
-            yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a0", "a1", "b0", "b1", "blocks"])
+    @text_function("array<struct<a0: long, a1: long, b0: long, b1: long, blocks: array<long>>>")
+    def link(at, source_at):
+        return [(*blocks[[0, -1], [0, 2]].tolist(), *blocks[[0, -1], [1, 3]].tolist(), blocks.ravel().tolist())
+                for blocks in chain(np.column_stack([at, source_at]))]
 
-    chains = settle(shared_seeds(read).mapInPandas(
-        link, "doc_id long, source_id long, a0 long, a1 long, b0 long, b1 long, blocks array<long>"))
+    chains = settle(shared_seeds(read).select("doc_id", "source_id", F.inline(link("at", "source_at"))))
 
     def window(first: str, last: str):
         begin = F.greatest(F.col(first) - MARGIN, F.lit(0))
@@ -239,24 +227,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
              .join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
              .withColumns({"from_b": other[0], "b": other[1]}).drop("words"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["doc_id", "start", "stop", "source_id", "source_start", "source_stop", "similarity"]
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                blocks = np.array(r.blocks).reshape(-1, 4) - [r.from_a, r.from_b, r.from_a, r.from_b]
-                a, b = np.frombuffer(r.a, "<u2"), np.frombuffer(r.b, "<u2")
-                if blocks[-1, 2] >= len(a) or blocks[-1, 3] >= len(b):
-                    continue  # the match belongs to another text with the same doc_id
-                at_a, at_b, equal = align(a, b, blocks)
-                for i, j in alike_stretches(equal, least, similarity):
-                    rows.append((r.doc_id, at_a[i] + r.from_a, at_a[j - 1] + 1 + r.from_a, r.source_id,
-                                 at_b[i] + r.from_b, at_b[j - 1] + 1 + r.from_b, equal[i:j].mean()))
-            yield pd.DataFrame(rows, columns=names)
-
-    return sides.select("doc_id", "source_id", "from_a", "a", "from_b", "b", "blocks").mapInPandas(
-        compare, "doc_id long, start long, stop long, source_id long, source_start long, source_stop long, "
-                 "similarity double").distinct()
+    @text_function("array<struct<start: long, stop: long, source_start: long, source_stop: long, similarity: double>>")
+    def compare(from_a, a, from_b, b, blocks):
+        a, b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+        blocks = np.array(blocks).reshape(-1, 4) - [from_a, from_b, from_a, from_b]
+        if blocks[-1, 2] >= len(a) or blocks[-1, 3] >= len(b):
+            return []  # the match belongs to another text with the same doc_id
+        at_a, at_b, equal = align(a, b, blocks)
+        return [(int(at_a[i]) + from_a, int(at_a[j - 1]) + 1 + from_a, int(at_b[i]) + from_b,
+                 int(at_b[j - 1]) + 1 + from_b, float(equal[i:j].mean()))
+                for i, j in alike_stretches(equal, least, similarity)]
+
+    found = sides.select("doc_id", "source_id", F.inline(compare("from_a", "a", "from_b", "b", "blocks")))
+    return found.select("doc_id", "start", "stop", "source_id", "source_start", "source_stop", "similarity").distinct()
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -267,26 +250,24 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("cut_spans"))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def one(text: str | None, found) -> str | None:
-            if text is None:
-                return None
-            edges = np.fromiter((edge for m in WORD.finditer(text) for edge in m.span()), np.int64).reshape(-1, 2)
-            kept, at = [], 0
-            for start, stop in sorted((s["start"], s["stop"]) for s in found):
-                if stop > len(edges):
-                    continue  # found in another text with the same doc_id
-                begin, end = edges[start, 0], edges[stop - 1, 1]
-                if begin > at:
-                    kept.append(text[at:begin])
-                at = max(at, end)
-            rest = "".join([*kept, text[at:]])
-            return rest if WORD.search(rest) else None
-
-        return pd.Series([one(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
+    @text_function("string")
+    def cut(text, found):
+        if text is None:  # it stays whole
+            return None
+        edges = np.fromiter((edge for m in WORD.finditer(text) for edge in m.span()), np.int64).reshape(-1, 2)
+        kept, at = [], 0
+        for start, stop in sorted((s["start"], s["stop"]) for s in found):
+            if stop > len(edges):
+                continue  # found in another text with the same doc_id
+            begin, end = edges[start, 0], edges[stop - 1, 1]
+            if begin > at:
+                kept.append(text[at:begin])
+            at = max(at, end)
+        rest = "".join([*kept, text[at:]])
+        return rest if WORD.search(rest) else None
 
     joined = docs.join(spans, "doc_id", "left")
+    joined = joined.withColumn("cut_spans", F.when(F.col("text").isNotNull(), F.col("cut_spans")))
     whole = F.col("cut_spans").isNull()
     # Texts that stay whole are not sent to Python.
     out = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(cut(F.when(~whole, F.col("text")), "cut_spans")))

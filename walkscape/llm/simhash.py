@@ -5,12 +5,11 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import components, settle
+from walkscape.llm.common import components, settle, text_function
 
 BITS = 64
 
@@ -36,9 +35,10 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """Add ``simhash``: the fingerprint of ``text`` as a signed 64-bit integer."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+    @text_function("long")
+    def simhash(text):
+        value = fingerprint(text, shingle)
+        return value - (value >> 63 << 64)
 
     return docs.withColumn("simhash", simhash("text"))
 

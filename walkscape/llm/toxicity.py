@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle
+from walkscape.llm.common import settle, text_function
 
 #: Insults in English, German, French and Spanish; a star stands for any ending.
 INSULTS = (
@@ -31,20 +31,17 @@ class Classifier:
     weights: np.ndarray
     bias: float
 
-    def votes(self, texts: Sequence[str | None]) -> list[list[int]]:
-        """The voters that each text sets off."""
+    def reader(self) -> Callable[[str | None], list[int]]:
+        """A function that lists the voters a text sets off; it remembers the words it has met."""
         memory = _Memory({v: k for k, v in enumerate(self.voters)})
-        out = []
-        for text in texts:
+
+        def read(text: str | None) -> list[int]:
             if len(memory) > 200_000:
                 memory.clear()
             found = set(map(memory.__getitem__, set(WORD.findall((text or "").lower()))))
-            out.append(sorted({k for group in found for k in group}))
-        return out
+            return sorted({k for group in found for k in group})
 
-    def score(self, texts: Sequence[str | None]) -> np.ndarray:
-        sums = np.array([self.weights[v].sum() if v else 0.0 for v in self.votes(texts)], float)
-        return 1 / (1 + np.exp(-np.clip(sums + self.bias, -30, 30)))
+        return read
 
 
 class _Memory(dict):
@@ -136,12 +133,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_voters
     toxic = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0))).first()[0]
     found = find_voters(sample, most_voters, max(3, int(0.003 * toxic))) if toxic else []
     voters = tuple(dict.fromkeys([*INSULTS, *found]))
-    empty = Classifier(voters, np.zeros(len(voters)), 0.0)
-
-    @F.pandas_udf("array<int>")
-    def votes_of(texts: pd.Series) -> pd.Series:
-        return pd.Series(empty.votes(texts))
-
+    votes_of = text_function("array<int>")(Classifier(voters, np.zeros(len(voters)), 0.0).reader())
     rows = sample.select("toxic", votes_of("text").alias("votes")).collect()
     if not toxic:
         return Classifier(voters, np.full(len(voters), 3.0), -3.0)
@@ -155,8 +147,11 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_voters
 def score(docs: DataFrame, classifier: Classifier) -> Column:
     """The probability that ``text`` is toxic.  Null and empty texts get the score of a text without any vote."""
 
-    @F.pandas_udf("double")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(classifier.score(texts))
+    read, weights, bias = classifier.reader(), classifier.weights.tolist(), classifier.bias
+
+    @text_function("double")
+    def of(text):
+        odds = math.fsum(weights[k] for k in read(text)) + bias
+        return 1 / (1 + math.exp(-min(max(odds, -30.0), 30.0)))
 
     return of(docs["text"])
