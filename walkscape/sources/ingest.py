@@ -97,15 +97,22 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 
 def merge_edits(buildings: DataFrame, edits: DataFrame) -> DataFrame:
-    """Current building table: distinct base rows with each id's latest edit applied."""
-    base = conform_buildings(buildings).distinct()
+    """Current building table: distinct base rows with each id's latest edit applied.
+
+    ``buildings`` may itself be a merged table.  Its rows then keep their
+    ``version``, and only edits of a higher version change them.  A deletion
+    leaves no row behind, so an upsert older than the deletion must not be merged
+    later without it.
+    """
+    stamps = {"version": "int", "changed_at": "timestamp"}
+    known = {c: (F.col(c) if c in buildings.columns else F.lit(None)).cast(t) for c, t in stamps.items()}
+    base = conform_buildings(buildings.withColumns(known), keep=tuple(stamps)).distinct()
     latest = latest_edits(edits)
-    untouched = base.join(latest.select(ID), ID, "left_anti").select(
-        *BUILDING_COLUMNS, F.lit(None).cast("int").alias("version"), F.lit(None).cast("timestamp").alias("changed_at")
-    )
-    upserts = latest.where(F.col("op") == "upsert").select(
-        *[F.col(c).cast(t).alias(c) for c, t in base.dtypes], F.col("version").cast("int"), F.col("changed_at").cast("timestamp")
-    )
+    if "version" in buildings.columns:
+        merged = base.where("version is not null").select(ID, F.col("version").alias("merged_version"))
+        latest = latest.join(merged, ID, "left").where("merged_version is null or version > merged_version").drop("merged_version")
+    untouched = base.join(latest.select(ID), ID, "left_anti").select(*BUILDING_COLUMNS, *stamps)
+    upserts = latest.where(F.col("op") == "upsert").select(*[F.col(c).cast(t).alias(c) for c, t in untouched.dtypes])
     return untouched.unionByName(upserts)
 
 

@@ -46,13 +46,14 @@ def read_buildings(spark: SparkSession, folder: str) -> DataFrame:
     return conform_buildings(df)
 
 
-def conform_buildings(df: DataFrame) -> DataFrame:
+def conform_buildings(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The record columns, absent optional ones as NULL, and the columns named in ``keep``."""
     from pyspark.sql import functions as F
 
     for c in OPTIONAL_BUILDING_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("int"))
-    return df.select(*BUILDING_COLUMNS)
+    return df.select(*BUILDING_COLUMNS, *keep)
 
 
 def read_building_edits(spark: SparkSession, folder: str) -> DataFrame:
