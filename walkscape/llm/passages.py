@@ -266,6 +266,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         rest = "".join([*kept, text[at:]])
         return rest if WORD.search(rest) else None
 
+    cut = cut.asNondeterministic()  # else Spark cuts every text twice, for the filter below and for the result
     joined = docs.join(spans, "doc_id", "left")
     joined = joined.withColumn("cut_spans", F.when(F.col("text").isNotNull(), F.col("cut_spans")))
     whole = F.col("cut_spans").isNull()
