@@ -175,8 +175,7 @@ def test_split_random_exact_and_stable(spark, mid_dir):
 
 
 def test_stratified_quotas():
-    assert stratified_quotas({"a": 10, "b": 7, "c": 3}, 0.25) == {"a": 3, "b": 2, "c": 0} or \
-        sum(stratified_quotas({"a": 10, "b": 7, "c": 3}, 0.25).values()) == 5
+    assert stratified_quotas({"a": 10, "b": 7, "c": 3}, 0.25) == {"a": 2, "b": 2, "c": 1}
     q = stratified_quotas({"0": 5, "1": 5}, 0.25)
     assert q == {"0": 2, "1": 1}
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from walkscape.columns import ID
 from walkscape.functions.trees import Ensemble, shapley_contributions
 from walkscape.operators.stored_models import BOOSTED_FEATURES, _matrix, feature_expr, with_features
+from walkscape.session import cut_lineage
 
 
 def tree_shap(buildings: DataFrame, ens: Ensemble, features: list[str] = BOOSTED_FEATURES) -> DataFrame:
@@ -73,7 +74,9 @@ def shap_summary(contributions: DataFrame) -> DataFrame:
     """Beeswarm data: contribution, feature value scaled to [0, 1] (0.5 if constant), feature rank.
 
     Ranges and ranks are per-feature aggregates (ten rows) joined back by broadcast.
+    The contributions are worked out once and kept for both passes.
     """
+    contributions = cut_lineage(contributions)
     per_feature = contributions.groupBy("feature").agg(
         F.avg(F.abs("contribution")).alias("mean_abs"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )

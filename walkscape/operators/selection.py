@@ -13,9 +13,6 @@ from walkscape.columns import (
 from walkscape.functions.exprs import integer_text, present
 from walkscape.sources.model_meta import ModelMeta
 
-# Above this many ids a lookup list is shipped as a shuffled join side instead of a broadcast.
-BROADCAST_ID_LIMIT = 100_000
-
 
 def filter_zones(buildings: DataFrame, zones: list[str] | None) -> DataFrame:
     """Rows whose zone key equals one of ``zones`` exactly; an empty list keeps nothing.
@@ -57,14 +54,11 @@ def lookup_buildings(buildings: DataFrame, ids: list[str] | DataFrame) -> DataFr
     spark = buildings.sparkSession
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.trim(F.col(ids.columns[0]).cast("string")).alias("_id_text")).distinct()
-        big = True
     else:
         texts = sorted({str(t).strip() for t in ids if t is not None})
         wanted = spark.createDataFrame([(t,) for t in texts], "_id_text string")
-        big = len(texts) > BROADCAST_ID_LIMIT
     keyed = buildings.withColumn("_id_text", F.col(ID).cast("string"))
-    side = wanted if big else F.broadcast(wanted)
-    return keyed.join(side, "_id_text", "left_semi").select(*buildings.columns)
+    return keyed.join(wanted, "_id_text", "left_semi").select(*buildings.columns)
 
 
 def drop_incomplete(buildings: DataFrame, column: str = "distancia_media_servicos") -> DataFrame:
@@ -87,14 +81,11 @@ def sample_capped(buildings: DataFrame, cap: int = 6000, seed: int = 42) -> Data
     """Exactly min(n, cap) rows without replacement, chosen by a seeded row key.
 
     The result depends only on the seed and the rows, not on partitioning.
-    Up to 100,000 rows use Spark's top-k (each task keeps ``cap`` rows);
-    larger caps use an exact distributed threshold on the key.
+    An exact distributed threshold on the key decides, so no task holds the sample.
     """
     from walkscape.operators.splits import take_smallest
 
     keyed = buildings.withColumn("_key", row_key(buildings, seed))
-    if cap <= 100_000:
-        return keyed.orderBy("_key", *buildings.columns).limit(cap).select(*buildings.columns)
     return take_smallest(keyed, "_key", cap).select(*buildings.columns)
 
 
