@@ -40,11 +40,15 @@ def pick_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(SEED_WORDS):
         values = values * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
     values ^= values >> np.uint64(29)
-    width = min(WINDOW, n)
-    windows = np.lib.stride_tricks.sliding_window_view(values, width)
-    at = np.concatenate([windows[i : i + 50_000].argmin(axis=1) + np.arange(i, min(i + 50_000, len(windows)))
-                         for i in range(0, len(windows), 50_000)])
-    at = np.unique(at)
+    # The least upper half wins, the first one among equals: positions fill the lower half.
+    least = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
+    width, span = min(WINDOW, n), 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    at = at[np.diff(at, prepend=-1) != 0]
     return at, values[at].view(np.int64)
 
 
@@ -211,6 +215,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 
     @text_function("array<struct<a0: long, a1: long, b0: long, b1: long, blocks: array<long>>>")
     def link(at, source_at):
+        if len(at) == 1:  # most pairs share one common phrase
+            return [(at[0], at[0], source_at[0], source_at[0], [at[0], source_at[0]] * 2)]
         return [(*blocks[[0, -1], [0, 2]].tolist(), *blocks[[0, -1], [1, 3]].tolist(), blocks.ravel().tolist())
                 for blocks in chain(np.column_stack([at, source_at]))]
 
@@ -230,6 +236,12 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     @text_function("array<struct<start: long, stop: long, source_start: long, source_stop: long, similarity: double>>")
     def compare(from_a, a, from_b, b, blocks):
         a, b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+        if len(blocks) == 4:  # one diagonal: too few equal words on it rule a passage out
+            i, j = blocks[0] - from_a, blocks[1] - from_b
+            i, j = i - min(i, j), j - min(i, j)
+            n = min(len(a) - i, len(b) - j)
+            if n < least or np.count_nonzero(a[i : i + n] == b[j : j + n]) < similarity * least - 1e-6:
+                return []
         blocks = np.array(blocks).reshape(-1, 4) - [from_a, from_b, from_a, from_b]
         if blocks[-1, 2] >= len(a) or blocks[-1, 3] >= len(b):
             return []  # the match belongs to another text with the same doc_id
