@@ -109,3 +109,28 @@ def test_stretches_keep_their_promise(similarity):
     found = passages.alike_stretches(equal, 50, similarity)
     assert any(a <= 105 and b >= 175 for a, b in found)
     assert all(equal[a:b].mean() >= similarity - 1e-9 and b - a >= 50 for a, b in found)
+
+
+def replaced(rng: random.Random, words: list[str], share: float) -> list[str]:
+    """A copy in which so many words, evenly random ones, are others."""
+    out = list(words)
+    for k in rng.sample(range(len(words)), round(share * len(words))):
+        out[k] = f"new{rng.randrange(10**9)}"
+    return out
+
+
+def covered(rows, doc_id: int, start: int, stop: int) -> float:
+    inside = {w for r in rows if r.doc_id == doc_id for w in range(max(r.start, start), min(r.stop, stop))}
+    return len(inside) / (stop - start)
+
+
+def test_short_and_much_edited_passages_are_found(spark):
+    rng, texts, planted = random.Random(11), {}, []
+    for k in range(240):
+        n, share = (50, 60, 80)[k % 3], (0.1, 0.15, 0.2)[k // 3 % 3]
+        passage = prose(5000 + k, n)
+        texts[k] = " ".join(prose(1000 + k, 70) + passage + prose(2000 + k, 70))
+        texts[1000 + k] = " ".join(prose(3000 + k, 70) + replaced(rng, passage, share) + prose(4000 + k, 70))
+        planted.append((1000 + k, 70, 70 + n))
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert sum(covered(rows, *p) >= 0.5 for p in planted) >= 0.98 * len(planted)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +17,15 @@ from walkscape.llm.common import settle, text_function
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 5
-#: Of so many neighbouring seeds the least is kept, so equal runs of SEED_WORDS + WINDOW - 1 words always share one.
-WINDOW = 25
+#: Of so many neighbouring seeds the least is kept; with one, all are.
+WINDOW = 1
+#: Matches on one diagonal with at most so many words between them belong together.
+NEAR = 60
+#: Keys that one task handles at a time, on average.
+BUCKET_KEYS = 1_000_000
+#: Keys keep 48 bits; two that are equal by chance only cost a comparison.
+KEY_SHIFT = np.uint64(16)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cost of each word between two chained matches; a match is worth its words.
 GAP_COST = 0.05
 #: Words looked at on both sides of a chain.
@@ -31,18 +42,20 @@ class _Hashes(dict):
         return value
 
 
-def pick_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of a text's winnowed seeds of SEED_WORDS words."""
-    n = len(hashes) - SEED_WORDS + 1
+def pick_seeds(hashes: np.ndarray, length: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and values of a text's seeds of ``length`` words, the least of every ``window`` neighbours."""
+    n = len(hashes) - length + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     values = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
-        values = values * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+    for k in range(length):
+        values = values * MIX + hashes[k : k + n]
     values ^= values >> np.uint64(29)
+    if window == 1:
+        return np.arange(n), values.view(np.int64)
     # The least upper half wins, the first one among equals: positions fill the lower half.
     least = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
-    width, span = min(WINDOW, n), 1
+    width, span = min(window, n), 1
     while span < width:
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
@@ -52,38 +65,114 @@ def pick_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, values[at].view(np.int64)
 
 
+def text_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and values of all keys by which a text is matched with others: its seeds."""
+    at, seeds = pick_seeds(words.astype(np.uint64))
+    return at.astype("<i4"), seeds.view(np.uint64) >> KEY_SHIFT
+
+
 def read_words(docs: DataFrame) -> DataFrame:
-    """``doc_id``, its words as 16-bit hashes in ``words``, and the seeds with their positions."""
+    """``doc_id`` and its words as 16-bit hashes in ``words``."""
 
     known = _Hashes()
 
-    @text_function("struct<words: binary, seeds: array<long>, at: array<long>>")
+    @text_function("binary")
     def read(text):
         tokens = WORD.findall(text or "")
         hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
-        at, seeds = pick_seeds(hashes)
-        return (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes(), seeds.tolist(), at.tolist()
+        return (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
-    return settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), read("text").alias("read"))
-                  .select("doc_id", "read.*"))
+    return settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), read("text").alias("words")))
 
 
-def shared_seeds(read: DataFrame) -> DataFrame:
-    """Matches of each document with an earlier one, a row per pair of documents.
+def _deal(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Split arrays into buckets by a mixed value: a row per bucket, with its part of each array as bytes.
 
-    A seed links every document that has it to the first one only, the smallest
-    ``doc_id``.  So a passage in very many documents gives one match for each of
-    them, and no document has more matches than seeds.
+    First come the lowest bytes of all numbers, then the next ones: the upper
+    bytes are much alike and take little room in a shuffle.
     """
-    found = read.select("doc_id", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select(
-        "doc_id", F.col("s.seeds").alias("seed"), F.col("s.at").alias("at"))
-    shared = settle(found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-                    .where("source_id < last").drop("last"))
-    marked = settle(found.join(shared, "seed"))
-    first = settle(marked.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at")))
-    return (marked.where("doc_id > source_id").join(first, "seed").groupBy("doc_id", "source_id")
-            .agg(F.collect_list(F.struct("at", "source_at")).alias("hits"))
-            .select("doc_id", "source_id", "hits.at", "hits.source_at"))
+    bucket = ((by * MIX >> np.uint64(33)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    numbers, starts = np.unique(bucket[order], return_index=True)
+    cuts = list(pairwise([*starts.tolist(), len(order)])) if len(order) else []
+    parts = {name: values[order].view(np.uint8).reshape(len(order), values.itemsize) for name, values in columns.items()}
+    return pd.DataFrame({"bucket": numbers.astype(np.int32),
+                         **{name: [v[i:j].T.tobytes() for i, j in cuts] for name, v in parts.items()}})
+
+
+def _gather(rows: pd.DataFrame, **types: str) -> list[np.ndarray]:
+    """The arrays of one bucket, put together again."""
+    def whole(data: bytes, kind: np.dtype) -> np.ndarray:
+        return np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel()
+
+    return [np.concatenate([whole(data, np.dtype(kind)) for data in rows[name]]) for name, kind in types.items()]
+
+
+def match_keys(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Match each document with the first one that has the same key.
+
+    Returns the documents, their sources and the positions in both.  The n-th
+    place of a key in a document meets the n-th one in the source, or its last.
+    """
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]  # most keys occur once
+    order = order[np.lexsort((at[order], docs[order], keys[order]))]
+    keys, docs, at = keys[order], docs[order], at[order]
+    new_key = np.diff(keys, prepend=~keys[:1]) != 0
+    starts = np.flatnonzero(new_key | (np.diff(docs, prepend=~docs[:1]) != 0))
+    ends = np.append(starts[1:], len(keys)) - 1
+    group = np.repeat(np.arange(len(starts)), ends - starts + 1)
+    first = np.maximum.accumulate(np.where(new_key[starts], np.arange(len(starts)), 0))[group]
+    here = np.flatnonzero(group > first)
+    source = first[here]
+    there = np.minimum(starts[source] + here - starts[group[here]], ends[source])
+    return docs[here], docs[there], at[here], at[there]
+
+
+def linked_chains(read: DataFrame) -> DataFrame:
+    """Chains of matches of each document with earlier ones.
+
+    A key links a document to one other at most, so the matches grow with the
+    words, however many documents share a passage.  Keys, then matches, travel as
+    arrays in buckets, whose number grows with the corpus.
+    """
+    spark = read.sparkSession
+    n_words = read.agg(F.sum(F.octet_length("words")) / 2).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(n_words / BUCKET_KEYS))
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["words"].map(len).cumsum() // 2_000_000):
+                found = [text_keys(np.frombuffer(w, "<u2")) for w in part["words"]]
+                at, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+                docs = np.repeat(part["doc_id"].to_numpy("<i8"), [len(x) for x, _ in found])
+                yield _deal(keys, buckets, key=keys, doc=docs, at=at)
+
+    def match(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, source, at, source_at = match_keys(*_gather(rows, key="<u8", doc="<i8", at="<i4"))
+        return _deal(doc.view(np.uint64), buckets, doc=doc, source=source, at=at, source_at=source_at)
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, source, at, source_at = _gather(rows, doc="<i8", source="<i8", at="<i4", source_at="<i4")
+        order = np.lexsort((source, doc))
+        doc, source, hits = doc[order], source[order], np.column_stack([at, source_at])[order].astype(np.int64)
+        cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(source) != 0)) + 1
+        out = []
+        for i, j in pairwise([0, *cuts.tolist(), len(doc)]):
+            if j - i == 1:  # most pairs share one common phrase
+                a, b = hits[i].tolist()
+                out.append((doc[i], source[i], a, a, b, b, [a, b, a, b]))
+                continue
+            for blocks in chain(hits[i:j]):
+                out.append((doc[i], source[i], *blocks[[0, -1], [0, 2]].tolist(), *blocks[[0, -1], [1, 3]].tolist(),
+                            blocks.ravel().tolist()))
+        return pd.DataFrame(out, columns=["doc_id", "source_id", "a0", "a1", "b0", "b1", "blocks"])
+
+    return (read.mapInPandas(spread, "bucket int, key binary, doc binary, at binary")
+            .groupBy("bucket").applyInPandas(match, "bucket int, doc binary, source binary, at binary, source_at binary")
+            .groupBy("bucket").applyInPandas(link, "doc_id long, source_id long, a0 long, a1 long, b0 long, b1 long, "
+                                                   "blocks array<long>"))
 
 
 def chain(hits: np.ndarray) -> list[np.ndarray]:
@@ -97,7 +186,7 @@ def chain(hits: np.ndarray) -> list[np.ndarray]:
     order = np.lexsort((hits[:, 0], hits[:, 0] - hits[:, 1]))
     hits = hits[order]
     diagonal, steps = hits[:, 0] - hits[:, 1], np.diff(hits[:, 0])
-    cuts = np.flatnonzero((np.diff(diagonal) != 0) | (steps > 2 * (WINDOW + SEED_WORDS))) + 1
+    cuts = np.flatnonzero((np.diff(diagonal) != 0) | (steps > NEAR)) + 1
     first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(hits)]]) - 1
     blocks = np.column_stack([hits[first], hits[last]])
     worth = np.minimum(hits[last, 0] - hits[first, 0], SEED_WORDS * (last - first)) + SEED_WORDS
@@ -179,7 +268,8 @@ def alike_stretches(equal: np.ndarray, least: int, similarity: float) -> list[tu
     """Disjoint stretches of at least ``least`` columns of which ``similarity`` or more are equal.
 
     Equal columns count for and others against a stretch, so that the sum is zero
-    at the wanted similarity; the best stretch is taken, then those beside it.
+    at the wanted similarity; the best stretch that is long enough is taken, then
+    those beside it.
     """
     found, parts = [], [(0, len(equal))]
     gains = np.where(equal, max(1 - similarity, 1e-7), -similarity)
@@ -188,13 +278,11 @@ def alike_stretches(equal: np.ndarray, least: int, similarity: float) -> list[tu
         if end - start < least:
             continue
         sums = np.concatenate([[0], np.cumsum(gains[start:end])])
-        lows = np.minimum.accumulate(sums)
-        stop = int((sums - lows).argmax())
-        begin = int(sums[: stop + 1].argmin())
-        if stop - begin < least:
-            if stop > begin:
-                parts += [(start, start + begin), (start + stop, end)]
+        over = sums[least:] - np.minimum.accumulate(sums)[: len(sums) - least]
+        stop = int(over.argmax()) + least
+        if over[stop - least] < -1e-6:
             continue
+        begin = int(sums[: stop - least + 1].argmin())
         found.append((start + begin, start + stop))
         parts += [(start, start + begin), (start + stop, end)]
     return sorted(found)
@@ -207,20 +295,14 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     ``source_id``, ``source_start``, ``source_stop`` and ``similarity``, the share
     of equal words in the alignment.  Words are compared in lower case without
     punctuation.  Of many documents with one passage, all but the first are
-    listed, each with the first.  Whole copies are passages too.  A word added or
-    lost less than WINDOW + SEED_WORDS words from the end of a passage can end it there.  Null, empty and
-    short texts have none; rows without ``doc_id`` are ignored.
+    listed, each with the first.  Whole copies are
+    passages too.  A word added or lost less than SEED_WORDS words from the end of
+    a passage can end it there.  Null, empty and short texts have none; rows
+    without ``doc_id`` are ignored.
     """
     read = read_words(docs)
 
-    @text_function("array<struct<a0: long, a1: long, b0: long, b1: long, blocks: array<long>>>")
-    def link(at, source_at):
-        if len(at) == 1:  # most pairs share one common phrase
-            return [(at[0], at[0], source_at[0], source_at[0], [at[0], source_at[0]] * 2)]
-        return [(*blocks[[0, -1], [0, 2]].tolist(), *blocks[[0, -1], [1, 3]].tolist(), blocks.ravel().tolist())
-                for blocks in chain(np.column_stack([at, source_at]))]
-
-    chains = settle(shared_seeds(read).select("doc_id", "source_id", F.inline(link("at", "source_at"))))
+    chains = settle(linked_chains(read))
 
     def window(first: str, last: str):
         begin = F.greatest(F.col(first) - MARGIN, F.lit(0))
