@@ -134,3 +134,12 @@ def test_short_and_much_edited_passages_are_found(spark):
         planted.append((1000 + k, 70, 70 + n))
     rows = passages.repeated_passages(table(spark, texts)).collect()
     assert sum(covered(rows, *p) >= 0.5 for p in planted) >= 0.98 * len(planted)
+
+
+def test_passages_whose_parts_came_first_elsewhere(spark):
+    whole = prose(21, 60)
+    rest = lambda k: prose(300 + k, 80)
+    texts = {1: rest(1) + whole[:30], 2: whole[30:] + rest(2), 3: rest(3) + whole + rest(4), 4: rest(5) + whole[:30],
+             5: whole[30:] + rest(6), 6: rest(7) + whole + rest(8)}
+    rows = passages.repeated_passages(table(spark, {k: " ".join(v) for k, v in texts.items()})).collect()
+    assert {(r.doc_id, r.source_id) for r in rows} == {(6, 3)} and covered(rows, 6, 80, 140) == 1

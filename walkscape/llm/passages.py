@@ -19,6 +19,8 @@ WORD = re.compile(r"\w+")
 SEED_WORDS = 5
 #: Of so many neighbouring seeds the least is kept; with one, all are.
 WINDOW = 1
+#: Two seeds so many words apart make a pair, which far fewer documents share than each of its seeds.
+APART = 15
 #: Matches on one diagonal with at most so many words between them belong together.
 NEAR = 60
 #: Keys that one task handles at a time, on average.
@@ -65,10 +67,20 @@ def pick_seeds(hashes: np.ndarray, length: int = SEED_WORDS, window: int = WINDO
     return at, values[at].view(np.int64)
 
 
-def text_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of all keys by which a text is matched with others: its seeds."""
-    at, seeds = pick_seeds(words.astype(np.uint64))
-    return at.astype("<i4"), seeds.view(np.uint64) >> KEY_SHIFT
+def text_keys(words: np.ndarray, least: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and values of all keys by which a text is matched with others.
+
+    These are its seeds, pairs of seeds, and long runs.  The first document with a
+    seed may hold little else of a passage; the first one with a run holds enough
+    equal words for a passage.  Every ``least`` equal words have a run in common.
+    """
+    words = words.astype(np.uint64)
+    at, seeds = pick_seeds(words)
+    pairs = (seeds[:-APART].view(np.uint64) * MIX + seeds[APART:].view(np.uint64)) * MIX
+    length = ceil(similarity * least - 1e-6)
+    run_at, runs = pick_seeds(words, length, least - length + 1)
+    keys = np.concatenate([seeds.view(np.uint64), pairs, runs.view(np.uint64)])
+    return np.concatenate([at, at[: len(pairs)], run_at]).astype("<i4"), keys >> KEY_SHIFT
 
 
 def read_words(docs: DataFrame) -> DataFrame:
@@ -109,7 +121,7 @@ def _gather(rows: pd.DataFrame, **types: str) -> list[np.ndarray]:
 
 
 def match_keys(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Match each document with the first one that has the same key.
+    """Match each document with the first and with the nearest earlier one that has the same key.
 
     Returns the documents, their sources and the positions in both.  The n-th
     place of a key in a document meets the n-th one in the source, or its last.
@@ -124,27 +136,29 @@ def match_keys(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.n
     ends = np.append(starts[1:], len(keys)) - 1
     group = np.repeat(np.arange(len(starts)), ends - starts + 1)
     first = np.maximum.accumulate(np.where(new_key[starts], np.arange(len(starts)), 0))[group]
-    here = np.flatnonzero(group > first)
-    source = first[here]
-    there = np.minimum(starts[source] + here - starts[group[here]], ends[source])
-    return docs[here], docs[there], at[here], at[there]
+    found = []
+    for source, wanted in ((first, group > first), (group - 1, group - 1 > first)):
+        here, source = np.flatnonzero(wanted), source[wanted]
+        there = np.minimum(starts[source] + here - starts[group[here]], ends[source])
+        found.append((docs[here], docs[there], at[here], at[there]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def linked_chains(read: DataFrame) -> DataFrame:
+def linked_chains(read: DataFrame, least: int, similarity: float) -> DataFrame:
     """Chains of matches of each document with earlier ones.
 
-    A key links a document to one other at most, so the matches grow with the
+    A key links a document to two others at most, so the matches grow with the
     words, however many documents share a passage.  Keys, then matches, travel as
     arrays in buckets, whose number grows with the corpus.
     """
     spark = read.sparkSession
     n_words = read.agg(F.sum(F.octet_length("words")) / 2).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(n_words / BUCKET_KEYS))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(2.2 * n_words / BUCKET_KEYS))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["words"].map(len).cumsum() // 2_000_000):
-                found = [text_keys(np.frombuffer(w, "<u2")) for w in part["words"]]
+                found = [text_keys(np.frombuffer(w, "<u2"), least, similarity) for w in part["words"]]
                 at, keys = (np.concatenate(x) for x in zip(*found, strict=True))
                 docs = np.repeat(part["doc_id"].to_numpy("<i8"), [len(x) for x, _ in found])
                 yield _deal(keys, buckets, key=keys, doc=docs, at=at)
@@ -295,14 +309,14 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     ``source_id``, ``source_start``, ``source_stop`` and ``similarity``, the share
     of equal words in the alignment.  Words are compared in lower case without
     punctuation.  Of many documents with one passage, all but the first are
-    listed, each with the first.  Whole copies are
+    listed, each with the first and often with a later one too.  Whole copies are
     passages too.  A word added or lost less than SEED_WORDS words from the end of
     a passage can end it there.  Null, empty and short texts have none; rows
     without ``doc_id`` are ignored.
     """
     read = read_words(docs)
 
-    chains = settle(linked_chains(read))
+    chains = settle(linked_chains(read, least, similarity))
 
     def window(first: str, last: str):
         begin = F.greatest(F.col(first) - MARGIN, F.lit(0))
