@@ -52,6 +52,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(table.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
 
 
+def test_archives_keep_every_payload_of_an_id(spark, tmp_path):
+    pages = [(1, "u", "a" * 2000), (1, "u", "b" * 2000), (2, "u", "a" * 2000), (3, "u", "c" * 2000), (1, "u", "c" * 2000)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))
+    rows = warc.read_archives(index, str(tmp_path)).collect()
+    named = {hashlib.sha1(h.encode()).hexdigest(): h[0] for _, _, h in pages}
+    assert sorted((r.page_id, named[r.payload_digest], r.record_type, r.refers_to or 0) for r in rows) == [
+        (1, "a", "revisit", 2), (1, "b", "response", 0), (1, "c", "revisit", 3), (2, "a", "response", 0), (3, "c", "response", 0)]
+
+
 def test_automaton_agrees_with_one_glob_at_a_time():
     rng = random.Random(0)
     globs = ["".join(rng.choices("ab*?", k=rng.randint(0, 9))) for _ in range(80)]

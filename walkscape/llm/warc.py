@@ -130,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000) -> Da
                    .where((F.col("octets") >= shared_from) & F.col("page_id").isNotNull()))
     kept = marks.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     revisits = settle(marks.join(kept.where("n > 1"), "digest").where("page_id <> refers_to")
-                      .select("page_id", "refers_to").distinct())
+                      .select("page_id", "digest", "refers_to").distinct())
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundle, name, rows = None, "", []
@@ -153,7 +153,9 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000) -> Da
 
     system, root = _file_system(folder)
     system.create_dir(root, recursive=True)
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    # An id may stand for several payloads, of which only some are stored elsewhere.
+    rows = (pages.select("page_id", "url", "html", F.sha1(body).alias("digest"))
+            .join(revisits, ["page_id", "digest"], "left").drop("digest"))
     return settle(rows.mapInPandas(store, "page_id long, file string, frame int, position long, size long"))
 
 
