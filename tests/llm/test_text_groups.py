@@ -93,6 +93,21 @@ def test_leaks_tolerate_replaced_words(spark):
     assert rows == {(1, 10): (50, 38), (3, 11): (0, 25)}
 
 
+def test_short_items_leak_too(spark):
+    rng, items, texts = random.Random(8), {}, {}
+    for n in range(1, 20):
+        for k in range(6):
+            key = 100 * n + k
+            items[key] = prose(key, n) if n > 3 else [f"only{key}x{i}" for i in range(n)]
+            leaked = list(items[key])
+            for at in rng.sample(range(n), n // 5):
+                leaked[at] = "other"
+            texts[key] = " ".join(prose(9000 + key, 30) + leaked + prose(19000 + key, 30))
+    rows = leaks.find_leaks(table(spark, texts), spark.createDataFrame(
+        [(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in rows} == {(k, k, 30) for k in items}
+
+
 def test_leak_search_runs_no_python(spark):
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     plan = leaks.find_leaks(table(spark, {1: "a"}), items)._jdf.queryExecution().executedPlan().toString()

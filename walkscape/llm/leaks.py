@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from walkscape.llm.common import settle
 
-#: Positions that a seed compares; the gaps may hold any word.
-MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 8, 9))
+#: Positions that a seed compares; the gaps may hold any word.  With a fifth of the words replaced, wherever they
+#: are, items of 10 to 20 words still have a seed.
+MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 8, 9), (0, 2, 3, 4, 5), (0, 1, 2, 5, 7))
+#: Items of fewer words are compared with runs of their own length.
+SHORT = 10
 #: Seeds of test items that may be sent to every task: some 40 MB.
 BROADCAST_SEEDS = 1_000_000
 
@@ -18,17 +21,27 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(hashes: Column) -> Column:
-    """Structs of a position and the hash of the words that a mask selects from there.
+def _short_masks(length: int) -> list[tuple[int, ...]]:
+    """Positions for runs of ``length`` words: all of them, or two thirds in three ways if one word may differ."""
+    if length < 5:
+        return [tuple(range(length))]
+    return [tuple(i for i in range(length) if i % 3 != left_out) for left_out in range(3)]
 
-    A text shorter than a mask is one seed of all its words.
+
+def _seeds(hashes: Column, short: list[int], whole: bool) -> Column:
+    """The hashes of the words that each mask selects, from every position on; a list per mask.
+
+    ``short`` has the lengths of short items.  Their masks are laid on every run of
+    such a length or, with ``whole``, only on texts that have exactly that length.
     """
-    def of(k: int, mask: tuple[int, ...]) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - F.lit(mask[-1] + 1))
-        return F.when(F.size(hashes) > mask[-1], F.transform(starts, lambda i: F.xxhash64(
-            F.lit(k), *[F.get(hashes, i + p) for p in mask])))
+    def of(k: int, mask: tuple[int, ...], length: int, fits: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - F.lit(length))
+        return F.when(fits, F.transform(starts, lambda i: F.xxhash64(F.lit(k), *[F.get(hashes, i + p) for p in mask])))
 
-    return F.array(*[of(k, m) for k, m in enumerate(MASKS)])
+    size = F.size(hashes)
+    return F.array(*[of(k, m, m[-1] + 1, size > m[-1]) for k, m in enumerate(MASKS)],
+                   *[of(100 * n + k, m, n, size == n if whole else size >= n)
+                     for n in short for k, m in enumerate(_short_masks(n))])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, window: int = 20) -> DataFrame:
@@ -43,16 +56,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, windo
 
     Returns ``doc_id``, ``item_id``, ``start`` (the item's first word in the
     document, negative if it begins before it), ``n_words`` of the item and
-    ``n_equal``, a row for each place.  Null and empty texts, and items shorter
-    than a seed, match nothing.  Rows without an id are ignored.
+    ``n_equal``, a row for each place.  Null and empty texts match
+    nothing.  Rows without an id are ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     tests = settle(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("item_words"))
                    .distinct())
     hashed = lambda tokens: F.transform(tokens, lambda w: F.xxhash64(w))
 
+    lengths = tests.select(F.size("item_words").alias("n")).where(F.col("n").between(1, SHORT - 1)).distinct()
+    short = sorted(r["n"] for r in lengths.collect())
+
     def spread(df: DataFrame, tokens: Column, key: str, at: str) -> DataFrame:
-        seeds = df.select(key, hashed(tokens).alias("h")).select(key, F.explode(_seeds(F.col("h"))).alias("seeds"))
+        seeds = df.select(key, hashed(tokens).alias("h")).select(
+            key, F.explode(_seeds(F.col("h"), short, key == "item_id")).alias("seeds"))
         return seeds.select(key, F.posexplode("seeds").alias(at, "seed"))
 
     sought = settle(spread(tests, F.col("item_words"), "item_id", "item_at").distinct())
