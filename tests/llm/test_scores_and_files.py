@@ -92,6 +92,18 @@ def test_page_text_leaves_furniture_out(spark):
     assert rows == {**want, 8: "", 9: "", 10: "plain < text"}
 
 
+@pytest.mark.parametrize("n_pages", [4, 8])
+def test_page_text_keeps_the_whole_article(spark, n_pages):
+    page = lambda n: (f"<html><body><nav>menu</nav><article><h1>Cake {n}</h1><p>lead {n}</p><div class='entry-content'>"
+                      f"<h2>Ingredients</h2><p>{f'flour{n} ' * 60}</p><h2>Method</h2><p>{f'stir{n} ' * 60}</p></div>"
+                      f"<div class='share'>share this</div></article><footer>end</footer></body></html>")
+    pages = spark.createDataFrame([(n, "http://h/", page(n)) for n in range(n_pages)], "page_id long, url string, html string")
+    for r in wrappers.extract_text(pages).collect():
+        n = r.page_id
+        assert r.text.split("\n\n") == [f"Cake {n}", f"lead {n}", "Ingredients", " ".join([f"flour{n}"] * 60), "Method",
+                                        " ".join([f"stir{n}"] * 60)]
+
+
 def test_language_model_scores(spark):
     rng = random.Random(2)
     tongues = [[f"{t}{k}" for k in range(40)] for t in "xyz"]

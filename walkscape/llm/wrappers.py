@@ -230,8 +230,10 @@ def align(a: list, b: list) -> list:
 def decide(wrapper: str) -> tuple[list, int, frozenset[int]]:
     """The slots of a host, the slot of its articles, and slots whose text is the template's.
 
-    The articles' slot is the innermost one named as an article that holds most
-    of the named text, or else the whole page.
+    The articles' slot is the outermost article element, or else the outermost one
+    named as content, that holds most of the named text, or else the whole page.
+    Only without such a slot does text that never varies count as the template's:
+    articles have subheadings in common.
     """
     root = json.loads(wrapper)
     named, path = [], [root]
@@ -243,11 +245,12 @@ def decide(wrapper: str) -> tuple[list, int, frozenset[int]]:
     most = max((s[CHARS] for s in named), default=0)
     region = root
     if most >= 0.3 * root[CHARS]:
-        region = min((s for s in named if s[CHARS] >= 0.8 * most), key=lambda s: s[CHARS])
-    fixed, path = set(), list(region[INNER])
-    while path and region[FIXED] is None:
+        region = max((s for s in named if s[CHARS] >= 0.8 * most),
+                     key=lambda s: (s[LABEL] in ("article", "article+"), s[CHARS]))
+    fixed, path = set(), list(root[INNER]) if region is root and root[FIXED] is None else []
+    while path:
         slot = path.pop()
-        if slot[FIXED] is not None and slot[PAGES] >= 5 and slot[CHARS] < 0.2 * region[CHARS]:
+        if slot[FIXED] is not None and slot[PAGES] >= 5 and slot[CHARS] < 0.2 * root[CHARS]:
             fixed.add(id(slot))
         path += slot[INNER]
     return root, id(region), frozenset(fixed)
@@ -321,8 +324,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and readers' comments, and text that a host repeats on each
-    of its pages.  Character references are decoded, white space within a block
+    scripts, styles and readers' comments, and, on hosts whose pages name no
+    article, text that is the same on each of them.  Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line.  A null or empty
     page gives an empty text; pages without a URL share one wrapper.
     """
