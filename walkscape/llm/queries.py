@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkscape.llm import class_model, leaks, packing, passages, retrieval, simhash, toxicity, url_rules, warc, wrappers
+from walkscape.llm import class_model, leaks, packing, passages, retrieval, simhash, token_alignment, toxicity, url_rules, warc, wrappers
 from walkscape.session import checkpoint_root
 
 #: Documents with at least this probability count as toxic.
@@ -91,3 +92,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     asked = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return retrieval.search(docs, asked)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return token_alignment.link_statistics(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
