@@ -18,13 +18,13 @@ TEXTS = ["The quick brown fox", "", None, " leading  and   trailing ", "naïve c
 
 
 def by_bytes(texts):
-    a_vocabulary, b_vocabulary = token_alignment.vocabularies(FOLDER)
+    a_vocabulary, b_vocabulary = token_alignment.tokens(FOLDER).kinds
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
     found, seen = [], Counter()
     for text in texts:
         a = plain.encode(" " + (text or ""), add_special_tokens=False).ids
-        b = b_vocabulary.encode([text or ""])[0]
+        b = b_vocabulary.model.encode(text or "")
         owners = [[i for i, token in enumerate(ids) for _ in kind.spelled[token]] for ids, kind in ((a, a_vocabulary), (b, b_vocabulary))]
         spelled = [b"".join(kind.spelled[i] for i in ids) for ids, kind in ((a, a_vocabulary), (b, b_vocabulary))]
         if not text or spelled[0] != spelled[1] or spelled[0] != (" " + text).encode():
@@ -61,16 +61,16 @@ def test_equals_a_walk_over_bytes(spark):
 
 
 def test_small_blocks_change_nothing():
-    a, b = token_alignment.tokenized(TEXTS, FOLDER)
+    a, b = token_alignment.tokens(FOLDER).of(TEXTS)
     links = token_alignment.merge(a, b)
-    alone = [token_alignment.merge(*token_alignment.tokenized([t], FOLDER)) for t in TEXTS]
+    alone = [token_alignment.merge(*token_alignment.tokens(FOLDER).of([t])) for t in TEXTS]
     assert len(links[0]) == sum(len(x[0]) for x in alone)
     assert links[2].tolist() == [c for x in alone for c in x[2].tolist()]
 
 
 def test_groups_spell_the_same_bytes(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    kinds = token_alignment.vocabularies(FOLDER)
+    kinds = token_alignment.tokens(FOLDER).kinds
     for row in token_alignment.align(docs, FOLDER).collect():
         at = [0, 0]
         assert len(row.groups_a) == len(row.groups_b)

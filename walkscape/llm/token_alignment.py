@@ -16,9 +16,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,16 @@ BYTE_BPE, PIECE_BPE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Unicode white space, as the pattern above takes it.
+SPACES = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the white space before it.  No token of either vocabulary reaches from a word into what follows.
+CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: Distinct chunks that a worker process remembers with their tokens between blocks.
+MEMORY = 400_000
+
+
 class ByteTokens:
-    """Byte-level tokens of a rank file; a text is read with a space before it."""
+    """Byte-level tokens of a rank file."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -47,12 +57,13 @@ class ByteTokens:
         for token, rank in ranks.items():
             self.spelled[rank] = token
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+    def encode(self, text: str) -> list[int]:
+        """Tokens of a space and ``text``."""
+        return self.encoding.encode_ordinary(" " + text)
 
 
 class PieceTokens:
-    """Pieces of a SentencePiece model, which puts a space before the text itself."""
+    """Pieces of a SentencePiece model, which itself puts a space before what it reads."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -62,13 +73,9 @@ class PieceTokens:
         self.spelled = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
                         else self.model.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
-
-
-@lru_cache(2)
-def vocabularies(folder: str) -> tuple[ByteTokens, PieceTokens]:
-    return ByteTokens(os.path.join(folder, BYTE_BPE)), PieceTokens(os.path.join(folder, PIECE_BPE))
+    def encode(self, text: str) -> list[int]:
+        """Tokens of a space and ``text``."""
+        return self.model.encode(text)
 
 
 @dataclass
@@ -82,24 +89,82 @@ class Side:
     ends: np.ndarray
 
 
-def tokenized(texts: list[str | None], folder: str) -> tuple[Side, Side]:
-    """Tokens of every text; none where a vocabulary can't spell the text after a space."""
-    kinds = vocabularies(folder)
-    lists, none = ([], []), np.zeros(0, np.int32)
-    for first in range(0, len(texts), 256):
-        part = [text or "" for text in texts[first : first + 256]]
-        both = [kind.encode(part) for kind in kinds]
-        for text, *ids in zip(part, *both, strict=True):
-            whole = b" " + text.encode("utf-8")
-            fits = text and all(b"".join(map(kind.spelled.__getitem__, i)) == whole for kind, i in zip(kinds, ids, strict=True))
-            for out, i in zip(lists, ids, strict=True):
-                out.append(np.array(i, np.int32) if fits else none)
-    sides = []
-    for kind, found in zip(kinds, lists, strict=True):
-        ids = np.concatenate([none, *found])
-        sizes = np.fromiter(map(len, kind.spelled), np.int64)
-        sides.append(Side(ids, np.concatenate([[0], np.cumsum([len(i) for i in found], dtype=np.int64)]), np.cumsum(sizes[ids])))
-    return sides[0], sides[1]
+class Numbers(dict):
+    """Numbers for chunks, in the order in which they are first met."""
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = number = len(self)
+        return number
+
+
+class Tokens:
+    """Tokenizes texts under both vocabularies, each distinct chunk once."""
+
+    def __init__(self, folder: str):
+        self.kinds = ByteTokens(os.path.join(folder, BYTE_BPE)), PieceTokens(os.path.join(folder, PIECE_BPE))
+        self.sizes = [np.fromiter(map(len, kind.spelled), np.int64) for kind in self.kinds]
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.spelled = Numbers(), np.zeros(0, bool)
+        self.ids = [np.zeros(0, np.int32)] * 2
+        self.starts, self.counts = [[np.zeros(0, np.int64)] * 2 for _ in range(2)]
+
+    def _learn(self, first: int) -> None:
+        """Tokenize all chunks from the given number on."""
+        chunks = list(islice(self.numbers, first, None))
+        # White space at the end of a text must not meet the next chunk.
+        alone = [i for i, chunk in enumerate(chunks) if chunk.isspace()]
+        rest = [i for i, chunk in enumerate(chunks) if not chunk.isspace()]
+        groups = [[i] for i in alone] + [rest[i : i + 4096] for i in range(0, len(rest), 4096)]
+        spelled, found = np.zeros(len(chunks), bool), ([], [])
+        starts, counts = (np.zeros((2, len(chunks)), np.int64) for _ in range(2))
+        ends = [len(ids) for ids in self.ids]
+        while groups:
+            group = groups.pop()
+            parts = [b" a", *(chunks[i].encode("utf-8") for i in group)]
+            whole, bounds = b"".join(parts), np.cumsum(list(map(len, parts)))
+            both = [kind.encode(whole[1:].decode("utf-8")) for kind in self.kinds]
+            cuts = [np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, both, strict=True)]
+            if not all(b"".join(map(kind.spelled.__getitem__, ids)) == whole and np.isin(bounds, cut).all()
+                       for kind, ids, cut in zip(self.kinds, both, cuts, strict=True)):
+                if len(group) > 1:  # look for the chunks that can't be spelled
+                    groups += [group[: len(group) // 2], group[len(group) // 2 :]]
+                continue
+            spelled[group] = True
+            for side, (ids, cut) in enumerate(zip(both, cuts, strict=True)):
+                at = np.searchsorted(cut, bounds) + 1
+                starts[side, group], counts[side, group] = ends[side] + at[:-1], np.diff(at)
+                found[side].append(np.array(ids, np.int32))
+                ends[side] += len(ids)
+        self.spelled = np.concatenate([self.spelled, spelled])
+        for side in range(2):
+            self.ids[side] = np.concatenate([self.ids[side], *found[side]])
+            self.starts[side] = np.concatenate([self.starts[side], starts[side]])
+            self.counts[side] = np.concatenate([self.counts[side], counts[side]])
+
+    def of(self, texts: list[str | None]) -> tuple[Side, Side]:
+        """Tokens of a space and each text; none for texts that are empty or that a vocabulary can't spell."""
+        if len(self.numbers) > MEMORY:
+            self.forget()
+        known = len(self.numbers)
+        chunked = [np.array([*map(self.numbers.__getitem__, CHUNK.findall(" " + text))] if text else [], np.int32) for text in texts]
+        self._learn(known)
+        chunked = [chunks if self.spelled[chunks].all() else chunks[:0] for chunks in chunked]
+        text_ends, chunks = np.cumsum([0, *map(len, chunked)]), np.concatenate([np.zeros(0, np.int32), *chunked])
+        sides = []
+        for ids, starts, counts, sizes in zip(self.ids, self.starts, self.counts, self.sizes, strict=True):
+            many = counts[chunks]
+            ends = np.concatenate([[0], np.cumsum(many)])
+            found = ids[np.arange(ends[-1]) + np.repeat(starts[chunks] - ends[:-1], many)]
+            sides.append(Side(found, ends[text_ends], np.cumsum(sizes[found])))
+        return sides[0], sides[1]
+
+
+@lru_cache(2)
+def tokens(folder: str) -> Tokens:
+    """The two vocabularies in ``folder``, loaded once in each worker process."""
+    return Tokens(folder)
 
 
 def merge(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,8 +192,8 @@ def merge(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @lru_cache(1)
 def _digits(count: int) -> np.ndarray:
-    """Each number below ``count`` as decimal digits, filled up with zero bytes."""
-    return np.array([str(i).encode() for i in range(count)]).view(np.uint8).reshape(count, -1)
+    """Each number below ``count`` in decimal digits, as the first bytes of a machine word."""
+    return np.array([str(i).encode() for i in range(count)], "S8").view(np.uint64)
 
 
 def group_texts(a: Side, b: Side, last_a: np.ndarray, last_b: np.ndarray) -> list[bytes]:
@@ -137,16 +202,17 @@ def group_texts(a: Side, b: Side, last_a: np.ndarray, last_b: np.ndarray) -> lis
     ``last_a`` and ``last_b`` are the places of each group's last tokens.
     """
     digits = _digits(1 + max(a.ids.max(initial=0), b.ids.max(initial=0), 99_999))
-    out = np.zeros((len(a.ids) + len(b.ids), digits.shape[1] + 1), np.uint8)
-    group_a = np.searchsorted(last_a, np.arange(len(a.ids)))
-    group_b = np.searchsorted(last_b, np.arange(len(b.ids)))
-    place_a = np.arange(len(a.ids)) + np.concatenate([[0], last_b + 1])[group_a]
-    place_b = np.arange(len(b.ids)) + (last_a + 1)[group_b]
-    for ids, place, last, sign in ((a.ids, place_a, last_a, b"|"), (b.ids, place_b, last_b, b";")):
-        out[place, :-1], out[place, -1] = digits[ids], ord(",")
-        out[place[last], -1] = ord(sign)
+    signs = {sign: np.frombuffer(b"\0" * 7 + sign, np.uint64)[0] for sign in (b",", b"|", b";")}
+    out = np.empty(len(a.ids) + len(b.ids), np.uint64)
+    # A token stands after all tokens of the other side that belong to groups before it, or to its own for side b.
+    before_a = np.repeat(np.concatenate([[0], last_b[:-1] + 1]), np.diff(last_a, prepend=-1)) if len(last_a) else last_a
+    before_b = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+    for ids, before, last, sign in ((a.ids, before_a, last_a, b"|"), (b.ids, before_b, last_b, b";")):
+        words = digits[ids] | signs[b","]
+        words[last] = digits[ids[last]] | signs[sign]
+        out[np.arange(len(ids)) + before] = words
     starts = a.starts + b.starts
-    return [out[i:j].tobytes().replace(b"\0", b"")[:-1] for i, j in zip(starts[:-1], starts[1:], strict=True)]
+    return [out[i:j].tobytes().translate(None, b"\0")[:-1] for i, j in zip(starts[:-1], starts[1:], strict=True)]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -173,7 +239,7 @@ def align(docs: DataFrame, folder: str) -> DataFrame:
 
     def run(batches):
         for part in _parts(batches):
-            a, b = tokenized(part["text"].tolist(), folder)
+            a, b = tokens(folder).of(part["text"].tolist())
             link_a, link_b, cut = merge(a, b)
             ends = [link_a[cut] + 1, link_b[cut] + 1]
             rows = []
@@ -209,12 +275,16 @@ def link_statistics(docs: DataFrame, folder: str) -> DataFrame:
 
     def count(batches):
         for part in _parts(batches):
-            a, b = tokenized(part["text"].tolist(), folder)
+            a, b = tokens(folder).of(part["text"].tolist())
             link_a, link_b, cut = merge(a, b)
             text = np.searchsorted(a.starts, link_a, side="right") - 1
-            pairs, place = np.unique(a.ids[link_a].astype(np.int64) * width + b.ids[link_b], return_inverse=True)
-            linked, times = np.unique(text * len(pairs) + place, return_counts=True)
-            text_of, place = np.divmod(linked, max(1, len(pairs)))
+            ids_b = int(b.ids.max(initial=0)) + 1
+            every = (int(a.ids.max(initial=0)) + 1) * ids_b
+            linked, times = np.unique(text * every + a.ids[link_a].astype(np.int64) * ids_b + b.ids[link_b], return_counts=True)
+            text_of, linked = np.divmod(linked, every)
+            pairs = np.unique(linked)
+            place = np.searchsorted(pairs, linked)
+            pairs = pairs // ids_b * width + pairs % ids_b
             last_a, last_b = link_a[cut], link_b[cut]
             digests = [hashlib.sha256(g).hexdigest() if g else "" for g in group_texts(a, b, last_a, last_b)]
 
