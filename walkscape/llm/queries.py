@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkscape.llm import class_model, leaks, packing, passages, retrieval, simhash, token_alignment, toxicity, url_rules, warc, wrappers
+from walkscape.llm import class_model, leaks, packing, passages, repeats, retrieval, simhash, token_alignment, toxicity, url_rules, warc
+from walkscape.llm import wrappers
 from walkscape.session import checkpoint_root
 
 #: Documents with at least this probability count as toxic.
@@ -97,3 +98,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document."""
     return token_alignment.link_statistics(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    docs = repeats.repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+    left = docs.select("doc_id", repeats.cut_spans("text", "spans").alias("left")).select("doc_id", "left.*")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
