@@ -75,17 +75,28 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
     """
     names = ["key", "print", "text_id", "start", "n", "copies"]
 
+    def parts(text_id, copies, whole):
+        for first in range(0, len(whole) - length + 1, PART):
+            part = whole[first : first + PART + length - 1]
+            keys, starts, ends = cut_by_key(np.frombuffer(part, np.uint8), length, 3 * length // 10)
+            prints = [xxhash.xxh3_64_intdigest(part[i : j + length - 1]) for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]
+            same = np.full((2, len(keys)), [[text_id], [copies]])
+            yield keys.view(np.int64), np.array(prints, np.uint64).view(np.int64), same[0], starts + first, ends - starts, same[1]
+
     def cut(batches):
         for batch in batches:
-            for text_id, group in batch.groupby("text_id"):
-                found, whole = [], group["text"].iloc[0].encode("utf-8")
-                for first in range(0, len(whole) - length + 1, PART):
-                    part = whole[first : first + PART + length - 1]
-                    keys, starts, ends = cut_by_key(np.frombuffer(part, np.uint8), length, 3 * length // 10)
-                    prints = [xxhash.xxh3_64_intdigest(part[i : j + length - 1]) for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]
-                    found.append((keys.view(np.int64), np.array(prints, np.uint64).view(np.int64), starts + first, ends - starts))
-                key, mark, start, n = map(np.concatenate, zip(*found, strict=True))
-                yield pd.DataFrame(dict(zip(names, (key, mark, text_id, start, n, len(group)), strict=True)))
+            copies = batch["text_id"].value_counts().to_dict()
+            once = batch.drop_duplicates("text_id")
+            found, size = [], 0
+            for text_id, text in zip(once["text_id"].tolist(), once["text"], strict=True):
+                for part in parts(text_id, copies[text_id], text.encode("utf-8")):
+                    found.append(part)
+                    size += len(part[0])
+                if size > PART:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                    found, size = [], 0
+            if found:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     long_enough = texts.where(F.octet_length("text") >= length)
     return long_enough.mapInPandas(cut, "key long, print long, text_id long, start int, n int, copies int")
