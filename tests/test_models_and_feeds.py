@@ -156,26 +156,3 @@ def test_footprint_cases():
 
     assert [area(p[0]) for p in polys] == [1.0, 1.0]
     assert clean("polygon ((0 0, 1e0 0, 1 1, 0 1, 0 0))")[0] == "ok"
-
-
-def test_permutations_are_bijections_and_numerators_match(spark):
-    from walkscape.operators.permutation import permutation_numerators, permuted_arrays
-
-    rng = np.random.default_rng(2)
-    n = 300
-    xy = rng.uniform(0, 1000, size=(n, 2))
-    vals = rng.normal(size=n)
-    z = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "id long, z0 double")
-    pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(xy)], "id long, x double, y double")
-    d2 = ((xy[:, None] - xy[None]) ** 2).sum(axis=2)
-    np.fill_diagonal(d2, np.inf)
-    nbr = np.argsort(d2, axis=1)[:, :5]
-    edges = spark.createDataFrame([(i, int(j), 1.0, 0.2) for i in range(n) for j in nbr[i]],
-                                  "src long, dst long, distance double, weight double")
-    arrays = {r.id: np.array(r.vals) for r in permuted_arrays(z, ["z0"], 7, 42).collect()}
-    perm = np.stack([arrays[i] for i in range(n)])
-    for p in range(7):
-        assert np.allclose(np.sort(perm[:, p]), np.sort(vals))
-    got = permutation_numerators(z, pts, edges, ["z0"], 7, 42)
-    want = [sum(0.2 * perm[i, p] * perm[j, p] for i in range(n) for j in nbr[i]) for p in range(7)]
-    assert np.allclose(got[0], want)

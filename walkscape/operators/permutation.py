@@ -1,168 +1,79 @@
-"""Permutation test of global Moran's I on a neighbour graph.
-
-Each permutation reassigns the values to the points uniformly at random
-(seeded).  The work is 199 × (edges) products, so it is organised to move
-values, not edges:
-
-1. **Bijections without one big sort.**  Points get a fixed rank from a
-   seeded hash; for every permutation each point's value gets a rank from a
-   second seeded hash.  Ranks are exact and distributed: keys fall in
-   hash buckets, buckets are counted, each bucket's offset is a cumulative
-   count over the small (permutation, bucket) table, and rows are numbered
-   inside their bucket.  The value with rank r goes to the point with fixed
-   rank r.
-2. **Arrays per point.**  A point's permuted values for all permutations are
-   packed into one array (a group of exactly 199 rows per point).
-3. **Spatial tiles with halos.**  Points are range-partitioned on a coarse
-   grid key into tiles of roughly equal size (range partitioning splits a
-   crowded cell across tiles).  kNN edges are short, so most neighbours lie
-   in the same tile; the few that do not are copied into the tile as halo
-   points.  Each tile computes Σ w · z_src · z_dst for all permutations at
-   once with NumPy (``cogroup().applyInPandas``) and emits one partial sum
-   per variable and permutation.
-
-The statistic's denominator and S0 do not change under permutation and are
-computed once.
-"""
+"""Permutation test of global Moran's I on a stored neighbour graph."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from walkscape.session import cut_lineage
 
-BUCKET_ROWS = 50_000
-EDGE_CHUNK = 4096
-
-
-def exact_ranks(df: DataFrame, part: list[str], key: str, out: str = "rank") -> DataFrame:
-    """Add ``out``: the 0-based rank of ``key`` (uniform in [0, 1)) within each ``part`` group.
-
-    Ties break by every other column.  No task ever sorts more than about
-    ``BUCKET_ROWS`` rows per group.
-    """
-    sizes = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
-    nb = max(1, int(math.ceil(sizes / BUCKET_ROWS)))
-    keyed = df.withColumn("_b", F.least(F.floor(F.col(key) * F.lit(nb)).cast("int"), F.lit(nb - 1)))
-    counts = keyed.groupBy(*part, "_b").count()
-    w = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*part, "_b", (F.sum("count").over(w) - F.col("count")).alias("_off"))
-    inner = Window.partitionBy(*part, "_b").orderBy(key, *[c for c in df.columns if c not in part and c != key])
-    return (
-        keyed.join(offsets, [*part, "_b"])
-        .withColumn(out, F.col("_off") + F.row_number().over(inner) - 1)
-        .drop("_b", "_off")
-    )
+from walkscape.functions.ranks import with_ranks
+from walkscape.operators.graph import NeighbourGraph
+from walkscape.operators.spatial import centred_values, moran_statistics
 
 
-def _unit_key(seed: int, stream, id_col: str = "id"):
-    h = F.xxhash64(F.lit(int(seed)), stream, F.col(id_col))
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+def shuffled(size: int, tile: int, permutation: int, seed: int) -> np.ndarray:
+    """Which of the values dealt to a tile each of its points gets in one permutation."""
+    return np.random.default_rng([seed, permutation, tile]).permutation(size)
 
 
-def permuted_arrays(z: DataFrame, variables: list[str], n_perm: int, seed: int) -> DataFrame:
-    """(id, vals): for each point the array of its permuted values, permutation-major.
+def permuted_products(values: DataFrame, graph: NeighbourGraph, permutations: int, seed: int) -> np.ndarray:
+    """Sum of value times lag over all points, per number in ``v`` and permutation of the values.
 
-    ``vals[p * V + v]`` is variable v's value assigned to the point by permutation p.
+    One random order deals all values out to the tiles, and each permutation
+    shuffles every tile's share by a rule that any task can work out.  So each
+    point gets any value with equal chance, and a tile needs only its own
+    share and those of the tiles around it, not one row per point and permutation.
     """
-    fixed = exact_ranks(z.select("id").withColumn("_k", _unit_key(seed, F.lit(-1))), [], "_k", "r").select("id", "r")
-    exploded = z.select(
-        "id", F.array(*[F.col(v) for v in variables]).alias("zv"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_perm - 1))).alias("p"),
-    ).withColumn("_k", _unit_key(seed, F.col("p")))
-    ranked = exact_ranks(exploded.select("p", "id", "zv", "_k"), ["p"], "_k", "r").select("p", "r", "zv")
-    assigned = ranked.join(fixed, "r").select("id", "p", "zv")
-    return assigned.groupBy("id").agg(
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("p", "zv"))), lambda s: s["zv"])).alias("vals")
-    )
-
-
-def assign_tiles(points: DataFrame, target: int = 2048) -> DataFrame:
-    """(id, tile): spatially coherent tiles of about ``target`` points each."""
-    stats = points.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                       F.min("y").alias("y0"), F.max("y").alias("y1")).first()
-    n = stats["n"]
-    tiles = max(1, int(math.ceil(n / target)))
-    extent = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1.0)
-    side = extent / math.sqrt(tiles * 4)
-    keyed = points.select(
-        "id", "x",
-        F.floor((F.col("x") - F.lit(stats["x0"])) / F.lit(side)).cast("long").alias("gx"),
-        F.floor((F.col("y") - F.lit(stats["y0"])) / F.lit(side)).cast("long").alias("gy"),
-    )
-    return cut_lineage(
-        keyed.repartitionByRange(tiles, "gx", "gy", "x", "id").select("id", F.spark_partition_id().alias("tile"))
-    )
-
-
-def permutation_numerators(z: DataFrame, points: DataFrame, edges: DataFrame, variables: list[str],
-                           n_perm: int = 199, seed: int = 42) -> np.ndarray:
-    """Σ_edges w · z_perm(src) · z_perm(dst) for every variable and permutation: (V, n_perm)."""
-    nv = len(variables)
-    tiles = assign_tiles(points)
-    arrays = cut_lineage(permuted_arrays(z, variables, n_perm, seed))
-    e = (
-        edges.select("src", "dst", "weight")
-        .join(tiles.select(F.col("id").alias("src"), F.col("tile").alias("t")), "src")
-        .select("src", "dst", "weight", F.col("t").alias("tile"))
-    )
-    e = cut_lineage(e)
-    members = (
-        tiles.select(F.col("id").alias("node"), F.col("tile").alias("t"))
-        .unionByName(e.select(F.col("dst").alias("node"), F.col("tile").alias("t")))
-        .distinct()
-        .select("node", F.col("t").alias("tile"))
-    )
-    node_vals = members.join(arrays.select(F.col("id").alias("node"), "vals"), "node")
-
-    schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("p", T.IntegerType()),
-                           T.StructField("num", T.DoubleType())])
-
-    def per_tile(tile_edges: pd.DataFrame, tile_nodes: pd.DataFrame) -> pd.DataFrame:
-        if tile_edges.empty:
-            return pd.DataFrame({"v": [], "p": [], "num": []})
-        index = pd.Index(tile_nodes["node"].to_numpy())
-        mat = np.stack(tile_nodes["vals"].to_numpy()).reshape(len(tile_nodes), n_perm, nv)
-        s = index.get_indexer(tile_edges["src"].to_numpy())
-        d = index.get_indexer(tile_edges["dst"].to_numpy())
-        w = tile_edges["weight"].to_numpy()
-        num = np.zeros((nv, n_perm))
-        for start in range(0, len(w), EDGE_CHUNK):
-            sl = slice(start, start + EDGE_CHUNK)
-            num += np.einsum("e,epv,epv->vp", w[sl], mat[s[sl]], mat[d[sl]])
-        vv, pp = np.meshgrid(np.arange(nv), np.arange(n_perm), indexing="ij")
-        return pd.DataFrame({"v": vv.ravel().astype("int32"), "p": pp.ravel().astype("int32"), "num": num.ravel()})
-
-    partial = e.groupBy("tile").cogroup(node_vals.groupBy("tile")).applyInPandas(per_tile, schema)
-    rows = partial.groupBy("v", "p").agg(F.sum("num").alias("num")).collect()
-    out = np.zeros((nv, n_perm))
+    size, k = graph.tile_points, graph.k
+    order = with_ranks(values, F.xxhash64(F.lit(seed), "id"), F.col("id"))
+    shares = order.groupBy(F.expr(f"cast(rank div {size} as int)").alias("from")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "v"))).alias("share")).select("from", F.col("share.v").alias("share"))
+    around = graph.halo.select(F.col("tile").alias("to"), F.expr(f"cast(rank div {size} as int)").alias("from")).distinct()
+    around = around.union(graph.nodes.select(F.col("tile").alias("to"), F.col("tile").alias("from")).distinct())
+    sent = around.join(shares, "from")
+
+    def products(nodes: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        if nodes.empty:
+            return pd.DataFrame({"variable": [], "permutation": [], "total": []})
+        tiles, shares = sent["from"].tolist(), [np.stack(s).astype(float) for s in sent["share"]]
+        starts = dict(zip(tiles, np.cumsum([0, *map(len, shares)]), strict=False))
+
+        def place(ranks):
+            start = np.zeros(max(tiles) + 1, np.int64)
+            start[tiles] = [starts[t] for t in tiles]
+            return start[ranks // size] + ranks % size
+
+        own = place(nodes["rank"].to_numpy())
+        near = place(np.concatenate(nodes["dst_rank"].to_numpy()))
+        out = []
+        for p in range(permutations):
+            dealt = np.concatenate([s[shuffled(len(s), t, p, seed)] for t, s in zip(tiles, shares, strict=True)])
+            for i, v in enumerate(dealt.T):
+                v = np.ascontiguousarray(v)
+                out.append((i, p, float(v[own] @ v[near].reshape(-1, k).sum(axis=1) / k)))
+        return pd.DataFrame(out, columns=["variable", "permutation", "total"])
+
+    found = graph.nodes.select("tile", "rank", "dst_rank").groupBy("tile").cogroup(sent.groupBy("to")).applyInPandas(
+        products, "variable int, permutation int, total double").groupBy("variable", "permutation").agg(F.sum("total").alias("total"))
+    rows = found.collect()
+    out = np.zeros((1 + max(r["variable"] for r in rows), permutations))
     for r in rows:
-        out[r["v"], r["p"]] = r["num"]
+        out[r["variable"], r["permutation"]] = r["total"]
     return out
 
 
-def moran_permutation_test(buildings: DataFrame, edges: DataFrame, variables: list[str],
+def moran_permutation_test(buildings: DataFrame, graph: NeighbourGraph, variables: list[str],
                            n_perm: int = 199, seed: int = 42) -> list[dict]:
     """Moran's I and the permutation p-value (1 + #{|I_perm| ≥ |I|}) / (n_perm + 1) per variable."""
-    from walkscape.operators.spatial import _values, moran_statistics, points
-
-    stats = moran_statistics(buildings, edges, variables)
-    vals = _values(buildings, variables)
-    z = vals.select("id", *[(F.col(f"v{i}") - F.lit(st["mean"])).alias(f"z{i}") for i, st in enumerate(stats)])
-    pts = points(buildings)
-    nums = permutation_numerators(z, pts, edges, [f"z{i}" for i in range(len(variables))], n_perm, seed)
+    stats = moran_statistics(buildings, graph, variables)
+    products = permuted_products(centred_values(buildings, stats), graph, n_perm, seed)
     out = []
-    for i, st in enumerate(stats):
+    for st, product in zip(stats, products, strict=True):
         if st["moran_i"] is None:
             out.append({**st, "p": None})
             continue
-        perm_i = (st["n"] / st["s0"]) * nums[i] / st["zz"]
+        perm_i = (st["n"] / st["s0"]) * product / st["zz"]
         b = int(np.sum(np.abs(perm_i) >= abs(st["moran_i"]) - 1e-12))
         out.append({**st, "p": (1 + b) / (n_perm + 1), "perm_i": perm_i})
     return out

@@ -1,51 +1,25 @@
-"""Spatial operators: projection, coordinate checks, the k-nearest-neighbour
-graph, spatial lag and global Moran statistics.
-
-Exact k nearest neighbours (``knn_weights``)
---------------------------------------------
-There is no spatial index in Spark, and a cross join is out of the question,
-so the graph is built with grid-cell equi-joins:
-
-* Points are the projected metre coordinates of the ingested buildings.  At
-  one exact coordinate only the k + 1 smallest ids can ever be chosen (ties
-  break by id), so candidates are cut to those with a grouped top-k
-  (``row_number`` ≤ k + 1, which Spark executes as a partial window-group
-  limit before the shuffle).
-* Cells are a hierarchy of square grids with power-of-two sides.  A point
-  starts at a level picked from the density of its coarse cell, so dense
-  areas (a zone holding a tenth of all buildings) use small cells and sparse
-  areas large ones; the candidates of a query are the points of the 3 × 3
-  block of cells around it (an equi-join on cell keys).
-* Every point outside the block is farther than one cell side, so a query
-  whose k-th candidate lies within one side is final; candidates beyond one
-  side are dropped before the shuffle.  Others retry at a level estimated
-  from how many candidates they found (the jump doubles on repeated misses),
-  and each round is checkpointed.  When the side exceeds the data's extent
-  every point is in the block, so the loop ends.
-
-Ranking uses (squared distance, id), so ties go to the smaller id, and the
-query itself is excluded by id.
+"""Spatial operators: projection, coordinate checks, the nearest-neighbour graph,
+spatial lag and global Moran statistics.
+
+Statistics take the graph either stored by tile (``neighbour_graph``), which
+serves any number of variables, or as a plain table of edges.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkscape.columns import ID, LAT, LON, NEIGHBOURS
 from walkscape.functions.exprs import zero_filled
 from walkscape.functions.projection import add_projection, valid_coordinates
+from walkscape.operators.graph import NeighbourGraph, build_graph, lags
+from walkscape.operators.neighbours import TooFewPointsError
 from walkscape.session import cut_lineage
 
 DEFAULT_CENTRE = (41.1579, -8.6291)
 
 
-class TooFewPointsError(ValueError):
-    pass
-
-
 def project_coordinates(buildings: DataFrame) -> DataFrame:
     """osm_id, x (easting) and y (northing) in EPSG:3763 metres; null for invalid coordinates."""
     return add_projection(buildings.select(ID, LON, LAT), LON, LAT).select(ID, "x", "y")
@@ -87,186 +61,71 @@ def points(buildings: DataFrame) -> DataFrame:
     return projected.select("id", "x", "y").where(F.col("x").isNotNull())
 
 
-def _cell(coord: str, level_col) -> F.Column:
-    return F.floor(F.col(coord) / F.pow(F.lit(2.0), level_col)).cast("long")
-
-
 def knn_edges(pts: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Directed edges (src, dst, distance, weight = 1/k) to each point's k nearest other points.
 
     ``pts`` has unique ``id`` and metre coordinates ``x``, ``y``.
     """
-    pts = pts.select("id", "x", "y")
-    stats = pts.agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-        F.min("y").alias("y0"), F.max("y").alias("y1"),
-    ).first()
-    n = stats["n"]
-    if n <= k:
-        raise TooFewPointsError(f"the neighbour graph needs more than {k} points, got {n}")
-    extent = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1.0)
-    top_level = math.ceil(math.log2(extent)) + 1
-    # Density level: the grid whose occupied cells hold about k points on
-    # average, found from distinct-cell counts (HyperLogLog) of ~30 grids in
-    # one pass.  Outliers far away do not dilute it, unlike a bounding box.
-    lowest = top_level - 30
-    sketch = pts.agg(*[
-        F.approx_count_distinct(F.concat_ws(":", _cell("x", F.lit(lv)), _cell("y", F.lit(lv)))).alias(f"l{lv}")
-        for lv in range(lowest, top_level + 1)
-    ]).first()
-    per_cell = {lv: n / max(1, sketch[f"l{lv}"]) for lv in range(lowest, top_level + 1)}
-    density_level = min(per_cell, key=lambda lv: (abs(math.log(per_cell[lv] / k)), lv))
-    side = 2.0 ** density_level
-    counts = pts.groupBy(
-        F.floor(F.col("x") / side).cast("long").alias("gx"), F.floor(F.col("y") / side).cast("long").alias("gy")
-    ).agg(F.count(F.lit(1)).alias("m"))
-    # Level whose side is about the k-th neighbour distance at the cell's
-    # density m / side²: side · sqrt(k / (π m)).
-    start = (F.lit(float(density_level)) + F.round(F.log2(F.lit(float(k)) / (F.lit(math.pi) * F.col("m"))) / 2)).cast("int")
-    counts = counts.select("gx", "gy", F.least(F.lit(top_level), F.greatest(F.lit(lowest), start)).alias("level"))
-    queries = (
-        pts.withColumns({"gx": F.floor(F.col("x") / side).cast("long"), "gy": F.floor(F.col("y") / side).cast("long")})
-        .join(counts, ["gx", "gy"])
-        .select("id", "x", "y", "level")
-    )
-    # At one exact coordinate only the k + 1 smallest ids can be chosen.
-    dedup = Window.partitionBy("x", "y").orderBy("id")
-    candidates = pts.withColumn("_r", F.row_number().over(dedup)).where(F.col("_r") <= k + 1).drop("_r")
-    candidates = cut_lineage(candidates)
-
-    done = None
-    active = cut_lineage(queries.withColumn("fails", F.lit(0)))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    while True:
-        levels = [r["level"] for r in active.select("level").distinct().collect()]
-        if not levels:
-            break
-        q = (
-            active.withColumn("o", F.explode(offsets))
-            .select(
-                F.col("id").alias("src"), F.col("x").alias("qx"), F.col("y").alias("qy"), "level", "fails",
-                (_cell("x", F.col("level")) + F.col("o.dx")).alias("cx"),
-                (_cell("y", F.col("level")) + F.col("o.dy")).alias("cy"),
-            )
-        )
-        cand = (
-            candidates.withColumn("level", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
-            .select(
-                F.col("id").alias("dst"), F.col("x").alias("px"), F.col("y").alias("py"), "level",
-                _cell("x", F.col("level")).alias("cx"), _cell("y", F.col("level")).alias("cy"),
-            )
-        )
-        # A query can only finish in this round if its k-th neighbour lies
-        # within one cell side, so candidates farther away are dropped before
-        # the shuffle; a query with fewer than k left retries larger.
-        d2 = (F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2
-        pairs = (
-            q.join(cand, ["level", "cx", "cy"])
-            .where((F.col("src") != F.col("dst")) & (d2 <= F.pow(F.lit(4.0), F.col("level"))))
-            .select("src", "level", "fails", F.struct(d2.alias("d2"), F.col("dst")).alias("c"))
-        )
-        # Grouped top-k: a block holds a bounded number of candidates, so each
-        # source's list is small; sorting structs orders by (d2, dst).
-        top = pairs.groupBy("src", "level", "fails").agg(
-            F.slice(F.array_sort(F.collect_list("c")), 1, k).alias("top")
-        )
-        top = top.withColumn("got", F.size("top")).withColumn("kth", F.col("top")[F.col("got") - 1]["d2"])
-        top = cut_lineage(top.withColumn("final", (F.col("got") == k) & (F.col("kth") <= F.pow(F.lit(4.0), F.col("level")))))
-        finished = top.where("final").select("src", F.inline("top")).select(
-            "src", "dst", F.sqrt("d2").alias("distance")
-        )
-        done = finished if done is None else done.unionByName(finished)
-        # Enough candidates: jump to the level whose side covers the k-th distance.
-        # Too few: grow the block by about k / got, doubling the jump on every miss.
-        grow = F.greatest(F.lit(1), F.ceil(F.log2(F.lit(float(k)) / F.greatest(F.col("got"), F.lit(1))) / 2)).cast("int")
-        next_level = F.when(
-            F.col("got") == k,
-            F.greatest(F.col("level") + 1, F.ceil(F.log2(F.sqrt(F.col("kth")))).cast("int")),
-        ).otherwise(F.col("level") + grow * F.pow(F.lit(2), F.col("fails")).cast("int"))
-        next_fails = F.when(F.col("got") == k, F.lit(0)).otherwise(F.col("fails") + 1)
-        retry = top.where(~F.col("final")).select(
-            F.col("src").alias("id"), F.least(F.lit(top_level), next_level).alias("level"), next_fails.alias("fails")
-        )
-        # Queries with no candidate at all did not appear in the join.
-        missing = active.join(top.select(F.col("src").alias("id")), "id", "left_anti").select(
-            "id", F.least(F.lit(top_level), F.col("level") + F.pow(F.lit(2), F.col("fails") + 1).cast("int")).alias("level"),
-            (F.col("fails") + 1).alias("fails"),
-        )
-        active = cut_lineage(
-            pts.join(retry.unionByName(missing), "id").select("id", "x", "y", "level", "fails")
-        )
-    return cut_lineage(done.select("src", "dst", "distance", F.lit(1.0 / k).alias("weight")))
+    return build_graph(pts, k).edges()
 
 
-def knn_weights(buildings: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Neighbour graph of ingested building records (unique ids, valid coordinates)."""
-    return knn_edges(points(buildings), k)
+def neighbour_graph(buildings: DataFrame, k: int = NEIGHBOURS) -> NeighbourGraph:
+    """Neighbour graph of ingested building records (unique ids, valid coordinates), stored by tile."""
+    return build_graph(points(buildings), k)
 
 
-def _values(buildings: DataFrame, variables: list[str]) -> DataFrame:
-    return buildings.select(F.col(ID).alias("id"), *[zero_filled(v).alias(f"v{i}") for i, v in enumerate(variables)])
+def knn_weights(buildings: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The same graph as a table of edges."""
+    return neighbour_graph(buildings, k).edges()
 
 
-def spatial_lag(buildings: DataFrame, edges: DataFrame, variable: str) -> DataFrame:
+def spatial_lag(buildings: DataFrame, graph: NeighbourGraph | DataFrame, variable: str) -> DataFrame:
     """osm_id, value, lag = Σ weight · neighbour value."""
-    vals = _values(buildings, [variable])
-    lag = (
-        edges.join(vals.select(F.col("id").alias("dst"), F.col("v0").alias("vd")), "dst")
-        .groupBy("src").agg(F.sum(F.col("weight") * F.col("vd")).alias("lag"))
-    )
-    return vals.join(lag, vals["id"] == lag["src"], "left").select(
-        F.col("id").alias(ID), F.col("v0").alias("value"), F.coalesce(F.col("lag"), F.lit(0.0)).alias("lag")
-    )
+    values = buildings.select(F.col(ID).alias("id"), F.array(zero_filled(variable)).alias("v"))
+    return lags(values, graph).select(F.col("id").alias(ID), F.col("v")[0].alias("value"), F.col("lag")[0].alias("lag"))
+
 
+def centred_values(buildings: DataFrame, stats: list[dict]) -> DataFrame:
+    """``id`` and ``v``, each variable less its mean."""
+    centred = [zero_filled(s["variable"]) - F.lit(s["mean"]) for s in stats]
+    return buildings.select(F.col(ID).alias("id"), F.array(*centred).alias("v"))
 
-def moran_statistics(buildings: DataFrame, edges: DataFrame, variables: list[str]) -> list[dict]:
-    """Global Moran's I of several variables over one graph (one join pass for all).
+
+def moran_statistics(buildings: DataFrame, graph: NeighbourGraph | DataFrame, variables: list[str]) -> list[dict]:
+    """Global Moran's I of several variables over one graph (one pass for all).
 
     Returns per variable: n, mean, Σz², S0 and I (None when Σz² = 0).
     """
-    vals = _values(buildings, variables)
-    p = len(variables)
-    m = vals.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
-    n = m["n"]
-    means = [m[f"m{i}"] for i in range(p)]
-    z = vals.select("id", *[(F.col(f"v{i}") - F.lit(means[i])).alias(f"z{i}") for i in range(p)])
-    zz = z.agg(*[F.sum(F.col(f"z{i}") ** 2).alias(f"q{i}") for i in range(p)]).first()
-    zs = z.select(F.col("id").alias("src"), *[F.col(f"z{i}").alias(f"s{i}") for i in range(p)])
-    zd = z.select(F.col("id").alias("dst"), *[F.col(f"z{i}").alias(f"d{i}") for i in range(p)])
-    prod = edges.join(zs, "src").join(zd, "dst").agg(
-        F.sum("weight").alias("s0"),
-        *[F.sum(F.col("weight") * F.col(f"s{i}") * F.col(f"d{i}")).alias(f"c{i}") for i in range(p)],
-    ).first()
-    out = []
-    for i, v in enumerate(variables):
-        q = zz[f"q{i}"] or 0.0
-        s0 = prod["s0"] or 0.0
-        moran = (n / s0) * prod[f"c{i}"] / q if q > 0 and s0 > 0 else None
-        out.append({"variable": v, "n": n, "mean": means[i], "zz": q, "s0": s0, "moran_i": moran})
-    return out
-
-
-def moran_i(buildings: DataFrame, edges: DataFrame, variable: str) -> DataFrame:
-    stats = moran_statistics(buildings, edges, [variable])[0]
+    first = buildings.agg(F.count("*"), *[F.avg(zero_filled(v)) for v in variables]).first()
+    stats = [{"variable": v, "n": first[0], "mean": m} for v, m in zip(variables, first[1:], strict=True)]
+    v, lag = F.col("v"), F.col("lag")
+    every = range(len(variables))
+    sums = lags(centred_values(buildings, stats), graph, len(variables)).agg(
+        *[F.sum(v[i] * v[i]) for i in every], *[F.sum(v[i] * lag[i]) for i in every]).first()
+    s0 = graph.agg(F.sum("weight")).first()[0] or 0.0 if isinstance(graph, DataFrame) else float(first[0])
+    for i, s in enumerate(stats):
+        zz = sums[i] or 0.0
+        s |= {"zz": zz, "s0": s0, "moran_i": (s["n"] / s0) * sums[len(variables) + i] / zz if zz > 0 and s0 > 0 else None}
+    return stats
+
+
+def moran_i(buildings: DataFrame, graph: NeighbourGraph | DataFrame, variable: str) -> DataFrame:
+    stats = moran_statistics(buildings, graph, [variable])[0]
     return buildings.sparkSession.createDataFrame(
         [(variable, stats["n"], stats["moran_i"])], "variable string, n long, moran_i double"
     )
 
 
-def moran_quadrants(buildings: DataFrame, edges: DataFrame, variable: str) -> DataFrame:
+def moran_quadrants(buildings: DataFrame, graph: NeighbourGraph | DataFrame, variable: str) -> DataFrame:
     """Standardised value (sample deviation), standardised lag and the Moran scatter quadrant."""
-    vals = _values(buildings, [variable])
-    s = vals.agg(F.avg("v0").alias("m"), F.stddev_samp("v0").alias("sd")).first()
-    sd = s["sd"] if s["sd"] else None
-    z = vals.select("id", ((F.col("v0") - F.lit(s["m"])) / F.lit(sd)).alias("z") if sd else F.lit(float("nan")).alias("z"))
-    lag = (
-        edges.join(z.select(F.col("id").alias("dst"), F.col("z").alias("zd")), "dst")
-        .groupBy("src").agg(F.sum(F.col("weight") * F.col("zd")).alias("lag"))
-    )
-    zl = z.join(lag, z["id"] == lag["src"], "left").select("id", "z", F.coalesce(F.col("lag"), F.lit(0.0)).alias("lag"))
-    ls = zl.agg(F.avg("lag").alias("m"), F.stddev_samp("lag").alias("sd")).first()
+    value = zero_filled(variable)
+    s = buildings.agg(F.avg(value).alias("m"), F.stddev_samp(value).alias("sd")).first()
+    z = (value - F.lit(s["m"])) / F.lit(s["sd"]) if s["sd"] else F.lit(float("nan"))
+    lagged = cut_lineage(lags(buildings.select(F.col(ID).alias("id"), F.array(z).alias("v")), graph).select(
+        F.col("id").alias(ID), F.col("v")[0].alias("z"), F.col("lag")[0].alias("lag")))
+    ls = lagged.agg(F.avg("lag").alias("m"), F.stddev_samp("lag").alias("sd")).first()
     lag_z = (F.col("lag") - F.lit(ls["m"])) / F.lit(ls["sd"]) if ls["sd"] else F.lit(float("nan"))
-    out = zl.select(F.col("id").alias(ID), "z", lag_z.alias("lag_z"))
+    out = lagged.select(ID, "z", lag_z.alias("lag_z"))
     return out.withColumn("quadrant", quadrant(F.col("z"), F.col("lag_z")))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from walkscape.columns import AGENTS_TOTAL, ID, LAT, LON, NEIGHBOURS, SEED
 from walkscape.operators import spatial
 from walkscape.operators.features import regression_features
+from walkscape.operators.graph import NeighbourGraph, lags
 from walkscape.operators.indices import log_index_column
 from walkscape.operators.permutation import moran_permutation_test
 from walkscape.operators.splits import split_random
@@ -36,7 +37,7 @@ FEATURES = [
 class Diagnostics:
     table: DataFrame
     summary: DataFrame
-    edges: DataFrame
+    graph: NeighbourGraph
 
 
 def run_diagnostics(records: DataFrame, k: int = NEIGHBOURS, total: float = AGENTS_TOTAL, seed: int = SEED,
@@ -58,15 +59,12 @@ def run_diagnostics(records: DataFrame, k: int = NEIGHBOURS, total: float = AGEN
     scored = model.transform(assembled).select(ID, LON, LAT, "log_index", "agents", "split", "prediction")
     scored = cut_lineage(scored.withColumn("residual", F.col("agents") - F.col("prediction")))
 
-    edges = spatial.knn_weights(records, k)
+    graph = spatial.neighbour_graph(records, k)
     r = scored.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("sd")).first()
     std_res = (F.col("residual") - F.lit(r["m"])) / F.lit(r["sd"]) if r["sd"] else F.lit(float("nan"))
-    with_std = scored.withColumn("std_residual", std_res)
-    lag = (
-        edges.join(with_std.select(F.col(ID).alias("dst"), F.col("std_residual").alias("zd")), "dst")
-        .groupBy("src").agg(F.sum(F.col("weight") * F.col("zd")).alias("lag"))
-    )
-    lagged = with_std.join(lag, with_std[ID] == lag["src"], "left").drop("src")
+    lagged = lags(scored.select(F.col(ID).alias("id"), F.array(std_res).alias("v")), graph)
+    lagged = cut_lineage(scored.join(lagged.select(
+        F.col("id").alias(ID), F.col("v")[0].alias("std_residual"), F.col("lag")[0].alias("lag")), ID))
     ls = lagged.agg(F.avg("lag").alias("m"), F.stddev_samp("lag").alias("sd")).first()
     std_lag = (F.col("lag") - F.lit(ls["m"])) / F.lit(ls["sd"]) if ls["sd"] else F.lit(float("nan"))
     table = lagged.select(
@@ -75,8 +73,8 @@ def run_diagnostics(records: DataFrame, k: int = NEIGHBOURS, total: float = AGEN
     ).withColumn("quadrant", spatial.quadrant(F.col("std_residual"), F.col("std_lag")))
 
     stats_input = scored.select(ID, LON, LAT, "log_index", "agents", "residual")
-    morans = spatial.moran_statistics(stats_input, edges, ["log_index", "agents", "residual"])
-    perm = moran_permutation_test(stats_input, edges, ["residual"], permutations, seed)[0]
+    morans = spatial.moran_statistics(stats_input, graph, ["log_index", "agents", "residual"])
+    perm = moran_permutation_test(stats_input, graph, ["residual"], permutations, seed)[0]
     metrics = regression_metrics(scored.where(F.col("split") == "test"), "agents", "prediction").first()
     spark = records.sparkSession
     summary = spark.createDataFrame(
@@ -85,4 +83,4 @@ def run_diagnostics(records: DataFrame, k: int = NEIGHBOURS, total: float = AGEN
         "moran_log_index double, moran_agents double, moran_residual double, residual_p double, "
         "test_r2 double, test_rmse double, test_mae double, test_bias double",
     )
-    return Diagnostics(table, summary, edges)
+    return Diagnostics(table, summary, graph)

@@ -442,44 +442,44 @@ def map_centre(spark, folder):
 
 
 def _graph(spark, folder):
-    """Ingested records and their 45-nearest-neighbour graph."""
+    """Ingested records and their 45-nearest-neighbour graph, stored by tile."""
     from walkscape.operators import spatial
     from walkscape.sources.ingest import ingested_buildings
 
     clean = ingested_buildings(spark, folder)
-    return clean, spatial.knn_weights(clean)
+    return clean, spatial.neighbour_graph(clean)
 
 
 def knn_weights(spark, folder):
-    return _graph(spark, folder)[1]
+    return _graph(spark, folder)[1].edges()
 
 
 def spatial_lag(spark, folder):
     from walkscape.operators import spatial
 
-    clean, edges = _graph(spark, folder)
-    return spatial.spatial_lag(clean, edges, "numero_servicos_proximos")
+    clean, graph = _graph(spark, folder)
+    return spatial.spatial_lag(clean, graph, "numero_servicos_proximos")
 
 
 def moran_i(spark, folder):
     from walkscape.operators import spatial
 
-    clean, edges = _graph(spark, folder)
-    return spatial.moran_i(clean, edges, "numero_servicos_proximos")
+    clean, graph = _graph(spark, folder)
+    return spatial.moran_i(clean, graph, "numero_servicos_proximos")
 
 
 def moran_quadrants(spark, folder):
     from walkscape.operators import spatial
 
-    clean, edges = _graph(spark, folder)
-    return spatial.moran_quadrants(clean, edges, "numero_servicos_proximos")
+    clean, graph = _graph(spark, folder)
+    return spatial.moran_quadrants(clean, graph, "numero_servicos_proximos")
 
 
 def moran_permutation(spark, folder):
     from walkscape.operators.permutation import moran_permutation_test
 
-    clean, edges = _graph(spark, folder)
-    r = moran_permutation_test(clean, edges, ["numero_servicos_proximos"])[0]
+    clean, graph = _graph(spark, folder)
+    r = moran_permutation_test(clean, graph, ["numero_servicos_proximos"])[0]
     return spark.createDataFrame([(r["variable"], r["moran_i"], r["p"])], "variable string, moran_i double, p double")
 
 
@@ -488,10 +488,10 @@ def moran_many(spark, folder):
     from walkscape.operators import indices
     from walkscape.operators.permutation import moran_permutation_test
 
-    clean, edges = _graph(spark, folder)
+    clean, graph = _graph(spark, folder)
     scored = clean.withColumn("index_weighted", indices.weighted_index_column(clean))
     names = ["numero_servicos_proximos", "distancia_media_servicos", "pop_64_mais", "index_weighted"]
-    res = moran_permutation_test(scored, edges, names)
+    res = moran_permutation_test(scored, graph, names)
     return spark.createDataFrame([(r["variable"], r["moran_i"], r["p"]) for r in res], "variable string, moran_i double, p double")
 
 
