@@ -12,15 +12,15 @@ RANGE_ROWS = 100_000
 MOST_RANGES = 4096
 
 
-def with_ranks(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+def with_ranks(df: DataFrame, *order: Column, name: str = "rank", rows: int | None = None) -> DataFrame:
     """Add ``name``: each row's place, from 0, when all rows are sorted by ``order``.
 
     Rows are dealt into sorted ranges.  A row's rank is its place in its range
     plus the number of rows in the ranges before it.  Only those few sums are
     collected.  ``order`` should tell all rows apart; rows that tie get different
-    ranks in no fixed order.
+    ranks in no fixed order.  ``rows`` is their number, if it is known.
     """
-    ranges = min(MOST_RANGES, df.count() // RANGE_ROWS + 1)
+    ranges = min(MOST_RANGES, (df.count() if rows is None else rows) // RANGE_ROWS + 1)
     dealt = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     # The id holds the number of the range above bit 33, and the place in the range below.
     placed = cut_lineage(dealt.withColumn("_place", F.monotonically_increasing_id()))

@@ -55,7 +55,7 @@ def tiled(points: DataFrame, k: int) -> tuple[DataFrame, int]:
 
     ``spare`` marks points that can't be anyone's neighbour.
     """
-    points = points.select("id", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    points = cut_lineage(points.select("id", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")))
     s = points.agg(F.count("*").alias("n"), F.min("x").alias("x"), F.min("y").alias("y"), F.max("x").alias("x1"), F.max("y").alias("y1")).first()
     if s["n"] <= k:
         raise TooFewPointsError(f"the neighbour graph needs more than {k} points, got {s['n']}")
@@ -65,7 +65,7 @@ def tiled(points: DataFrame, k: int) -> tuple[DataFrame, int]:
     crowded = points.withColumn("r", F.row_number().over(by_id)).where(F.col("r") <= k + 1).where(F.col("r") == k + 1)
     marked = points.join(crowded.select("x", "y", F.col("id").alias("last")), ["x", "y"], "left")
     marked = marked.select("id", "x", "y", F.coalesce(F.col("id") > F.col("last"), F.lit(False)).alias("spare"))
-    return with_ranks(marked, place, F.col("id")), max(TILE_POINTS, -(-s["n"] // MOST_TILES))
+    return with_ranks(marked, place, F.col("id"), rows=s["n"]), max(TILE_POINTS, -(-s["n"] // MOST_TILES))
 
 
 def nearest(points: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -123,6 +123,8 @@ def neighbour_lists(points: DataFrame, k: int) -> tuple[DataFrame, int]:
     rows = able.groupBy("tile").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count("*")).collect()
     directory = np.array([list(r) for r in rows], float).T
     tiles, boxes, full = directory[0].astype(np.int32), directory[1:5], directory[5] > k
+    # A tile is little data but much work, so the number of tasks is given, not left to data size.
+    able = able.repartition(len(tiles), "tile")
 
     def search(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("rank")
@@ -143,12 +145,13 @@ def neighbour_lists(points: DataFrame, k: int) -> tuple[DataFrame, int]:
 
     local = cut_lineage(able.groupBy("tile").applyInPandas(
         search, f"{_FOUND}, rank long, x double, y double, limit double, asks array<int>"))
-    asked = local.select("id", "rank", "x", "y", "limit", F.explode("asks").alias("tile"))
+    asked = local.select("id", "rank", "x", "y", "limit", F.explode("asks").alias("tile")).repartition(len(tiles), "tile")
     answers = asked.groupBy("tile").cogroup(able.groupBy("tile")).applyInPandas(answer, _FOUND)
     others = answers.groupBy("id").agg(F.flatten(F.collect_list(F.arrays_zip("squared", "dst", "dst_rank"))).alias("others"))
-    merged = local.join(others, "id", "left").select("id", "rank", F.when(
-        F.col("others").isNull(), F.arrays_zip("squared", "dst", "dst_rank")).otherwise(
-        F.slice(F.array_sort(F.concat(F.arrays_zip("squared", "dst", "dst_rank"), "others")), 1, k)).alias("near"))
+    near = F.arrays_zip("squared", "dst", "dst_rank")
+    merged = local.where(F.size("asks") > 0).join(others, "id").select(
+        "id", "rank", F.slice(F.array_sort(F.concat(near, "others")), 1, k).alias("near")).unionByName(
+        local.where(F.size("asks") == 0).select("id", "rank", near.alias("near")))
     # Points beyond the first k + 1 at one place have the first k as neighbours.
     spare = ranked.where("spare")
     place = able.join(spare.select("x", "y").distinct(), ["x", "y"]).groupBy("x", "y").agg(
