@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from walkscape.functions.exprs import as_number, zero_filled
 from walkscape.functions.quantiles import exact_quantiles, order_statistics
+from walkscape.functions import ranks
 from walkscape.operators import clusters, coverage, features, grouped, indices, stored_models
 from walkscape.operators.splits import split_random, stratified_quotas
 from walkscape.sources.model_meta import ModelMeta, parse_document
@@ -50,11 +51,12 @@ def test_exact_quantiles_match_numpy_with_narrowing(spark):
     assert stats[0][0] == vals.min() and stats[0][len(vals) - 1] == vals.max()
 
 
-def test_grouped_medians_hot_group(spark):
+def test_grouped_medians_hot_group(spark, monkeypatch):
     rows = [("hot", float(i)) for i in range(1001)] + [("a", 1.0), ("a", 2.0), ("b", 3.0), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    for limit in (10**6, 100):
-        got = {r.g: r.median for r in grouped.grouped_medians(df, "g", "v", band_limit=limit).collect()}
+    for rows_per_task in (10**6, 100):
+        monkeypatch.setattr(ranks, "RANGE_ROWS", rows_per_task)
+        got = {r.g: r.median for r in grouped.grouped_medians(df, "g", "v").collect()}
         assert got == {"hot": 500.0, "a": 1.5, "b": 3.0}
 
 

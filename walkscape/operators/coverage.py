@@ -122,9 +122,9 @@ def zone_gap_matrix(buildings: DataFrame) -> DataFrame:
 def zone_gap_ranking(buildings: DataFrame, service: str = "centro_saude") -> DataFrame:
     """Zones from smallest to largest share of buildings lacking one service.
 
-    The ranking window runs over one row per zone, never over buildings.
+    Zones are ranked in sorted ranges, so no task needs all of them.
     """
-    from pyspark.sql import Window
+    from walkscape.functions.ranks import with_ranks
 
     per_zone = (
         buildings.where(F.col(ZONE).isNotNull())
@@ -132,8 +132,8 @@ def zone_gap_ranking(buildings: DataFrame, service: str = "centro_saude") -> Dat
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~has_access(service)).alias("without"))
         .select("zone", pct(F.col("without"), F.col("rows")).alias("gap_pct"))
     )
-    w = Window.orderBy(F.col("gap_pct").asc_nulls_last(), F.col("zone"))
-    return per_zone.withColumn("rank", F.row_number().over(w))
+    ranked = with_ranks(per_zone, F.col("gap_pct").asc_nulls_last(), F.col("zone"))
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def service_diversity(buildings: DataFrame, use_stored: bool = True) -> DataFrame:

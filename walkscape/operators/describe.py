@@ -7,7 +7,9 @@ structs, so nothing but fitted scalars passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walkscape.columns import CORRELATION_COLUMNS, DESCRIBED_COLUMNS, DISTANCE, N_SERVICES, PROFILE_FEATURES, ZONE
@@ -18,12 +20,15 @@ from walkscape.functions.sqltext import num as _num
 BOX_COLUMNS = ["area"] + PROFILE_FEATURES
 
 
-def dataset_summary(buildings: DataFrame) -> DataFrame:
-    """Rows, columns, zones, mean services and distance, mean and max weighted index."""
-    from walkscape.operators.indices import weighted_index_column
+def dataset_summary(buildings: DataFrame, index: str = "weighted") -> DataFrame:
+    """Rows, columns, zones, mean services and distance, mean and maximum of an index.
 
-    idx = weighted_index_column(buildings)
-    return buildings.agg(
+    ``index`` is ``weighted``, ``equal`` or ``pca``.
+    """
+    from walkscape.operators.indices import with_indices
+
+    idx = F.col(f"index_{index}")
+    return with_indices(buildings).agg(
         F.count(F.lit(1)).alias("rows"),
         F.lit(len(buildings.columns)).cast("int").alias("columns"),
         F.count_distinct(F.col(ZONE)).alias("zones"),
@@ -123,28 +128,34 @@ def histogram_bin(x, lo: float, width: float, bins: int):
 
 def histogram(buildings: DataFrame, column: str = DISTANCE, bins: int = 40) -> DataFrame:
     """Equal-width histogram, empty bins included; a constant column gives one bin."""
-    spark = buildings.sparkSession
-    x = as_number(column)
-    row = buildings.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
+    values = buildings.select(F.lit(column).alias("series"), as_number(column).alias("value"))
+    return series_histogram(values, "series", "value", [column], bins).drop("series")
+
+
+def series_histogram(values: DataFrame, series: str, value: str, names: list[str], bins: int = 40) -> DataFrame:
+    """One equal-width histogram for each of the named series, all with the same bins.
+
+    Bins span the values of all series; empty ones are included.  If all values
+    are equal there is one bin, and without values no row.
+    """
+    spark, x = values.sparkSession, F.col(value)
+    kept = values.where(x.isNotNull() & F.col(series).isin(names))
+    lo, hi = kept.agg(F.min(x), F.max(x)).first()
     if lo is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, count long")
-    if lo == hi:
-        n_bins, width = 1, 0.0
-        binned = buildings.where(x.isNotNull()).select(F.lit(0).alias("bin"))
-    else:
-        n_bins, width = bins, (hi - lo) / bins
-        binned = buildings.where(x.isNotNull()).select(histogram_bin(x, lo, width, bins).alias("bin"))
-    counts = binned.groupBy("bin").count()
+        return spark.createDataFrame([], f"`{series}` string, bin int, lower double, upper double, count long")
+    n_bins, width = (1, 0.0) if lo == hi else (bins, (hi - lo) / bins)
+    place = F.lit(0) if lo == hi else histogram_bin(x, lo, width, bins)
+    counts = kept.groupBy(series, place.alias("bin")).count()
     edges = spark.range(n_bins).select(
+        F.explode(F.array(*map(F.lit, names))).alias(series),
         F.col("id").cast("int").alias("bin"),
         (F.lit(lo) + F.col("id").cast("double") * F.lit(width)).alias("lower"),
         (F.lit(lo) + (F.col("id") + 1).cast("double") * F.lit(width)).alias("upper"),
     )
     return (
-        edges.join(counts, "bin", "left")
-        .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
-        .orderBy("bin")
+        edges.join(counts, [series, "bin"], "left")
+        .select(series, "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+        .orderBy(series, "bin")
     )
 
 
@@ -182,41 +193,66 @@ def box_summary(buildings: DataFrame, columns: list[str] = BOX_COLUMNS) -> DataF
     return buildings.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
+def _co_moments(batches, p: int):
+    """One row per pair of columns: counts, means and centred products of all batches of a task."""
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    total = np.zeros((len(pairs), 6))  # n, mean x, mean y, sxx, syy, sxy
+    for batch in batches:
+        values = batch.to_numpy(float)
+        present = ~np.isnan(values)
+        for row, (i, j) in zip(total, pairs, strict=True):
+            both = values[present[:, i] & present[:, j]][:, [i, j]]
+            if not len(both):
+                continue
+            # Measured from the first row, a constant column is exactly zero.
+            part = both - both[0]
+            mean = part.mean(axis=0)
+            part -= mean
+            n, new, apart = row[0], len(both), both[0] + mean - row[1:3] if row[0] else np.zeros(2)
+            row[1:3] = row[1:3] + apart * new / (n + new) if n else both[0] + mean
+            weight = n * new / (n + new)
+            row[0] += new
+            row[3:5] += (part**2).sum(axis=0) + weight * apart**2
+            row[5] += part[:, 0] @ part[:, 1] + weight * apart[0] * apart[1]
+    out = pd.DataFrame(total, columns=["n", "mx", "my", "sxx", "syy", "sxy"])
+    yield out.assign(i=[i for i, _ in pairs], j=[j for _, j in pairs])[out["n"] > 0]
+
+
 def correlation_matrix(buildings: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, each over the rows where both are present.
 
-    Each row is expanded into its unordered column pairs and four co-moment
-    aggregates run grouped by pair (partial aggregation keeps one row per pair
-    and task before the shuffle).  r is null when fewer than two rows qualify
+    Each task sums up its rows as one centred product per pair of columns;
+    these few rows are then merged.  r is null when fewer than two rows qualify
     or a side is constant over them.
     """
-    xs = [as_number(c) for c in columns]
     p = len(columns)
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), xs[i].alias("x"), xs[j].alias("y"))
-        for i in range(p) for j in range(i, p)
-    ]
-    moments = (
-        buildings.select(F.inline(F.array(*pairs)))
-        .groupBy("i", "j")
-        .agg(
-            F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
-        )
-    )
+    numbers = buildings.select(*[as_number(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    parts = numbers.mapInPandas(lambda batches: _co_moments(batches, p),
+                                "n double, mx double, my double, sxx double, syy double, sxy double, i int, j int")
+    pair = Window.partitionBy("i", "j")  # a row per task
+    # Distances from the least mean are exactly zero where all tasks agree.
+    apart = parts.withColumns({c: F.col(c) - F.min(c).over(pair) for c in ("mx", "my")})
+    apart = apart.withColumns({f"d{c}": F.col(f"m{c}") - F.sum(F.col("n") * F.col(f"m{c}")).over(pair) / F.sum("n").over(pair)
+                               for c in ("x", "y")})
+    moments = apart.groupBy("i", "j").agg(F.sum("n").alias("n"), *[
+        F.sum(F.col(f"s{a}{b}") + F.col("n") * F.col(f"d{a}") * F.col(f"d{b}")).alias(f"s{a}{b}") for a, b in ("xx", "yy", "xy")])
     valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     )
-    unordered = moments.select("i", "j", F.when(valid, r).alias("r"))
-    both = unordered.unionByName(
-        unordered.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
-    )
+    every = column_pairs(buildings, p).join(moments.select("i", "j", F.when(valid, r).alias("r")), ["i", "j"], "left")
+    both = every.unionByName(every.where("i <> j").select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
     names = F.array(*[F.lit(c) for c in columns])
     return both.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
                        F.element_at(names, F.col("j") + 1).alias("col_b"), "r")
 
 
+def column_pairs(df: DataFrame, p: int) -> DataFrame:
+    """All pairs of column numbers ``i`` and ``j`` with ``i`` up to ``j``."""
+    first = df.sparkSession.range(p).select(F.col("id").cast("int").alias("i"))
+    return first.select("i", F.explode(F.sequence("i", F.lit(p - 1))).alias("j"))
+
+
 # Reference SQL (DuckDB dialect) for the descriptive queries over ``buildings``.
 
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(

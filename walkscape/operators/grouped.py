@@ -1,56 +1,25 @@
-"""Exact per-group order statistics that survive hot groups.
+"""Exact medians per group, however large a group is.
 
-Spark's exact ``median`` per group buffers every value of a group in one
-task.  Here a group's distinct values are counted first (map-side combined),
-then ranked with a window partitioned by group.  Groups whose value count is
-above ``band_limit`` — a zone holding a tenth of a huge table — are resolved
-with the banded order statistics of ``functions.quantiles`` instead, so no
-single task ever holds more than ``band_limit`` distinct values.
+All values are ranked by group and value in sorted ranges.  A group's middle
+ranks follow from its first rank and its size, so two rows per group are looked
+up by rank, and no task holds a whole group.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkscape.functions.exprs import as_number
-from walkscape.functions.quantiles import DEFAULT_BAND_LIMIT, order_statistics
+from walkscape.functions.ranks import with_ranks
 
 
-def grouped_medians(df: DataFrame, group: str, value: str, out: str = "median",
-                    band_limit: int = DEFAULT_BAND_LIMIT) -> DataFrame:
+def grouped_medians(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """One row per group with at least one valid value: group, exact median (mean of middle two)."""
-    spark = df.sparkSession
-    x = as_number(value)
-    valid = df.select(F.col(group).alias("_g"), x.alias("_x")).where(F.col("_x").isNotNull())
-    counts = valid.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r["_g"] for r in counts.where(F.col("_n") > band_limit).select("_g").collect()]
-    ranked = counts.select(
-        "_g",
-        F.floor((F.col("_n") - 1) / 2).cast("long").alias("_k0"),
-        F.ceil((F.col("_n") - 1) / 2).cast("long").alias("_k1"),
-    )
-    cold = valid.where(~F.col("_g").isin(hot)) if hot else valid
-    distinct = cold.groupBy("_g", "_x").count()
-    w = Window.partitionBy("_g").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = distinct.withColumn("_upto", F.sum("count").over(w)).withColumn("_from", F.col("_upto") - F.col("count"))
-    joined = cum.join(ranked, "_g")
-
-    def at(k):
-        return (F.col("_from") <= F.col(k)) & (F.col(k) < F.col("_upto"))
-
-    picked = joined.where(at("_k0") | at("_k1")).groupBy("_g").agg(
-        ((F.max(F.when(at("_k0"), F.col("_x"))) + F.max(F.when(at("_k1"), F.col("_x")))) / 2).alias(out)
-    )
-    result = picked.select(F.col("_g").alias(group), out)
-    if hot:
-        hot_counts = {r["_g"]: int(r["_n"]) for r in counts.where(F.col("_g").isin(hot)).collect()}
-        cols = [F.when(F.col("_g") == F.lit(g), F.col("_x")) for g in hot]
-        ranks = [[(hot_counts[g] - 1) // 2, int(math.ceil((hot_counts[g] - 1) / 2))] for g in hot]
-        stats = order_statistics(valid, cols, ranks, [hot_counts[g] for g in hot], band_limit)
-        rows = [(g, (stats[i][ranks[i][0]] + stats[i][ranks[i][1]]) / 2) for i, g in enumerate(hot)]
-        schema = f"`{group}` {dict(df.dtypes)[group]}, `{out}` double"
-        result = result.unionByName(spark.createDataFrame(rows, schema))
-    return result
+    valid = df.select(F.col(group).alias("_g"), as_number(value).alias("_x")).where("_x is not null")
+    # Equal values may take each other's ranks; the row number only keeps them from ending up in one range.
+    ranked = with_ranks(valid.withColumn("_row", F.monotonically_increasing_id()), F.col("_g"), F.col("_x"), F.col("_row"))
+    groups = ranked.groupBy("_g").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
+    middle = F.array(F.expr("first + (n - 1) div 2"), F.expr("first + n div 2"))
+    wanted = groups.select(F.col("_g").alias(group), F.explode(middle).alias("rank"))
+    return wanted.join(ranked.select("rank", "_x"), "rank").groupBy(group).agg(F.avg("_x").alias(out))

@@ -146,8 +146,7 @@ def index_log(buildings: DataFrame) -> DataFrame:
 def index_zone_ranking(buildings: DataFrame) -> DataFrame:
     """Per zone: size, mean and exact median weighted index, services, distance, 65+ total.
 
-    The index is fitted on all rows; the per-zone median uses
-    ``grouped_medians``, which stays exact without one task holding a hot zone.
+    The index is fitted on all rows; medians are exact without one task holding a large zone.
     """
     from walkscape.operators.grouped import grouped_medians
 
@@ -168,9 +167,15 @@ def index_zone_ranking(buildings: DataFrame) -> DataFrame:
     )
 
 
-def index_comparison(buildings: DataFrame) -> DataFrame:
-    """Per row: PCA index minus the equal and minus the weighted index (long form)."""
+def index_comparison(buildings: DataFrame, zones: list[str] | None = None, all_rows: bool = True) -> DataFrame:
+    """Per row: PCA index minus the equal and minus the weighted index (long form).
+
+    The indices are fitted on all buildings; ``all_rows=False`` then keeps ``zones`` only (by default all named ones).
+    """
+    from walkscape.operators.selection import filter_zones
+
     scored = with_indices(buildings)
+    scored = scored if all_rows else filter_zones(scored, zones)
     return scored.select(
         ID,
         F.inline(
@@ -184,6 +189,14 @@ def index_comparison(buildings: DataFrame) -> DataFrame:
     )
 
 
+def index_difference_histogram(buildings: DataFrame, zones: list[str] | None = None, bins: int = 40) -> DataFrame:
+    """How far the principal-component index lies from each of the other two, in shared bins."""
+    from walkscape.operators.describe import series_histogram
+
+    differences = index_comparison(buildings, zones, all_rows=False)
+    return series_histogram(differences, "comparison", "difference", ["pca_minus_equal", "pca_minus_weighted"], bins)
+
+
 def index_report(buildings: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Mean and maximum of each index in the selected zones, and its correlation with every index.
 

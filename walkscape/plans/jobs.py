@@ -258,6 +258,11 @@ def index_comparison(spark, folder):
     return indices.index_comparison(b)
 
 
+def index_difference_histogram(spark, folder):
+    """Whether the three indices agree, as a histogram of their differences."""
+    return indices.index_difference_histogram(_b(spark, folder))
+
+
 def index_report(spark, folder):
     return indices.index_report(_b(spark, folder))
 

@@ -85,7 +85,8 @@ def start_edit_stream(spark: SparkSession, edits_path: str, state_dir: str, sche
 def applied_edits(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """All edits applied so far (one latest row per id and batch)."""
     path = f"{state_dir}/applied"
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/epoch=-1")  # there is always a table
+    # There is always a table.  It is written once, since tables returned earlier still read it.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/epoch=-1")
     return spark.read.schema(schema).parquet(path)
 
 
