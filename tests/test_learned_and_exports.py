@@ -22,7 +22,7 @@ def mid(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_tree_and_forest_reproduce_labels(spark, mid):
+def test_tree_and_forest_reproduce_labels(spark, mid, monkeypatch):
     tree = jobs.fit_tree(spark, mid)
     forest = jobs.fit_forest(spark, mid)
     t_acc, f_acc = _accuracy(tree), _accuracy(forest)
@@ -31,6 +31,15 @@ def test_tree_and_forest_reproduce_labels(spark, mid):
     assert conf[0] > 0 and conf[1] <= 1
     n = tree.count()
     assert tree.where("split = 'test'").count() == math.ceil(0.25 * n)
+    # All buildings are scored with the forest saved above; none is trained anew.
+    monkeypatch.setattr(jobs, "_fit_classifier", None)
+    scored = jobs.score_classifier(spark, mid)
+    buildings = spark.read.parquet(os.path.join(mid, "buildings.parquet"))
+    assert scored.count() == buildings.count()
+    low, high = scored.agg(F.min("confidence"), F.max("confidence")).first()
+    assert 0.25 <= low <= high <= 1 and scored.where("class_name is null").count() == 0
+    once = buildings.groupBy("osm_id").agg(F.count("*").alias("n"), F.first("cluster_kmeans").alias("k")).where("n = 1 and k is not null")
+    assert scored.join(once, "osm_id").agg(F.avg((F.col("prediction") == F.col("k").cast("string")).cast("int"))).first()[0] >= 0.6
 
 
 def test_boosted_regressor_learns_allocation(spark, mid):

@@ -141,6 +141,7 @@ def test_stream_with_restarts_equals_batch_merge(spark, odd_dir):
         start_edit_stream(spark, pattern, state, schema, max_files_per_trigger=1).awaitTermination()
     latest_schema = latest_edits(spark.createDataFrame([], schema)).schema
     streamed = current_table(spark, b, state, latest_schema)
+    current_table(spark, b, state, latest_schema).count()  # a later call leaves the first table readable
     assert _rows(streamed) == _rows(merge_edits(b, e))
 
 

@@ -38,8 +38,12 @@ def test_first_component_scores(rows, scores):
     services = table["numero_servicos_proximos"].astype(float).fillna(0)
     component *= np.sign(np.corrcoef(component, services)[0, 1])
     assert np.allclose(np.sort(got["index_pca"]), np.sort(scaled(component)), atol=1e-8)
-    weights = indices.index_weights(rows).toPandas()
-    assert weights["variance_share"].iloc[0] == pytest.approx(np.linalg.svd(z)[1][0] ** 2 / (z**2).sum()) if "variance_share" in weights else True
+    weights = indices.index_weights(rows).toPandas().set_index("indicator").loc[INDEX_INPUTS]
+    size = np.abs(axes[0])
+    assert np.allclose(np.abs(weights["loading"]), size) and np.allclose(weights["pca_weight_pct"], 100 * size / size.sum())
+    fixed = np.array([FIXED_WEIGHTS[c] for c in INDEX_INPUTS])
+    assert np.allclose(weights["fixed_weight_pct"], 100 * fixed / fixed.sum())
+    assert np.allclose(weights["explained"], np.linalg.svd(z, compute_uv=False)[0] ** 2 / (z**2).sum())
 
 
 def test_summary_of_each_index(rows):
@@ -77,3 +81,20 @@ def test_correlations_merge_over_tasks(spark):
     r = found.set_index(["col_a", "col_b"])["r"]
     assert r["a", "b"] == r["b", "a"] == pytest.approx(table["a"].corr(table["b"]), abs=1e-6)
     assert r["a", "a"] == r["b", "b"] == 1.0 and r[[("c", "c"), ("a", "c"), ("d", "d"), ("a", "d")]].isna().all()
+
+
+def test_large_classes_are_drawn_from(spark):
+    from walkscape.operators.splits import at_most_per_class
+
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 'large', 'small') as label").repartition(5)
+    kept = [at_most_per_class(rows.repartition(n), "label", 150, 1, ["id"]).toPandas() for n in (2, 7)]
+    assert kept[0]["label"].value_counts().to_dict() == {"large": 150, "small": 100}
+    assert set(kept[0]["id"]) == set(kept[1]["id"]) and 300 < kept[0]["id"][kept[0]["label"] == "large"].mean() < 600
+
+
+def test_missing_optional_column_is_null(rows):
+    from walkscape.operators.selection import conform_schema
+
+    whole, without = conform_schema(rows), conform_schema(rows.drop("numero_categorias_proximas"))
+    assert sorted(whole.dtypes) == sorted(without.dtypes)
+    assert without.where("n_categories is not null").count() == 0

@@ -125,6 +125,8 @@ def conform_schema(buildings: DataFrame, meta: ModelMeta | None = None) -> DataF
             exprs.append((F.col(park) if park else F.lit(None).cast("int")).alias("parks"))
         else:
             exprs.append(F.col(c).alias(CANONICAL_NAMES.get(c, c)))
+    if "numero_categorias_proximas" not in cols:  # the one optional column
+        exprs.append(F.lit(None).cast("int").alias("n_categories"))
     x = _first_existing(buildings, X_ALIASES)
     y = _first_existing(buildings, Y_ALIASES)
     exprs.append((F.col(x).cast("double") if x else F.lit(None).cast("double")).alias("x"))

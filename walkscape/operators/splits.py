@@ -104,3 +104,11 @@ def split_stratified(df: DataFrame, label: str = "label", fraction: float = 0.25
     flagged = _threshold_flags(keyed, "_key", label, quotas)
     return flagged.withColumn("split", F.when(F.col("_chosen"), "test").otherwise("train")).drop("_key", "_chosen")
 
+
+def at_most_per_class(rows: DataFrame, label: str, most: int, seed: int, key_columns: list[str]) -> DataFrame:
+    """All rows of each class, or ``most`` of them drawn by a seeded hash of ``key_columns``.
+
+    The least hashes are kept per task first, so few rows of a large class are moved.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), *key_columns))
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place")

@@ -2,7 +2,7 @@
 
 Rows, splits and features are DataFrame operations; MLlib trains across the
 executors.  Class counts (a handful of labels) are the only per-class data
-read back, and they join back by broadcast, so a class holding most rows never
+read back, and one row per class joins back, so a class holding most rows never
 lands in one task.
 """
 
@@ -15,11 +15,12 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkscape.columns import ID, SEED, TARGET_ALIASES
 from walkscape.functions.exprs import integer_text
+from walkscape.session import output_root
 from walkscape.sources.model_meta import ModelMeta
 
 DEFAULT_CLASSIFIER_FEATURES = [
@@ -65,7 +66,7 @@ def filter_trainable(buildings: DataFrame, meta: ModelMeta) -> DataFrame:
         raise NotTrainableError(
             f"training needs at least two classes and three features: {n_classes} classes, {len(features)} features"
         )
-    return labelled.join(F.broadcast(kept_classes), "label", "left_semi")
+    return labelled.join(kept_classes, "label", "left_semi")
 
 
 def median_filled_features(buildings: DataFrame, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -97,14 +98,21 @@ def _classifier_pipeline(estimator, features: list[str]) -> Pipeline:
     ])
 
 
+#: Rows of each class that a forest is trained on.  Its trees grow with them.
+FOREST_ROWS = 50_000
+
+
 def fit_classifier(buildings: DataFrame, meta: ModelMeta, kind: str = "tree", seed: int = SEED,
-                   test_fraction: float = 0.25) -> tuple[TrainedClassifier, DataFrame]:
+                   test_fraction: float = 0.25, forest_rows: int = FOREST_ROWS) -> tuple[TrainedClassifier, DataFrame]:
     """Train on the stratified train split; return the model and every trainable row scored.
 
+    A forest learns from ``forest_rows`` rows of each class at most, drawn at
+    random, which bounds its size.  All rows are scored.
+
     kind 'tree': depth ≤ 6, ≥ 10 rows per leaf.  kind 'forest': 300 trees,
     ≥ 3 rows per leaf, the engine's maximum depth (30), √p features per split.
     """
-    from walkscape.operators.splits import split_stratified
+    from walkscape.operators.splits import at_most_per_class, split_stratified
 
     features = resolve_features(buildings, meta)
     trainable = filter_trainable(buildings, meta)
@@ -119,7 +127,10 @@ def fit_classifier(buildings: DataFrame, meta: ModelMeta, kind: str = "tree", se
                                      minInstancesPerNode=3, maxDepth=30, featureSubsetStrategy="sqrt", seed=seed,
                                      maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     pipeline = _classifier_pipeline(est, features)
-    model = pipeline.fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train")
+    if kind == "forest":
+        train = at_most_per_class(train, "label", forest_rows, seed, list(buildings.columns))
+    model = pipeline.fit(train)
     labels = model.stages[0].labelsArray[0]
     model = PipelineModel(stages=model.stages + [
         IndexToString(inputCol="prediction", outputCol="_predicted_label", labels=list(labels))
@@ -136,6 +147,26 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def _saved_models(spark: SparkSession) -> tuple[str, str]:
+    """Where the list of saved models lies, and its columns."""
+    path, schema = f"{output_root(spark)}/models/saved", "data string, path string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)  # there is always a list
+    return path, schema
+
+
+def remember_model(spark: SparkSession, data: str, path: str) -> None:
+    """Note that the model saved at ``path`` was trained on this version of the data."""
+    listed, schema = _saved_models(spark)
+    spark.createDataFrame([(data, path)], schema).write.mode("append").parquet(listed)
+
+
+def known_model(spark: SparkSession, data: str) -> PipelineModel | None:
+    """A saved model that was trained on this version of the data, if there is one."""
+    listed, schema = _saved_models(spark)
+    row = spark.read.schema(schema).parquet(listed).where(F.col("data") == data).first()
+    return PipelineModel.load(row["path"]) if row else None
+
+
 def fit_boosted(buildings: DataFrame, seed: int = SEED, test_fraction: float = 0.2,
                 max_iter: int = 100, max_depth: int = 3, learning_rate: float = 0.3, keep: list[str] = ()):
     """Boosted squared-error trees learning the threshold allocation from the regression features.

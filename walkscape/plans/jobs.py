@@ -20,6 +20,7 @@ from walkscape.sources.tables import (
     REQUIRED_BUILDING_COLUMNS, read_building_edits, read_buildings, read_model_meta, table_path,
 )
 from walkscape.sources.tables import scan_validated as scan_table
+from walkscape.sources.tables import table_version
 
 HOT_ZONE = "Baixa Central e Sé Nova"
 
@@ -563,10 +564,16 @@ def _fit_classifier(spark, folder, kind, name):
     # Classifier features and target come from the decision tree's metadata document.
     meta = meta_src.load_model_meta(read_model_meta(spark, folder), "decision_tree")
     trained, scored = training.fit_classifier(_b(spark, folder), meta, kind)
-    training.save_model(trained.model, _model_path(spark, name))
+    path = _model_path(spark, name)
+    training.save_model(trained.model, path)
+    training.remember_model(spark, _model_data(spark, folder, kind), path)
     return trained, scored
 
 
+def _model_data(spark, folder, kind):
+    return f"{kind} {table_version(spark, table_path(folder, 'buildings'), table_path(folder, 'model_meta'))}"
+
+
 def fit_tree(spark, folder):
     return _fit_classifier(spark, folder, "tree", "fit_tree")[1]
 
@@ -576,13 +583,20 @@ def fit_forest(spark, folder):
 
 
 def score_classifier(spark, folder):
-    """Every building row scored by the trained forest, with readable profile names."""
+    """Every building row scored by the trained forest, with readable profile names.
+
+    The forest is trained only if none is saved for the present tables.
+    """
+    from walkscape.operators import training
     from walkscape.operators.selection import readable_name
 
-    trained, _ = _fit_classifier(spark, folder, "forest", "fit_forest")
-    b = _b(spark, folder)
+    b, meta = _b(spark, folder), _meta(spark, folder, "decision_tree")
+    saved = training.known_model(spark, _model_data(spark, folder, "forest"))
+    if saved is None:
+        trained, _ = _fit_classifier(spark, folder, "forest", "fit_forest")
+    else:
+        trained = training.TrainedClassifier(saved, training.resolve_features(b, meta), b)
     scored = trained.score(b)
-    meta = _meta(spark, folder, "decision_tree")
     return scored.select(
         ID, F.col("_predicted_label").alias("prediction"),
         readable_name(F.col("_predicted_label"), meta).alias("class_name"), "confidence",

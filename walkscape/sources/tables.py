@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walkscape.columns import BUILDING_COLUMNS, OPTIONAL_BUILDING_COLUMNS, REQUIRED_BUILDING_COLUMNS
 
@@ -69,3 +70,13 @@ def read_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     required = ["model_name", "tree_id", "node_id", "feature", "threshold", "left_child",
                 "right_child", "gain", "cover", "leaf_value", "class_probs", "tree_weight", "base_score"]
     return scan_validated(spark, table_path(folder, "tree_nodes"), required, "tree_nodes")
+
+
+def table_version(spark: SparkSession, *paths: str) -> str:
+    """Tells the present files of some tables from any earlier ones, by their names, sizes and times."""
+    versions = []
+    for path in paths:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = spark.read.parquet(path).select(F.xxhash64(file).alias("f")).distinct()
+        versions.append(files.agg(F.count("*"), F.sum(F.col("f").cast("decimal(38,0)"))).first())
+    return str([tuple(map(str, v)) for v in versions])
