@@ -31,6 +31,8 @@ from walkscape.session import balance
 
 #: Components in a block of rows, which bounds what a task holds at a time.
 BLOCK_VALUES = 1 << 16
+#: Anchors compared at a time, so that what is worked out for a block of rows stays in a core's cache.
+ANCHORS_AT_ONCE = 64
 #: Bits that each component of an anchor is rounded to before bits are counted.
 PLANES = 6
 _BLOCK = "ids binary, labels binary, vectors binary, low binary, high binary, codes binary, norms binary, aligned binary"
@@ -159,10 +161,20 @@ def score_bounds(vectors: np.ndarray, codes: np.ndarray, norms: np.ndarray, alig
 
 
 def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
-    """Per line the k-th largest value, or minus infinity if there are fewer."""
-    if values.shape[1] < k:
-        return np.full((len(values), 1), -np.inf)
-    return -np.partition(-values, k - 1, axis=1)[:, k - 1 : k]
+    """Per line the k-th largest value, or the least if there are fewer."""
+    place = max(values.shape[1] - k, 0)
+    return np.partition(values, place, axis=1)[:, place : place + 1]
+
+
+def _exact_scores(anchors: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Integer inner products of the ``wanted`` pairs of anchors (rows) and vectors (columns); zero elsewhere."""
+    greatest = int(np.abs(anchors).max()) * int(np.abs(vectors).max()) * vectors.shape[1]
+    kind = np.float64 if greatest < 1 << 53 else np.int64  # floats hold such whole numbers exactly, and multiply faster
+    vectors = vectors.astype(kind)
+    scores = np.zeros(wanted.shape, np.int64)
+    for line, anchor, chosen in zip(scores, anchors.astype(kind), wanted, strict=True):
+        line[chosen] = vectors[chosen] @ anchor
+    return scores
 
 
 def _search(blocks: DataFrame, asked: DataFrame, width: int, k: int, same_label: bool) -> DataFrame:
@@ -177,30 +189,32 @@ def _search(blocks: DataFrame, asked: DataFrame, width: int, k: int, same_label:
         anchors = np.frombuffer(asked_vectors, np.int64).reshape(-1, width)
         low = np.frombuffer(low, np.int64).reshape(len(anchors), -1)
         high = np.frombuffer(high, np.int64).reshape(len(anchors), -1)
-        floor, ceiling = score_bounds(anchors, codes, np.frombuffer(norms), np.frombuffer(aligned))
-        fits = (anchor_labels[:, None] == labels) == same_label
-        fits &= anchor_ids[:, None] != ids
+        norms, aligned = np.frombuffer(norms), np.frombuffer(aligned)
         found = []
-        for slot in range(low.shape[1]):
-            may, sure = fits, fits
-            if not same_label:
-                a, b = low[:, slot, None], high[:, slot, None]
-                may = fits & (100 * ceiling >= a) & (100 * floor <= b) & (a <= b)
-                sure = may & (100 * floor >= a) & (100 * ceiling <= b)
-            may = may & (ceiling >= _kth_largest(np.where(sure, floor, -np.inf), k))
-            anchor, row = np.nonzero(may)
-            score = np.empty(len(row), np.int64)
-            for i in range(0, len(row), BLOCK_VALUES):
-                part = slice(i, i + BLOCK_VALUES)
-                score[part] = np.einsum("ij,ij->i", anchors[anchor[part]], vectors[row[part]])
-            if not same_label:
-                inside = (100 * score >= low[anchor, slot]) & (100 * score <= high[anchor, slot])
-                anchor, row, score = anchor[inside], row[inside], score[inside]
-            order = np.lexsort((ids[row], -score, anchor))
-            anchor, row, score = anchor[order], row[order], score[order]
-            place = np.arange(len(anchor)) - np.searchsorted(anchor, anchor)
-            top = place < k
-            found += zip(anchor_ids[anchor[top]].tolist(), [slot] * int(top.sum()), ids[row[top]].tolist(), score[top].tolist())
+        for start in range(0, len(anchors), ANCHORS_AT_ONCE):
+            part = slice(start, start + ANCHORS_AT_ONCE)
+            floor, ceiling = score_bounds(anchors[part], codes, norms, aligned)
+            may = ((anchor_labels[part, None] == labels) == same_label) & (anchor_ids[part, None] != ids)
+            if same_label:
+                may &= ceiling >= _kth_largest(np.where(may, floor, -np.inf), k)
+            else:
+                reached = np.zeros_like(may)
+                for a, b in zip(low[part].T[:, :, None], high[part].T[:, :, None], strict=True):
+                    reached |= (100 * ceiling >= a) & (100 * floor <= b) & (a <= b)
+                may &= reached
+            scores = _exact_scores(anchors[part], vectors, may)
+            for slot in range(low.shape[1]):
+                fits = may
+                if not same_label:
+                    fits = may & (100 * scores >= low[part, slot, None]) & (100 * scores <= high[part, slot, None])
+                fits = fits & (scores >= _kth_largest(np.where(fits, scores, np.iinfo(np.int64).min), k))
+                anchor, row = np.nonzero(fits)
+                score = scores[anchor, row]
+                order = np.lexsort((ids[row], -score, anchor))
+                anchor, row, score = anchor[order], row[order], score[order]
+                top = np.arange(len(anchor)) - np.searchsorted(anchor, anchor) < k
+                found += zip(anchor_ids[part][anchor[top]].tolist(), [slot] * int(top.sum()), ids[row[top]].tolist(),
+                             score[top].tolist())
         return found
 
     asked = asked.select("low", "high", *[F.col(c).alias(f"asked_{c}") for c in ("ids", "labels", "vectors")])
