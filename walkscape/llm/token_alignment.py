@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from walkscape.llm.common import settle
 
 #: Characters of text that are aligned at a time; a longer text is a block by itself.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 3_000_000
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
