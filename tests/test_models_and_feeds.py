@@ -68,6 +68,23 @@ def test_tree_shap_matches_subset_enumeration(spark, mid_dir):
     assert np.allclose(bias + phi.sum(axis=1), small.predict_value(x), atol=1e-9)
 
 
+def test_a_path_of_thirty_features():
+    """A row that keeps to all splits gains 1 - 2^-30 over the mean, and every feature has an equal part."""
+    n = 30
+    splits, leaves = np.arange(n), np.arange(n, 2 * n + 1)
+    tree = Tree(feature=np.concatenate([splits, np.full(n + 1, -1)]), threshold=np.zeros(2 * n + 1),
+                left=np.concatenate([leaves[:n], np.zeros(n + 1, int)]),
+                right=np.concatenate([splits[1:], leaves[n:], np.zeros(n + 1, int)]),
+                cover=np.concatenate([0.5 ** splits, 0.5 ** np.arange(1, n + 1), [0.5**n]]), gain=np.zeros(2 * n + 1),
+                leaf_value=np.concatenate([np.full(2 * n, 0.0), [1.0]]), class_probs=None, weight=2.0,
+                node_ids=np.arange(2 * n + 1))
+    ens = Ensemble("deep", [f"f{k}" for k in range(n)], [tree], 1.0, 0)
+    phi, bias = shapley_contributions(ens, np.array([[1.0] * n, [-1.0] + [1.0] * (n - 1)]))
+    assert bias == pytest.approx(1 + 2 * 0.5**n)
+    assert phi[0] == pytest.approx(np.full(n, 2 * (1 - 0.5**n) / n))
+    assert bias + phi[1].sum() == pytest.approx(1.0) and phi[1, 0] < 0 < phi[1, 1]
+
+
 def test_tree_shap_adds_up_on_buildings(spark, small_dir):
     b = read_buildings(spark, small_dir).dropDuplicates(["osm_id"])
     ens = load_ensemble(read_tree_nodes(spark, small_dir), "boosted_agents")

@@ -13,7 +13,6 @@ executors with NumPy, one vectorised pass per tree and tree level.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import factorial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -173,68 +172,52 @@ def tree_paths(tree: Tree) -> dict[int, list[tuple[int, bool]]]:
     return paths
 
 
-def _subset_values(tree: Tree, x: np.ndarray, local: list[int]) -> np.ndarray:
-    """v(S) for every subset S of the tree's features: (rows, 2^m), bit j = local[j] in S."""
-    m = len(local)
-    masks = np.arange(1 << m)
-    bit_of = {f: j for j, f in enumerate(local)}
-    memo: dict[int, np.ndarray] = {}
-
-    def value(i: int) -> np.ndarray:
-        if i in memo:
-            return memo[i]
-        if tree.feature[i] < 0:
-            v = np.broadcast_to(np.nan_to_num(tree.leaf_value[i]), (x.shape[0], 1 << m))
-        else:
-            j = bit_of[int(tree.feature[i])]
-            lv, rv = value(int(tree.left[i])), value(int(tree.right[i]))
-            cl, cr = tree.cover[int(tree.left[i])], tree.cover[int(tree.right[i])]
-            mixed = (cl * lv + cr * rv) / (cl + cr) if (cl + cr) > 0 else 0.5 * (lv + rv)
-            go_left = (x[:, int(tree.feature[i])] <= tree.threshold[i])[:, None]
-            followed = np.where(go_left, lv, rv)
-            in_s = ((masks >> j) & 1).astype(bool)[None, :]
-            v = np.where(in_s, followed, mixed)
-        memo[i] = v
-        return v
-
-    return np.asarray(value(0))
-
-
-def expected_value(tree: Tree) -> float:
-    """v(∅): the cover-weighted mean of the leaf values."""
-    def walk(i: int) -> float:
-        if tree.feature[i] < 0:
-            return float(np.nan_to_num(tree.leaf_value[i]))
-        a, b = int(tree.left[i]), int(tree.right[i])
-        ca, cb = tree.cover[a], tree.cover[b]
-        va, vb = walk(a), walk(b)
-        return (ca * va + cb * vb) / (ca + cb) if (ca + cb) > 0 else 0.5 * (va + vb)
-
-    return walk(0)
+def _branch_share(tree: Tree, split: int, left: bool) -> float:
+    """The part of a split's cover that goes to one of its children."""
+    taken, other = tree.left[split], tree.right[split]
+    if not left:
+        taken, other = other, taken
+    both = tree.cover[taken] + tree.cover[other]
+    return float(tree.cover[taken] / both) if both > 0 else 0.5
 
 
 def shapley_contributions(ens: Ensemble, x: np.ndarray) -> tuple[np.ndarray, float]:
     """Exact Shapley values of the cover-weighted path game, summed over trees.
 
-    Returns (contributions (rows, features), bias).  Features a tree does not
-    split on get 0 from that tree (they are dummy players of its game).
+    Returns (contributions (rows, features), bias).  The game is a sum of one game
+    per leaf.  There, a known feature counts 1 if the row keeps to the leaf's path
+    at all splits on it, else 0; an unknown one counts the share of the cover that
+    does.  The leaf gives its value times the product over the path's features.
+
+    Averaged over all orderings, a feature's part is the integral over t from 0 to 1
+    of (known - share) times the product over the others of t*known + (1-t)*share.
+    That is a polynomial in t, of a degree below the number of features on the path,
+    so Gauss-Legendre points give it exactly.  The work per leaf grows with the square
+    of the path's length, however many features the tree uses.
     """
-    n, p = x.shape
-    phi = np.zeros((n, p))
-    bias = ens.base_score + sum(t.weight * expected_value(t) for t in ens.trees)
-    if n == 0:
-        return phi, bias
+    phi = np.zeros(x.shape)
+    bias = ens.base_score
     for tree in ens.trees:
-        local = sorted({int(f) for f in tree.feature if f >= 0})
-        m = len(local)
-        if m == 0:
-            continue
-        v = _subset_values(tree, x, local)
-        masks = np.arange(1 << m)
-        sizes = np.array([bin(s).count("1") for s in masks])
-        coef = np.array([factorial(s) * factorial(m - s - 1) / factorial(m) if s < m else 0.0 for s in sizes])
-        for j, f in enumerate(local):
-            without = masks[((masks >> j) & 1) == 0]
-            diff = v[:, without | (1 << j)] - v[:, without]
-            phi[:, f] += tree.weight * (diff @ coef[without])
+        keeps_left = {i: x[:, tree.feature[i]] <= tree.threshold[i] for i in np.flatnonzero(tree.feature >= 0)}
+        for leaf, path in tree_paths(tree).items():
+            value = tree.weight * float(np.nan_to_num(tree.leaf_value[leaf]))
+            known: dict[int, np.ndarray] = {}
+            share: dict[int, float] = {}
+            for split, left in path:
+                f = int(tree.feature[split])
+                known[f] = known.get(f, True) & (keeps_left[split] == left)
+                share[f] = share.get(f, 1.0) * _branch_share(tree, split, left)
+            bias += value * float(np.prod(list(share.values())))
+            if value == 0 or not path:
+                continue
+            points, weights = np.polynomial.legendre.leggauss((len(share) + 1) // 2)
+            t = (points[:, None] + 1) / 2
+            factors = [t * known[f] + (1 - t) * share[f] for f in share]
+            after = [np.ones_like(factors[0])]  # products of the factors behind each feature
+            for factor in factors[:0:-1]:
+                after.append(after[-1] * factor)
+            before = weights[:, None] / 2 * value
+            for f, factor, rest in zip(share, factors, reversed(after), strict=True):
+                phi[:, f] += (known[f] - share[f]) * (before * rest).sum(axis=0)
+                before = before * factor
     return phi, bias

@@ -1,9 +1,9 @@
 """Per-building explanations of stored tree models.
 
 * ``tree_shap``: exact Shapley contributions of the path-dependent
-  (cover-weighted) game for every building row and feature.  Each tree is
-  evaluated for all subsets of the few features it splits on, vectorised
-  over an Arrow batch; contributions add over trees.
+  (cover-weighted) game for every building row and feature.  Contributions
+  add over the paths of each tree, vectorised over an Arrow batch, so deep
+  trees with many features stay affordable.
 * ``shap_importance`` / ``shap_summary``: Spark aggregations of those
   contributions.
 * ``lime_explanations``: local weighted ridge models on quartile-discretised
