@@ -139,7 +139,6 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir):
 
 def test_stream_with_restarts_equals_batch_merge(spark, odd_dir):
     from walkscape.streaming.edits import current_table, start_edit_stream
-    from walkscape.sources.ingest import latest_edits
 
     b = read_buildings(spark, odd_dir)
     e = read_building_edits(spark, odd_dir)
@@ -152,15 +151,26 @@ def test_stream_with_restarts_equals_batch_merge(spark, odd_dir):
     for i, part in enumerate(parts):
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(feed, f"arrival{i}"))
         if i == 0:
-            start_edit_stream(spark, pattern, state, schema, max_files_per_trigger=1).awaitTermination()
+            start_edit_stream(spark, b, pattern, state, schema, max_files_per_trigger=1).awaitTermination()
     # Restart twice: the first picks up the remaining files, the second finds nothing new.
     for _ in range(2):
-        start_edit_stream(spark, pattern, state, schema, max_files_per_trigger=1).awaitTermination()
-    latest_schema = latest_edits(spark.createDataFrame([], schema)).schema
-    streamed = current_table(spark, b, state, latest_schema)
-    current_table(spark, b, state, latest_schema).count()  # a later call leaves the first table readable
+        start_edit_stream(spark, b, pattern, state, schema, max_files_per_trigger=1).awaitTermination()
+    streamed = current_table(spark, b, state, schema)
     assert _rows(streamed) == _rows(merge_edits(b, e))
 
+    # A deleted building stays deleted when an older edit arrives late, and earlier results stay readable.
+    gone, newest = e.where("op = 'delete'").join(
+        e.groupBy("osm_id").agg(F.max("version").alias("newest")), "osm_id").where("version = newest").select(
+        "osm_id", "version").first()
+    late = e.where("op = 'upsert'").limit(1).withColumns(
+        {"osm_id": F.lit(gone).cast("long"), "version": F.lit(newest - 1).cast("int")})
+    new = late.withColumns({"osm_id": F.lit(-5).cast("long"), "version": F.lit(1).cast("int")})
+    late.unionByName(new).select(*e.columns).coalesce(1).write.parquet(os.path.join(feed, "late"))
+    start_edit_stream(spark, b, pattern, state, schema).awaitTermination()
+    after = {r[0] for r in current_table(spark, b, state, schema).select("osm_id").collect()}
+    before = {r[0] for r in streamed.select("osm_id").collect()}
+    assert after - before == {-5} and not before - after and gone not in after
+
 
 def test_footprint_cases():
     for text, reason in [(None, "missing"), ("  ", "missing"), ("not wkt", "unparsable"),

@@ -406,8 +406,9 @@ def _stream_state(spark, folder, name):
     from walkscape.sources.ingest import folder_key
     from walkscape.streaming.edits import feed_version, stream_root
 
-    feed = table_path(folder, "building_edits")
-    return f"{stream_root(spark)}/walkscape-streams/{name}-{folder_key(folder, feed_version(spark, feed))}"
+    feed, base = table_path(folder, "building_edits"), table_path(folder, "buildings")
+    key = folder_key(folder, feed_version(spark, feed), table_version(spark, base))
+    return f"{stream_root(spark)}/walkscape-streams/{name}-{key}"
 
 
 def building_edits_stream(spark, folder):

@@ -11,7 +11,8 @@ shuffle); a building has a handful of records, so no id group is large.
 the highest version decides (``max_by`` with partial aggregation), ``delete``
 removes the id, ``upsert`` replaces its rows with one record.  The result is a
 function of the set of edits, so it does not depend on arrival order and
-re-applying the same edits changes nothing.
+re-applying the same edits changes nothing.  ``apply_edits`` also keeps a marked
+row per deleted id, for tables that take edits again and again.
 """
 
 from __future__ import annotations
@@ -96,24 +97,34 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_edits(buildings: DataFrame, edits: DataFrame) -> DataFrame:
-    """Current building table: distinct base rows with each id's latest edit applied.
+def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
+    """Building records with each id's latest edit applied, deleted buildings as marked rows.
 
-    ``buildings`` may itself be a merged table.  Its rows then keep their
-    ``version``, and only edits of a higher version change them.  A deletion
-    leaves no row behind, so an upsert older than the deletion must not be merged
-    later without it.
+    Returns the record columns, ``version`` and ``changed_at`` of the deciding edit
+    (null for untouched records) and ``deleted``.  ``records`` may be such a table
+    itself: only edits of a higher version than an id already has change anything,
+    so edits may come late, again and in any order.
     """
-    stamps = {"version": "int", "changed_at": "timestamp"}
-    known = {c: (F.col(c) if c in buildings.columns else F.lit(None)).cast(t) for c, t in stamps.items()}
-    base = conform_buildings(buildings.withColumns(known), keep=tuple(stamps)).distinct()
-    latest = latest_edits(edits)
-    if "version" in buildings.columns:
+    stamps = {"version": "int", "changed_at": "timestamp", "deleted": "boolean"}
+    known = {c: (F.col(c) if c in records.columns else F.lit(None)).cast(t) for c, t in stamps.items()}
+    known["deleted"] = F.coalesce(known["deleted"], F.lit(False))
+    base = conform_buildings(records.withColumns(known), keep=tuple(stamps)).distinct()
+    latest = latest_edits(edits).withColumn("deleted", F.col("op") == "delete")
+    if "version" in records.columns:
         merged = base.where("version is not null").select(ID, F.col("version").alias("merged_version"))
         latest = latest.join(merged, ID, "left").where("merged_version is null or version > merged_version").drop("merged_version")
-    untouched = base.join(latest.select(ID), ID, "left_anti").select(*BUILDING_COLUMNS, *stamps)
-    upserts = latest.where(F.col("op") == "upsert").select(*[F.col(c).cast(t).alias(c) for c, t in untouched.dtypes])
-    return untouched.unionByName(upserts)
+    untouched = base.join(latest.select(ID), ID, "left_anti")
+    return untouched.unionByName(latest.select(*[F.col(c).cast(t).alias(c) for c, t in untouched.dtypes]))
+
+
+def merge_edits(buildings: DataFrame, edits: DataFrame) -> DataFrame:
+    """Current building table: distinct base rows with each id's latest edit applied.
+
+    ``buildings`` may itself be a merged table.  A deletion leaves no row in it, so
+    an upsert older than the deletion must not be merged later without it; tables
+    that go on taking edits are kept with ``apply_edits``.
+    """
+    return apply_edits(buildings, edits).where("not deleted").drop("deleted")
 
 
 def merged_buildings(spark: SparkSession, folder: str) -> DataFrame:
