@@ -45,6 +45,15 @@ FURNITURE = frozenset(
     "gdpr notice notices alert popup modal newsletter subscribe signup login sidebar widget menu nav navbar navigation "
     "breadcrumb breadcrumbs header masthead topbar footer toolbar pagination pager search complementary contentinfo "
     "share sharing social".split())
+#: Within an article, a name marks page furniture only if all of its other words are among these: "ad-slot" does,
+#: "social-history" doesn't.
+SHELLS = frozenset(
+    "area bar block bottom box button buttons container icons inline inner item label left link links list mid middle "
+    "right section slot top unit wrap wrapper zone".split())
+OF_ARTICLES = frozenset("header masthead".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose inline markup belongs to their sentences.
+SENTENCES = HEADINGS | frozenset("p li td th dd dt blockquote figcaption caption pre".split())
 #: Names of readers' comments and links to other articles, which are often articles themselves.
 RESPONSES = frozenset("comment comments commentlist disqus respond reply replies related recommended".split())
 CONTENT = frozenset("articlebody articlecontent articletext postcontent postbody entrycontent maincontent storybody "
@@ -53,6 +62,7 @@ CONTENT = frozenset("articlebody articlecontent articletext postcontent postbody
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
           "th": ({"td", "th"}, {"table", "tr"})}
+#: Wrappers describe so many levels of a page, and keep the order of so many slots in one place.
 DEEPEST, WIDEST = 60, 40
 
 
@@ -61,6 +71,7 @@ class Element:
     tag: str
     kind: str = ""  # "!" page furniture, "+" named as content
     firm: bool = True  # whether an article inside leaves the kind as it is
+    inside: bool = False  # whether it is an article or lies in one
     parts: list = field(default_factory=list)  # texts and elements in page order
 
     @property
@@ -68,8 +79,8 @@ class Element:
         return self.tag + self.kind
 
 
-def _kind(tag: str, attributes: str) -> tuple[str, bool]:
-    if tag in ASIDE_TAGS:
+def _kind(tag: str, attributes: str, parent: Element) -> tuple[str, bool]:
+    if tag in ASIDE_TAGS and not (tag == "header" and parent.inside):
         return "!", tag != "form"
     if tag in ("html", "body") or not attributes:
         return "", True
@@ -82,7 +93,12 @@ def _kind(tag: str, attributes: str) -> tuple[str, bool]:
         return "!", True
     if any("".join(parts) in CONTENT for parts in found):
         return "+", True
-    return ("!", False) if flat & FURNITURE else ("", True)
+    if not parent.inside:
+        return ("!", False) if flat & FURNITURE else ("", True)
+    if tag in HEADINGS or tag in INLINE and parent.tag in SENTENCES:
+        return "", True
+    marks = FURNITURE - OF_ARTICLES
+    return ("!", False) if any(marks & set(p) and set(p) <= marks | SHELLS for p in found) else ("", True)
 
 
 def parse(html: str) -> Element:
@@ -103,7 +119,7 @@ def parse(html: str) -> Element:
                     del stack[k:]
                     break
             continue
-        kind, firm = _kind(tag, attributes)
+        kind, firm = _kind(tag, attributes, stack[-1])
         if tag in INLINE and kind != "!" or tag in VOID:
             if tag in VOID:
                 stack[-1].parts.append(" ")
@@ -120,14 +136,9 @@ def parse(html: str) -> Element:
             for outer in stack:
                 if not outer.firm:
                     outer.kind = ""
-        elif tag in ("h1", "h2") and any(e.tag in ("article", "main") for e in stack):
-            for outer in stack:  # the heading of an article, not of the site
-                if outer.tag == "header" and stack.index(outer) > 1:
-                    outer.kind = ""
-        element = Element(tag, kind, firm)
+        element = Element(tag, kind, firm, stack[-1].inside or tag in ("article", "main") and kind != "!")
         stack[-1].parts.append(element)
-        if len(stack) < DEEPEST:
-            stack.append(element)
+        stack.append(element)
     if at < len(html):
         stack[-1].parts.append(html[at:])
     return root
@@ -142,18 +153,18 @@ def text_of(element: Element, skip=lambda e: False) -> list[str]:
             blocks.append(text)
         line.clear()
 
-    def walk(e: Element) -> None:
-        for part in e.parts:
-            if isinstance(part, str):
-                line.append(part)
-            elif part.tag not in INLINE:
-                flush()
-                if part.kind != "!" and not skip(part):
-                    walk(part)
-                    flush()
-
-    walk(element)
-    flush()
+    open_parts = [iter(element.parts)]  # not recursive, since pages may nest thousands of elements
+    while open_parts:
+        part = next(open_parts[-1], None)
+        if part is None:
+            flush()
+            open_parts.pop()
+        elif isinstance(part, str):
+            line.append(part)
+        elif part.tag not in INLINE:
+            flush()
+            if part.kind != "!" and not skip(part):
+                open_parts.append(iter(part.parts))
     return blocks
 
 
@@ -161,15 +172,18 @@ def text_of(element: Element, skip=lambda e: False) -> list[str]:
 LABEL, PAGES, CHARS, FIXED, INNER = range(5)
 
 
-def summarise(element: Element) -> list:
-    """A page's wrapper, made of this page alone."""
+def summarise(element: Element, level: int = 1) -> list:
+    """A page's wrapper, made of this page alone; what lies below ``DEEPEST`` levels counts as text of the last one."""
+    if level == DEEPEST:
+        text = "\n".join(text_of(element))
+        return [element.label, 1, len(text), crc32(text.encode("utf-8", "replace")), []]
     inner, texts, chars = [], 0, 0
     for part in element.parts:
         if isinstance(part, str):
             if stripped := part.strip():
                 texts, chars = crc32(stripped.encode("utf-8", "replace"), texts), chars + len(stripped)
         else:
-            slot = [part.label, 1, 0, None, []] if part.kind == "!" else summarise(part)
+            slot = [part.label, 1, 0, None, []] if part.kind == "!" else summarise(part, level + 1)
             inner.append(slot)
             texts, chars = crc32(str(slot[FIXED]).encode(), texts), chars + slot[CHARS]
     return [element.label, 1, chars, texts, fold(inner)]
