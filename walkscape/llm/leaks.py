@@ -78,15 +78,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, windo
     hits = spread(docs, words(F.col("text")), "doc_id", "doc_at").join(sought, "seed")
     places = settle(hits.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("start")).distinct())
 
-    found = places.join(docs, "doc_id").join(tests, "item_id").withColumn("doc_words", words(F.col("text")))
-    equal = F.transform("item_words", lambda w, i: F.when(
-        (F.col("start") + i >= 0) & w.eqNullSafe(F.get("doc_words", F.greatest(F.col("start") + i, F.lit(0)))), 1)
-        .otherwise(0))
-    size = F.size("item_words")
-    span = F.least(size, F.lit(window))
-    total = lambda flags: F.aggregate(flags, F.lit(0), lambda a, x: a + x)
-    return (found.select("doc_id", "item_id", "start", size.alias("n_words"), span.alias("span"), equal.alias("equal"))
-            .withColumn("n_equal", total(F.col("equal")))
-            .where(F.exists(F.sequence(F.lit(1), F.col("n_words") - F.col("span") + 1),
-                            lambda i: total(F.slice("equal", i, F.col("span"))) >= similarity * F.col("span")))
-            .select("doc_id", "item_id", "start", "n_words", "n_equal").distinct())
+    # Split each document that has a hit once, and check all places of an item in it together.
+    texts = settle(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+                   .select("doc_id", words(F.col("text")).alias("doc_words")))
+    starts = places.groupBy("doc_id", "item_id").agg(F.collect_list("start").alias("starts"))
+    span = F.least(F.size("item_words"), F.lit(window))
+
+    def check(start: Column) -> Column:
+        equal = lambda i: F.when((i >= 0) & (start + i >= 0) & F.get("item_words", F.greatest(i, F.lit(0))).eqNullSafe(
+            F.get("doc_words", F.greatest(start + i, F.lit(0)))), 1).otherwise(0)
+        # Equal words so far, in the last ``span`` words, and in the best stretch of that length.
+        row = lambda n, last, best: F.struct(n.alias("n_equal"), last.alias("last"), best.alias("best"))
+
+        def step(so_far: Column, i: Column) -> Column:
+            last = so_far["last"] + equal(i) - equal(i - span)
+            return row(so_far["n_equal"] + equal(i), last, F.greatest(so_far["best"], last))
+
+        counts = F.aggregate(F.sequence(F.lit(0), F.size("item_words") - 1), row(F.lit(0), F.lit(0), F.lit(0)), step)
+        return F.struct(start.alias("start"), counts.alias("counts"))
+
+    checked = starts.join(texts, "doc_id").join(tests, "item_id").select(
+        "doc_id", "item_id", F.size("item_words").alias("n_words"), span.alias("span"),
+        F.transform("starts", check).alias("places"))
+    return (checked.select("doc_id", "item_id", "n_words", "span", F.explode("places").alias("p"))
+            .where(F.col("p.counts.best") >= similarity * F.col("span"))
+            .select("doc_id", "item_id", "p.start", "n_words", "p.counts.n_equal").distinct())
