@@ -25,6 +25,13 @@ def settle(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def file_system(uri: str):
+    """The file system of a path or URI, and the path on it, for reading and writing files in tasks."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    return (LocalFileSystem(), uri) if uri.startswith("/") else FileSystem.from_uri(uri)
+
+
 def text_function(returns: str) -> Callable:
     """Make a plain Python function usable on columns of whole texts.
 

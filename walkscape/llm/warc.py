@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle
+from walkscape.llm.common import file_system, settle
 
 #: Of the seekable format: the magic numbers of the skippable frame and of the seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -107,12 +107,6 @@ def frame_starts(stream) -> list[tuple[int, int]]:
     return starts
 
 
-def _file_system(uri: str):
-    from pyarrow.fs import FileSystem, LocalFileSystem
-
-    return (LocalFileSystem(), uri) if uri.startswith("/") else FileSystem.from_uri(uri)
-
-
 def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000) -> DataFrame:
     """Write a record per page into bundles below ``folder`` and return the index of records.
 
@@ -134,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000) -> Da
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundle, name, rows = None, "", []
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         for batch in batches:
             for page in batch.itertuples(index=False):
                 if bundle is None:
@@ -151,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000) -> Da
         yield pd.DataFrame(rows, columns=["page_id", "file", "frame", "position", "size"]).astype(
             {"page_id": "Int64"})
 
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     system.create_dir(root, recursive=True)
     # An id may stand for several payloads, of which only some are stored elsewhere.
     rows = (pages.select("page_id", "url", "html", F.sha1(body).alias("digest"))
@@ -165,11 +159,13 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``
     and ``refers_to``, a row per record.
     """
-    frames = index.groupBy("file", "frame").agg(
+    # The index is small, but what it points to isn't: a task per bundle.
+    bundles = max(1, index.select("file").distinct().count())
+    frames = index.repartition(bundles, "file").groupBy("file", "frame").agg(
         F.sort_array(F.collect_list(F.struct("position", "size"))).alias("records"))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         name, stream, starts = None, None, None
         for batch in batches:
             rows = []
