@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import hashlib
+import json
 import math
 import os
 import random
@@ -104,6 +105,27 @@ def test_page_text_keeps_the_whole_article(spark, n_pages):
                                         " ".join([f"stir{n}"] * 60)]
 
 
+ARTICLE = "".join(f"<p>sentence {k} of the story</p>" for k in range(40))
+
+
+@pytest.mark.parametrize(("html", "kept"), [
+    ('<h1 class="entry-header">Cake</h1>', "Cake"), ('<h2 class="section-header">Flour</h2>', "Flour"),
+    ('<p class="social-history">The guilds</p>', "The guilds"), ('<div id="banner-image">A flag</div>', "A flag"),
+    ('<p>Read the <span class="notice">small print</span> first</p>', "Read the small print first"),
+    ("<header><h3>Bread</h3><p>Old and new</p></header>", "Bread\n\nOld and new"),
+    ("<div>" * 70 + "Deep" + "</div>" * 70, "Deep"), ("<div>" * 5000 + "Deeper" + "</div>" * 5000, "Deeper"),
+    ("<div>" * 70 + "<nav>Menu</nav>" + "</div>" * 70, ""), ('<div class="ad-slot">Buy</div>', ""),
+    ('<div class="share-buttons">Share</div>', ""), ('<section class="comments"><p>Nice!</p></section>', ""),
+])
+def test_what_belongs_to_an_article(html, kept):
+    """Pages made up for the test; the part in question stands before forty other sentences."""
+    page = f"<body><div class='site-header'>Site</div><article>{html}{ARTICLE}</article><footer>end</footer></body>"
+    wrapper = json.dumps(wrappers.summarise(wrappers.parse(page)))
+    found = wrappers.main_text(page, wrapper)
+    rest = "\n\n".join(f"sentence {k} of the story" for k in range(40))
+    assert found == (f"{kept}\n\n{rest}" if kept else rest)
+
+
 def test_language_model_scores(spark):
     rng = random.Random(2)
     tongues = [[f"{t}{k}" for k in range(40)] for t in "xyz"]
@@ -155,3 +177,12 @@ def test_search_equals_full_scoring(spark, monkeypatch):
         own = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
         assert [(-round(r.score, 6), r.doc_id) for r in own] == best
     assert not [r for r in got if r.query_id == 400]
+
+
+def test_search_without_rows_and_with_repeated_ones(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (1, "red fox"), (2, "red " * 3000), (3, None)], "doc_id long, text string")
+    asked = docs.where("doc_id = 1").selectExpr("doc_id AS query_id", "text").limit(1)
+    got = retrieval.search(docs.withColumns({"term": F.lit(1), "score": F.lit("x")}), asked, k=2).collect()
+    assert [(r["rank"], r.doc_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1), (2, 1)]
+    assert retrieval.search(docs.limit(0), asked).count() == 0
+    assert retrieval.search(docs, asked.limit(0)).count() == 0

@@ -108,6 +108,15 @@ def test_short_items_leak_too(spark):
     assert {(r.doc_id, r.item_id, r.start) for r in rows} == {(k, k, 30) for k in items}
 
 
+def test_leaks_in_repetitive_texts_and_empty_tables(spark):
+    items = spark.createDataFrame([(1, "so " * 25)], "item_id long, text string")
+    rows = leaks.find_leaks(table(spark, {1: "so " * 5000, 2: "so it " * 3000}), items)
+    # Before the text begins, 9 words may be missing: the last 20 then have 16 equal ones.
+    assert {tuple(r) for r in rows.groupBy("doc_id").agg({"start": "min", "n_equal": "max"}).collect()} == {(1, -9, 25)}
+    assert leaks.find_leaks(table(spark, {1: "so"}).limit(0), items).count() == 0
+    assert leaks.find_leaks(table(spark, {1: "so"}), items.limit(0)).count() == 0
+
+
 def test_leak_search_runs_no_python(spark):
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     plan = leaks.find_leaks(table(spark, {1: "a"}), items)._jdf.queryExecution().executedPlan().toString()

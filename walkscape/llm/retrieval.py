@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle
+from walkscape.llm.common import file_system, settle
+from walkscape.session import checkpoint_root
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
@@ -20,6 +24,8 @@ K1, B = 1.2, 0.75
 SHARD, BLOCK, TOGETHER = 4096, 64, 512
 #: Most frequent query terms, whose postings are kept as a table of documents by terms.
 COMMON = 512
+#: Postings that a task holds before it searches them: some 100 MB.
+STRETCH = 4_000_000
 
 
 def term_key(word: str) -> int:
@@ -55,15 +61,11 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(terms(F.coalesce("text", F.lit("")))).alias("t")).select("query_id", "t.*")
 
 
-class Terms(dict):
-    """Numbers of the words that some query has, -1 for others, remembered by word."""
-
-    def __init__(self, numbers: dict[int, int]):
-        super().__init__()
-        self.numbers = numbers
+class Keys(dict):
+    """Hashes of words, remembered by word."""
 
     def __missing__(self, word: str) -> int:
-        found = self[word] = self.numbers.get(term_key(word), -1)
+        found = self[word] = term_key(word)
         return found
 
 
@@ -92,8 +94,9 @@ class Queries:
     def __init__(self, rows: pd.DataFrame):
         self.ids, query = np.unique(rows["query_id"].to_numpy(), return_inverse=True)
         by_term = rows.groupby("term")["idf"].first().sort_values(kind="stable")  # the most common first
-        self.numbers = dict(zip(by_term.index.tolist(), range(len(by_term)), strict=True))
-        term = rows["term"].map(self.numbers).to_numpy()
+        self.order = np.argsort(by_term.index.to_numpy())
+        self.terms = by_term.index.to_numpy()[self.order]
+        term = self.numbers(rows["term"].to_numpy())
         weight = (rows["n"] * rows["idf"]).to_numpy()
         self.parts = []
         for start in range(0, len(self.ids), TOGETHER):
@@ -106,6 +109,49 @@ class Queries:
             first = np.searchsorted(t[~often][order], np.arange(len(by_term) + 1))
             self.parts.append((start, table, q[~often][order], w[~often][order], first))
 
+    def numbers(self, terms: np.ndarray) -> np.ndarray:
+        """The places of terms in the order of their frequency, -1 for those that no query has."""
+        at = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+        return np.where(self.terms[at] == terms, self.order[at], -1)
+
+
+class Shards:
+    """Postings of a stretch of documents, in shards."""
+
+    def __init__(self, mean: float):
+        self.mean, self.keys, self.postings, self.ids = mean, Keys(), 0, []
+        self.parts: list = []
+        self.full: list = []
+
+    def add(self, doc_id: int, text: str | None) -> None:
+        words = WORD.findall((text or "").lower())
+        if len(self.keys) > 1_000_000:
+            self.keys.clear()
+        term, n = np.unique(np.fromiter(map(self.keys.__getitem__, words), np.int64, len(words)), return_counts=True)
+        impact = n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / self.mean))
+        self.parts.append((np.full(len(n), len(self.ids), np.int32), term, impact))
+        self.ids.append(doc_id)
+        self.postings += len(n)
+        if len(self.ids) == SHARD:
+            self.close()
+
+    def close(self) -> None:
+        if self.ids:
+            doc, term, impact = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+            self.full.append((np.array(self.ids), doc, *np.unique(term, return_inverse=True), impact))
+        self.parts, self.ids = [], []
+
+    def best(self, queries: Queries, k: int) -> pd.DataFrame:
+        """The best documents of the stretch for each query that has any."""
+        best = Best(len(queries.ids), k)
+        for ids, doc, terms, term, impact in self.full:
+            number = queries.numbers(terms)[term]
+            asked = number >= 0
+            search_shard(queries, best, ids, doc[asked].astype(np.int64), number[asked], impact[asked])
+        query, place = np.nonzero(best.scores > 0)
+        return pd.DataFrame({"query_id": queries.ids[query], "doc_id": best.ids[query, place],
+                             "score": best.scores[query, place]})
+
 
 def search_shard(queries: Queries, best: Best, ids: np.ndarray, doc: np.ndarray, term: np.ndarray,
                  impact: np.ndarray) -> None:
@@ -146,8 +192,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096)
     without any of a query's words are not listed, so a query may have fewer
     than ``k``; null and empty texts match nothing; rows without an id are ignored.
 
-    Queries go to the shards in blocks of ``block``, so the memory of a task
-    doesn't depend on their number.
+    The same row repeated, or one id with several texts, takes a rank for each.
+
+    Queries are written to the shared checkpoint folder in blocks of about ``block``.
+    Each task indexes a stretch of documents and takes the blocks one after another,
+    so neither its memory nor the driver's depends on the number of queries.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     queries = queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text")
@@ -156,49 +205,38 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096)
     asked = settle(query_terms(queries))
     idf = F.log1p((F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     asked = asked.join(document_frequencies(docs), "term").select("query_id", "term", "n", idf.alias("idf"))
-    numbered = queries.select("query_id").distinct().count()
-    parts = max(1, -(-numbered // block))
-    asked = settle(asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts))))
-
-    found = None
-    for part in range(parts):
-        hits = _search_block(docs, asked.where(F.col("part") == part).drop("part").toPandas(), k, mean or 1.0)
-        found = hits if found is None else found.union(hits)
-    hits = found.select("query_id", F.explode("hits").alias("h")).select("query_id", "h.*")
+    blocks = max(1, -(-queries.select("query_id").distinct().count() // block))
+    folder = f"{checkpoint_root(docs.sparkSession).rstrip('/')}/queries-{uuid.uuid4().hex}"
+    part = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
+    asked.withColumn("part", part).repartition(blocks, "part").write.partitionBy("part").parquet(folder)
+
+    hits = docs.mapInPandas(_searcher(folder, blocks, k, mean or 1.0), "query_id long, doc_id long, score double")
     ranked = hits.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-def _search_block(docs: DataFrame, rows: pd.DataFrame, k: int, mean: float) -> DataFrame:
-    """The best documents of each task's shards for one block of queries."""
-    queries = Queries(rows)
+def _searcher(folder: str, blocks: int, k: int, mean: float):
+    """Index a task's documents, a stretch at a time, and search each stretch for all blocks of queries."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, best = Terms(queries.numbers), Best(len(queries.ids), k)
-        ids, postings = [], []
-
-        def finish() -> None:
-            if postings:
-                search_shard(queries, best, np.array(ids), *(np.concatenate(x) for x in zip(*postings, strict=True)))
-            ids.clear()
-            postings.clear()
+    def search_blocks(shards: Shards) -> Iterator[pd.DataFrame]:
+        shards.close()
+        system, root = file_system(folder)
+        for part in range(blocks if shards.full else 0):
+            files = FileSelector(f"{root}/part={part}", allow_not_found=True)
+            names = [f.path for f in system.get_file_info(files) if f.path.endswith(".parquet")]
+            if names:
+                rows = pd.concat([pq.ParquetFile(system.open_input_file(n)).read().to_pandas() for n in names])
+                yield shards.best(Queries(rows), k)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shards = Shards(mean)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = WORD.findall((text or "").lower())
-                if len(terms) > 1_000_000:
-                    terms.clear()
-                term, n = np.unique(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)), return_counts=True)
-                n = n[term >= 0]
-                impact = n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
-                postings.append((np.full(len(n), len(ids)), term[term >= 0], impact))
-                ids.append(doc_id)
-                if len(ids) == SHARD:
-                    finish()
-        finish()
-        hits = [[(int(i), float(s)) for i, s in zip(*row, strict=True) if s > 0]
-                for row in zip(best.ids, best.scores, strict=True)]
-        yield pd.DataFrame({"query_id": queries.ids, "hits": hits})
-
-    return docs.mapInPandas(run, "query_id long, hits array<struct<doc_id:long,score:double>>")
+                shards.add(doc_id, text)
+                if shards.postings >= STRETCH:
+                    yield from search_blocks(shards)
+                    shards = Shards(mean)
+        yield from search_blocks(shards)
+
+    return run
