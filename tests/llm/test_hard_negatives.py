@@ -63,3 +63,10 @@ def test_true_scores_lie_within_their_bounds():
     true = anchors @ rows.T
     assert ((low <= true) & (true <= high)).all()
     assert (high - low).mean() < 1.5 * (norms * np.linalg.norm(anchors, axis=1)[:, None]).mean()
+
+
+def test_anchors_are_read_in_blocks_not_joined_to_rows(spark):
+    rows = spark.range(300).selectExpr("id as vec_id", "cast(id % 2 as int) as label", "array(double(id), 1.0) as embedding")
+    found = hard_negatives.mine(rows, F.col("vec_id") % 50 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and found.count() > 0

@@ -19,15 +19,19 @@ reach the result are left out, and all others are scored in full.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walkscape.llm.common import settle, text_function
-from walkscape.session import balance
+from walkscape.llm.common import file_system, settle
+from walkscape.session import balance, checkpoint_root
 
 #: Components in a block of rows, which bounds what a task holds at a time.
 BLOCK_VALUES = 1 << 16
@@ -35,8 +39,8 @@ BLOCK_VALUES = 1 << 16
 ANCHORS_AT_ONCE = 64
 #: Bits that each component of an anchor is rounded to before bits are counted.
 PLANES = 6
-_BLOCK = "ids binary, labels binary, vectors binary, low binary, high binary, codes binary, norms binary, aligned binary"
-_FOUND = "array<struct<anchor_id:bigint,slot:int,row_id:bigint,score:bigint>>"
+_BLOCK = "ids binary, labels binary, vectors binary, codes binary, norms binary, aligned binary, low binary, high binary"
+_FOUND = "anchor_id long, slot int, row_id long, score long"
 
 
 def mine(rows: DataFrame, anchors: Column, positives: int = 5, negatives: int = 3,
@@ -62,7 +66,7 @@ def mine(rows: DataFrame, anchors: Column, positives: int = 5, negatives: int =
     """
     table = settle(_usable(rows, scale))
     width = table.agg(F.max(F.size("vector"))).first()[0] or 1
-    blocks = settle(_packed(balance(table), width))
+    blocks = settle(balance(table))
     asked = table.where(anchors)
     wanted = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))
     near = _search(blocks, _packed(_dealt(asked.withColumn("ranges", wanted), width), width), width, positives, True)
@@ -112,31 +116,36 @@ def _rotation(width: int) -> np.ndarray:
 def _packed(rows: DataFrame, width: int) -> DataFrame:
     """Blocks of rows: ids, labels, vectors and one-bit codes as binary arrays."""
     size = max(1, BLOCK_VALUES // width)
-    rows = rows if "ranges" in rows.columns else rows.withColumn("ranges", F.expr("cast(array() as array<struct<low:bigint,high:bigint>>)"))
     rows = rows.select("vec_id", "label", "vector", F.col("ranges.low").alias("low"), F.col("ranges.high").alias("high"))
 
     def pack(batches):
         for batch in batches:
             for start in range(0, len(batch), size):
-                part = batch.iloc[start : start + size]
-                vectors = np.zeros((len(part), width), np.int64)
-                for row, vector in zip(vectors, part["vector"], strict=True):
-                    row[: len(vector)] = vector
-                turned = vectors @ _rotation(width)
-                norms = np.sqrt((turned**2).sum(axis=1))
-                aligned = np.abs(turned).sum(axis=1) / np.maximum(norms, 1e-300) / np.sqrt(turned.shape[1])
-                # Each row has as many ranges as the longest list; the others hold nothing (low > high).
-                slots = max(map(len, part["low"]))
-                low, high = np.ones((len(part), slots), np.int64), np.zeros((len(part), slots), np.int64)
-                for i, (a, b) in enumerate(zip(part["low"], part["high"], strict=True)):
-                    low[i, : len(a)], high[i, : len(b)] = a, b
-                arrays = (part["vec_id"].to_numpy(np.int64), part["label"].to_numpy(np.int64), vectors, low, high,
-                          np.packbits(turned > 0, axis=1), norms, np.minimum(aligned, 1.0))
-                yield pd.DataFrame([[a.tobytes() for a in arrays]], columns=[c.split()[0] for c in _BLOCK.split(", ")])
+                yield pd.DataFrame([_block(batch.iloc[start : start + size], width)])
 
     return rows.mapInPandas(pack, _BLOCK)
 
 
+def _block(part: pd.DataFrame, width: int) -> dict[str, bytes]:
+    """A block of rows as binary arrays; rows that aren't anchors have no ranges."""
+    vectors = np.zeros((len(part), width), np.int64)
+    for row, vector in zip(vectors, part["vector"], strict=True):
+        row[: len(vector)] = vector
+    turned = vectors @ _rotation(width)
+    norms = np.sqrt((turned**2).sum(axis=1))
+    aligned = np.abs(turned).sum(axis=1) / np.maximum(norms, 1e-300) / np.sqrt(turned.shape[1])
+    arrays = {"ids": part["vec_id"].to_numpy(np.int64), "labels": part["label"].to_numpy(np.int64), "vectors": vectors,
+              "codes": np.packbits(turned > 0, axis=1), "norms": norms, "aligned": np.minimum(aligned, 1.0)}
+    if "low" in part:
+        # Each row has as many ranges as the longest list; the others hold nothing (low > high).
+        slots = max(map(len, part["low"]))
+        low, high = np.ones((len(part), slots), np.int64), np.zeros((len(part), slots), np.int64)
+        for i, (a, b) in enumerate(zip(part["low"], part["high"], strict=True)):
+            low[i, : len(a)], high[i, : len(b)] = a, b
+        arrays |= {"low": low, "high": high}
+    return {name: array.tobytes() for name, array in arrays.items()}
+
+
 def score_bounds(vectors: np.ndarray, codes: np.ndarray, norms: np.ndarray, aligned: np.ndarray) -> tuple:
     """Least and greatest possible score of every anchor (rows) with every coded row (columns)."""
     turned = vectors @ _rotation(vectors.shape[1])
@@ -177,10 +186,16 @@ def _exact_scores(anchors: np.ndarray, vectors: np.ndarray, wanted: np.ndarray)
     return scores
 
 
-def _search(blocks: DataFrame, asked: DataFrame, width: int, k: int, same_label: bool) -> DataFrame:
-    """The ``k`` best rows for each range of each anchor: ``anchor_id``, ``slot``, ``row_id``, ``score``, ``rank``."""
+def _search(rows: DataFrame, asked: DataFrame, width: int, k: int, same_label: bool) -> DataFrame:
+    """The ``k`` best rows for each range of each anchor: ``anchor_id``, ``slot``, ``row_id``, ``score``, ``rank``.
+
+    Blocks of anchors lie in the shared checkpoint folder.  Each task takes them one
+    after another for its rows, so what it holds doesn't depend on their number.
+    """
+    folder = f"{checkpoint_root(rows.sparkSession).rstrip('/')}/anchors-{uuid.uuid4().hex}"
+    asked.select("ids", "labels", "vectors", "low", "high").write.parquet(folder)
+    size = max(1, BLOCK_VALUES // width)
 
-    @text_function(_FOUND)
     def best(ids, labels, vectors, codes, norms, aligned, asked_ids, asked_labels, asked_vectors, low, high):
         ids, labels = np.frombuffer(ids, np.int64), np.frombuffer(labels, np.int64)
         vectors = np.frombuffer(vectors, np.int64).reshape(-1, width)
@@ -217,10 +232,19 @@ def _search(blocks: DataFrame, asked: DataFrame, width: int, k: int, same_label:
                              score[top].tolist())
         return found
 
-    asked = asked.select("low", "high", *[F.col(c).alias(f"asked_{c}") for c in ("ids", "labels", "vectors")])
-    # The anchors are a stated set of queries; blocks of them meet blocks of rows, never row by row.
-    pairs = blocks.drop("low", "high").crossJoin(asked)
-    found = pairs.select(F.explode(best("ids", "labels", "vectors", "codes", "norms", "aligned", "asked_ids", "asked_labels",
-                                        "asked_vectors", "low", "high")).alias("f")).select("f.*")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = file_system(folder)
+        names = [f.path for f in system.get_file_info(FileSelector(root)) if f.path.endswith(".parquet")]
+        for batch in batches:
+            blocks = [_block(batch.iloc[start : start + size], width) for start in range(0, len(batch), size)]
+            for name in names:
+                for part in pq.ParquetFile(system.open_input_file(name)).iter_batches(1):
+                    for anchors in part.to_pylist():
+                        for block in blocks:
+                            found = best(**block, asked_ids=anchors["ids"], asked_labels=anchors["labels"],
+                                         asked_vectors=anchors["vectors"], low=anchors["low"], high=anchors["high"])
+                            yield pd.DataFrame(found, columns=["anchor_id", "slot", "row_id", "score"])
+
+    found = rows.select("vec_id", "label", "vector").mapInPandas(run, _FOUND)
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "row_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
