@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +89,17 @@ def test_p_values_of_clustered_and_random_values(spark, small_tiles):
     drawn = [abs(w @ w[near].mean(axis=1)) for w in (rng.permutation(z) for _ in range(4000))]
     assert abs(noise["p"] - np.mean(np.array(drawn) >= abs(z @ z[near].mean(axis=1)))) < 0.1
     assert np.std(noise["perm_i"]) == pytest.approx(np.std(drawn) / np.sqrt(1 - 2 / np.pi) / (z @ z), rel=0.2)
+
+
+def test_stored_neighbours_need_little_room(spark):
+    rng = np.random.default_rng(2)
+    found = graphs.build_graph(table(spark, np.arange(20_000), rng.uniform(0, 1000, (20_000, 2))), 20)
+    stored = sum(os.path.getsize(urlparse(f).path) for f in spark.table(found.table).inputFiles())
+    assert stored < 4 * 20 * 20_000
+
+
+def test_outline_leaves_out_what_lies_between_clusters():
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.uniform(0, 1, 500), rng.uniform(99, 100, 30)])
+    boxes = neighbours.outline(x, x)
+    assert sum(b[4] for b in boxes) == len(x) and not any(b[0] <= 50 <= b[1] for b in boxes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walkscape.session import cut_lineage
+from walkscape.session import settle
 
 #: Rows that one task sorts, unless that would take more than ``MOST_RANGES`` tasks.
 RANGE_ROWS = 100_000
@@ -23,7 +23,7 @@ def with_ranks(df: DataFrame, *order: Column, name: str = "rank", rows: int | No
     ranges = min(MOST_RANGES, (df.count() if rows is None else rows) // RANGE_ROWS + 1)
     dealt = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     # The id holds the number of the range above bit 33, and the place in the range below.
-    placed = cut_lineage(dealt.withColumn("_place", F.monotonically_increasing_id()))
+    placed = settle(dealt.withColumn("_place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(F.shiftright("_place", 33).alias("range")).count().orderBy("range").collect()
     before, starts = 0, [0] * ranges
     for row in sizes:
