@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from walkscape.columns import DISTANCE, ID, N_SERVICES, WKT, ZONE
 from walkscape.functions.wkt import clean
+from walkscape.operators import footprints
 from walkscape.sources.ingest import merge_edits
 
 SHELL = "(0 0, 10 0, 10 10, 0 10, 0 0)"
@@ -63,3 +65,12 @@ def test_older_batches_leave_newer_records_alone(spark, small_dir):
     assert once.count() == twice.count() and once.exceptAll(twice).count() == 0
     versions = {r.osm_id: r.version for r in twice.where("version is not null").collect()}
     assert versions == {r.osm_id: r.newest for r in newest.collect()}
+
+
+def test_each_footprint_is_cleaned_once_for_features_and_reasons(spark):
+    rows = [(1, "POLYGON ((0 0, 1 0, 1 1, 0 0))", "a", 1, 2.0), (2, "POINT (0 0)", "a", 1, 2.0), (3, None, "a", 1, 2.0)]
+    table = spark.createDataFrame(rows, f"{ID} long, {WKT} string, {ZONE} string, {N_SERVICES} int, {DISTANCE} double")
+    checked = footprints.checked_features(table).cache()
+    assert [(r[0], r.feature is None, r.reason) for r in checked.orderBy(ID).collect()] == [
+        (1, False, None), (2, True, "not_polygon"), (3, True, "missing")]
+    assert {r.reason: r["count"] for r in footprints.reject_counts(checked).collect()} == {"not_polygon": 1, "missing": 1}
