@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkscape.functions.ranks import with_ranks
-from walkscape.operators.graph import NeighbourGraph
+from walkscape.operators.graph import NeighbourGraph, neighbour_ranks
 from walkscape.operators.spatial import centred_values, moran_statistics
 
 
@@ -28,15 +28,16 @@ def permuted_products(values: DataFrame, graph: NeighbourGraph, permutations: in
     size, k = graph.tile_points, graph.k
     order = with_ranks(values, F.xxhash64(F.lit(seed), "id"), F.col("id"))
     shares = order.groupBy(F.expr(f"cast(rank div {size} as int)").alias("from")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "v"))).alias("share")).select("from", F.col("share.v").alias("share"))
+        F.sort_array(F.collect_list(F.struct("rank", "v"))).alias("share")).select(
+        "from", F.size("share").alias("points"), F.flatten("share.v").alias("share"))
     around = graph.halo.select(F.col("tile").alias("to"), F.expr(f"cast(rank div {size} as int)").alias("from")).distinct()
-    around = around.union(graph.nodes.select(F.col("tile").alias("to"), F.col("tile").alias("from")).distinct())
+    around = around.union(graph.stored.select(F.col("tile").alias("to"), F.col("tile").alias("from")).distinct())
     sent = around.join(shares, "from")
 
     def products(nodes: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty:
             return pd.DataFrame({"variable": [], "permutation": [], "total": []})
-        tiles, shares = sent["from"].tolist(), [np.stack(s).astype(float) for s in sent["share"]]
+        tiles, shares = sent["from"].tolist(), [s.reshape(n, -1) for s, n in zip(sent["share"], sent["points"], strict=True)]
         starts = dict(zip(tiles, np.cumsum([0, *map(len, shares)]), strict=False))
 
         def place(ranks):
@@ -45,16 +46,16 @@ def permuted_products(values: DataFrame, graph: NeighbourGraph, permutations: in
             return start[ranks // size] + ranks % size
 
         own = place(nodes["rank"].to_numpy())
-        near = place(np.concatenate(nodes["dst_rank"].to_numpy()))
+        near = place(neighbour_ranks(nodes, k))
         out = []
         for p in range(permutations):
             dealt = np.concatenate([s[shuffled(len(s), t, p, seed)] for t, s in zip(tiles, shares, strict=True)])
             for i, v in enumerate(dealt.T):
                 v = np.ascontiguousarray(v)
-                out.append((i, p, float(v[own] @ v[near].reshape(-1, k).sum(axis=1) / k)))
+                out.append((i, p, float(v[own] @ v[near].sum(axis=1) / k)))
         return pd.DataFrame(out, columns=["variable", "permutation", "total"])
 
-    found = graph.nodes.select("tile", "rank", "dst_rank").groupBy("tile").cogroup(sent.groupBy("to")).applyInPandas(
+    found = graph.stored.select("tile", "rank", "dst_rank_offsets").groupBy("tile").cogroup(sent.groupBy("to")).applyInPandas(
         products, "variable int, permutation int, total double").groupBy("variable", "permutation").agg(F.sum("total").alias("total"))
     rows = found.collect()
     out = np.zeros((1 + max(r["variable"] for r in rows), permutations))
