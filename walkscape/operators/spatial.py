@@ -15,7 +15,7 @@ from walkscape.functions.exprs import zero_filled
 from walkscape.functions.projection import add_projection, valid_coordinates
 from walkscape.operators.graph import NeighbourGraph, build_graph, lags
 from walkscape.operators.neighbours import TooFewPointsError
-from walkscape.session import cut_lineage
+from walkscape.session import settle
 
 DEFAULT_CENTRE = (41.1579, -8.6291)
 
@@ -121,7 +121,7 @@ def moran_quadrants(buildings: DataFrame, graph: NeighbourGraph | DataFrame, var
     value = zero_filled(variable)
     s = buildings.agg(F.avg(value).alias("m"), F.stddev_samp(value).alias("sd")).first()
     z = (value - F.lit(s["m"])) / F.lit(s["sd"]) if s["sd"] else F.lit(float("nan"))
-    lagged = cut_lineage(lags(buildings.select(F.col(ID).alias("id"), F.array(z).alias("v")), graph).select(
+    lagged = settle(lags(buildings.select(F.col(ID).alias("id"), F.array(z).alias("v")), graph).select(
         F.col("id").alias(ID), F.col("v")[0].alias("z"), F.col("lag")[0].alias("lag")))
     ls = lagged.agg(F.avg("lag").alias("m"), F.stddev_samp("lag").alias("sd")).first()
     lag_z = (F.col("lag") - F.lit(ls["m"])) / F.lit(ls["sd"]) if ls["sd"] else F.lit(float("nan"))
