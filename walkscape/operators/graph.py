@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkscape.operators.neighbours import neighbour_offsets
-from walkscape.session import freed_shuffles, fresh_output, settle
+from walkscape.session import COMPRESSION, freed_shuffles, fresh_output, settle
 
 
 @dataclass
@@ -77,7 +77,7 @@ def build_graph(points: DataFrame, k: int) -> NeighbourGraph:
     found, places, size = neighbour_offsets(points, k)
     name, buckets = f"neighbour_graph_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     with freed_shuffles(spark):
-        found.write.bucketBy(buckets, "tile").option("path", fresh_output(spark, "neighbour_graph")).saveAsTable(name)
+        found.write.bucketBy(buckets, "tile").option("compression", COMPRESSION).option("path", fresh_output(spark, "neighbour_graph")).saveAsTable(name)
     each = spark.table(name).select("tile", "rank", F.explode("dst_rank_offsets").alias("offset"))
     reached = each.where(f"(rank + offset) div {size} <> tile").select("tile", F.expr("rank + offset").alias("rank")).distinct()
     return NeighbourGraph(spark, name, places, settle(reached), size, k)

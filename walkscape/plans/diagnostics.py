@@ -25,7 +25,7 @@ from walkscape.operators.indices import log_index_column
 from walkscape.operators.permutation import moran_permutation_test
 from walkscape.operators.splits import split_random
 from walkscape.operators.stored_models import regression_metrics
-from walkscape.session import cut_lineage
+from walkscape.session import settle
 
 FEATURES = [
     "centro_saude", "farmacias", "hospitais", "supermercados", "ctt", "parques_e_jardins",
@@ -51,19 +51,19 @@ def run_diagnostics(records: DataFrame, k: int = NEIGHBOURS, total: float = AGEN
     base = base.withColumn("agents", F.bround(F.lit(float(total)) * F.col("log_index") / F.lit(float(s)), 0))
     feats = regression_features(base, "diagnostics")
     data = base.select(ID, LON, LAT, "log_index", "agents").join(feats, ID)
-    data = cut_lineage(split_random(data, 0.2, seed, key_columns=[ID]))
+    data = settle(split_random(data, 0.2, seed, key_columns=[ID]))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(data)
     gbt = GBTRegressor(labelCol="agents", featuresCol="_features", maxIter=100, maxDepth=3, stepSize=0.15,
                        seed=seed, maxBins=256)
     model = gbt.fit(assembled.where(F.col("split") == "train"))
     scored = model.transform(assembled).select(ID, LON, LAT, "log_index", "agents", "split", "prediction")
-    scored = cut_lineage(scored.withColumn("residual", F.col("agents") - F.col("prediction")))
+    scored = settle(scored.withColumn("residual", F.col("agents") - F.col("prediction")))
 
     graph = spatial.neighbour_graph(records, k)
     r = scored.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("sd")).first()
     std_res = (F.col("residual") - F.lit(r["m"])) / F.lit(r["sd"]) if r["sd"] else F.lit(float("nan"))
     lagged = lags(scored.select(F.col(ID).alias("id"), F.array(std_res).alias("v")), graph)
-    lagged = cut_lineage(scored.join(lagged.select(
+    lagged = settle(scored.join(lagged.select(
         F.col("id").alias(ID), F.col("v")[0].alias("std_residual"), F.col("lag")[0].alias("lag")), ID))
     ls = lagged.agg(F.avg("lag").alias("m"), F.stddev_samp("lag").alias("sd")).first()
     std_lag = (F.col("lag") - F.lit(ls["m"])) / F.lit(ls["sd"]) if ls["sd"] else F.lit(float("nan"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from walkscape.columns import BUILDING_COLUMNS, ID, LAT, LON, REQUIRED_BUILDING_COLUMNS
 from walkscape.functions.projection import valid_coordinates
-from walkscape.session import fresh_output
+from walkscape.session import COMPRESSION, fresh_output
 from walkscape.sources.tables import conform_buildings, require_columns, table_path
 
 
@@ -62,7 +62,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
         .unionByName(quarantine)
         .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     )
-    flagged.write.partitionBy("outcome").parquet(out_dir)
+    flagged.write.partitionBy("outcome").parquet(out_dir, compression=COMPRESSION)
     written = spark.read.schema(flagged.schema).parquet(out_dir)
     return written.where(F.col("outcome") == "clean").select(*BUILDING_COLUMNS)
 
