@@ -11,12 +11,33 @@ from walkscape.functions.ranks import with_ranks
 from walkscape.operators.graph import NeighbourGraph, neighbour_ranks
 from walkscape.operators.spatial import centred_values, moran_statistics
 
+#: Permutations that are worked out together: a point's values in all of them lie side by side.
+TOGETHER = 8
+#: Points whose neighbours' values are summed at a time.
+BLOCK = 1024
+
 
 def shuffled(size: int, tile: int, permutation: int, seed: int) -> np.ndarray:
     """Which of the values dealt to a tile each of its points gets in one permutation."""
     return np.random.default_rng([seed, permutation, tile]).permutation(size)
 
 
+def summed_products(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per column of ``values``, the sum over points of a point's value times all its neighbours' values.
+
+    ``at`` has a column per point: the row of ``values`` that holds its own, then those of its neighbours.
+    """
+    total = np.zeros(values.shape[1])
+    for first in range(0, at.shape[1], BLOCK):
+        own, *near = at[:, first : first + BLOCK]
+        lag = np.zeros((len(own), values.shape[1]))
+        one = np.empty_like(lag)
+        for neighbour in near:
+            lag += values.take(neighbour, 0, one, "clip")
+        total += np.einsum("ij,ij->j", values[own], lag)
+    return total
+
+
 def permuted_products(values: DataFrame, graph: NeighbourGraph, permutations: int, seed: int) -> np.ndarray:
     """Sum of value times lag over all points, per number in ``v`` and permutation of the values.
 
@@ -37,22 +58,20 @@ def permuted_products(values: DataFrame, graph: NeighbourGraph, permutations: in
     def products(nodes: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty:
             return pd.DataFrame({"variable": [], "permutation": [], "total": []})
-        tiles, shares = sent["from"].tolist(), [s.reshape(n, -1) for s, n in zip(sent["share"], sent["points"], strict=True)]
-        starts = dict(zip(tiles, np.cumsum([0, *map(len, shares)]), strict=False))
-
-        def place(ranks):
-            start = np.zeros(max(tiles) + 1, np.int64)
-            start[tiles] = [starts[t] for t in tiles]
-            return start[ranks // size] + ranks % size
-
-        own = place(nodes["rank"].to_numpy())
-        near = place(neighbour_ranks(nodes, k))
-        out = []
-        for p in range(permutations):
-            dealt = np.concatenate([s[shuffled(len(s), t, p, seed)] for t, s in zip(tiles, shares, strict=True)])
-            for i, v in enumerate(dealt.T):
-                v = np.ascontiguousarray(v)
-                out.append((i, p, float(v[own] @ v[near].sum(axis=1) / k)))
+        shares = [s.reshape(n, -1) for s, n in zip(sent["share"], sent["points"], strict=True)]
+        # Of the tiles around, only places that are someone's neighbours need values.
+        ranks, at = np.unique(np.column_stack([nodes["rank"].to_numpy(), neighbour_ranks(nodes, k)]), return_inverse=True)
+        at = np.ascontiguousarray(at.reshape(len(nodes), -1).T)
+        parts = [(t, s, *np.searchsorted(ranks, [t * size, (t + 1) * size])) for t, s in zip(sent["from"].tolist(), shares, strict=True)]
+        width, out = shares[0].shape[1], []
+        for first in range(0, permutations, TOGETHER):
+            some = range(first, min(first + TOGETHER, permutations))
+            dealt = np.empty((len(ranks), len(some), width))
+            for tile, share, start, end in parts:
+                for i, p in enumerate(some):
+                    dealt[start:end, i] = share[shuffled(len(share), tile, p, seed)[ranks[start:end] - tile * size]]
+            totals = summed_products(dealt.reshape(len(ranks), -1), at).reshape(len(some), width) / k
+            out += [(i, p, float(total)) for p, row in zip(some, totals, strict=True) for i, total in enumerate(row)]
         return pd.DataFrame(out, columns=["variable", "permutation", "total"])
 
     found = graph.stored.select("tile", "rank", "dst_rank_offsets").groupBy("tile").cogroup(sent.groupBy("to")).applyInPandas(
