@@ -57,8 +57,9 @@ def map_centre(buildings: DataFrame) -> DataFrame:
 
 def points(buildings: DataFrame) -> DataFrame:
     """(osm_id, x, y) in metres for rows with valid coordinates."""
-    projected = add_projection(buildings.select(F.col(ID).alias("id"), LON, LAT), LON, LAT)
-    return projected.select("id", "x", "y").where(F.col("x").isNotNull())
+    # A condition on x would work the whole projection out once more for every row.
+    valid = buildings.where(valid_coordinates(F.col(LON).cast("double"), F.col(LAT).cast("double")))
+    return add_projection(valid.select(F.col(ID).alias("id"), LON, LAT), LON, LAT).select("id", "x", "y")
 
 
 def knn_edges(pts: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
